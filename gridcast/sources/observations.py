@@ -63,8 +63,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     accepted in the tec field only) or 'bad_time' (not a real day, hour >= 24, minute >= 60).
     """
     trimmed = F.regexp_replace(F.col("line"), f"^{_WS}+|{_WS}+$", "")
-    f = F.split(trimmed, f"{_WS}+")
-    df = lines.withColumn("_t", trimmed).withColumn("_f", f)
+    # Each step is materialised once behind a one-element inline: without that barrier the
+    # optimizer inlines the split and the reason into every later use and every pushed
+    # filter, re-running the regular expressions per field.
+    step = lines.select(*lines.columns, F.inline(F.array(F.struct(F.split(trimmed, f"{_WS}+").alias("_f")))))
     fld = [F.col("_f").getItem(i) for i in range(7)]
     numeric = F.lit(True)
     for i, c in enumerate(fld):
@@ -76,16 +78,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     time_ok = fld[1].rlike(r"^[0-9]+$") & (fld[1].cast("long") < 2400) & (
         F.pmod(fld[1].cast("long"), F.lit(100)) < 60
     )
+    blank = (F.size("_f") == 1) & (fld[0] == "")
     reason = (
-        F.when(F.col("_t") == "", F.lit("blank"))
+        F.when(blank, F.lit("blank"))
         .when(F.size("_f") != 7, F.lit("field_count"))
         .when(~numeric, F.lit("not_numeric"))
         .when(~(date_ok & time_ok), F.lit("bad_time"))
     )
-    df = df.withColumn("reason", reason)
+    step = step.select(*lines.columns, "_f", F.inline(F.array(F.struct(reason.alias("reason")))))
     good = F.col("reason").isNull()
     mlon = F.when(good, fld[3].cast("double"))
-    return df.select(
+    return step.select(
         *lines.columns,
         "reason",
         F.when(good, observation_time(fld[0].cast("int"), fld[1].cast("int"))).alias("ts"),
