@@ -87,7 +87,8 @@ fc AS (
          CAST(origin + to_minutes(lead * 10) AS DATE) AS day,
          pred, close, period, trend
   FROM fc_raw
-  QUALIFY row_number() OVER (PARTITION BY run_name, origin, lead, mlat, mlon ORDER BY pred DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY run_name, origin, lead, mlat, mlon
+                             ORDER BY pred DESC, close DESC NULLS LAST, period DESC NULLS LAST, trend DESC NULLS LAST) = 1
 ),
 bounds AS (
   SELECT run_name, 10 * round_even(min(lat) / 10, 0) AS lo, 10 * round_even(max(lat) / 10, 0) AS hi
@@ -179,9 +180,10 @@ raw_losses AS (
   SELECT run_name, epoch, split, step, loss, timezone('UTC', logged_at) AS logged_at FROM train_losses
 ),
 history AS (
-  SELECT run_name, epoch, split, step, arg_max(loss, logged_at) AS loss, max(logged_at) AS logged_at,
-         CAST(count(*) AS INTEGER) AS n_copies
-  FROM raw_losses GROUP BY ALL
+  SELECT run_name, epoch, split, step, loss, logged_at,
+         CAST(count(*) OVER (PARTITION BY run_name, epoch, split, step) AS INTEGER) AS n_copies
+  FROM raw_losses
+  QUALIFY row_number() OVER (PARTITION BY run_name, epoch, split, step ORDER BY logged_at DESC, loss DESC NULLS LAST) = 1
 ),
 counted AS (
   SELECT *, count(loss) OVER (PARTITION BY run_name, epoch ORDER BY step) AS c

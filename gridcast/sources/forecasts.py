@@ -18,16 +18,14 @@ def ingest_forecasts(raw: DataFrame, time: TimeSpec = DEFAULT_TIME) -> DataFrame
     """One row per (run_name, origin, lead, cell): the copy with the largest ``pred``.
 
     Re-runs append whole origins again, some with a changed forecast; keeping the largest
-    is order-free, so appending copies changes nothing.  The aggregation is a hash
-    aggregation that combines map-side.  ``valid_ts`` is origin + lead steps and ``day``
+    is order-free, so appending copies changes nothing.  Copies tied on ``pred`` are
+    settled by the branch outputs (nulls lowest), so one whole copy always wins.  The
+    aggregation combines map-side.  ``valid_ts`` is origin + lead steps and ``day``
     its UTC date.
     """
     g = raw.groupBy("run_name", "origin", "lead", F.col("mlat").alias("lat"), F.col("mlon").alias("lon")).agg(
-        F.max("pred").alias("pred"),
-        F.max_by("close", "pred").alias("close"),
-        F.max_by("period", "pred").alias("period"),
-        F.max_by("trend", "pred").alias("trend"),
-    )
+        F.max(F.struct("pred", "close", "period", "trend")).alias("_best")
+    ).select(*FORECAST_KEY, "_best.pred", "_best.close", "_best.period", "_best.trend")
     valid = add_minutes(F.col("origin"), F.col("lead") * time.lead_minutes)
     return g.select(
         *FORECAST_KEY,
@@ -41,14 +39,11 @@ def ingest_forecasts(raw: DataFrame, time: TimeSpec = DEFAULT_TIME) -> DataFrame
 
 
 def _dedupe_ingested(df: DataFrame) -> DataFrame:
-    return df.groupBy(*FORECAST_KEY).agg(
-        F.max("pred").alias("pred"),
-        F.max_by("valid_ts", "pred").alias("valid_ts"),
-        F.max_by("day", "pred").alias("day"),
-        F.max_by("close", "pred").alias("close"),
-        F.max_by("period", "pred").alias("period"),
-        F.max_by("trend", "pred").alias("trend"),
-    ).select(*FORECAST_COLUMNS)
+    g = df.groupBy(*FORECAST_KEY).agg(
+        F.max(F.struct("pred", "close", "period", "trend", "valid_ts", "day")).alias("_best")
+    )
+    return g.select(*FORECAST_KEY, "_best.valid_ts", "_best.day", "_best.pred", "_best.close",
+                    "_best.period", "_best.trend")
 
 
 def merge_forecasts(new_raw: DataFrame, table_path: str, exists: bool, time: TimeSpec = DEFAULT_TIME) -> None:
