@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.session import materialize
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -22,12 +24,14 @@ def exact_quantiles(
     value: str,
     probs: Mapping[str, float],
     accuracy: int = 10000,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Per group of non-null `keys`, the value at 0-based position (n - 1) * p of the sorted
     non-null `value`s, interpolating linearly between neighbours (NumPy's default).
 
     Returns `keys`, ``_n`` (the non-null count) and one column per entry of `probs`.
-    Groups without a non-null value are absent.
+    Groups without a non-null value are absent.  The (key, value) pairs are read by three
+    passes, so they are materialised once first unless `materialize_input` is false.
     """
     keys = list(keys)
     names = list(probs)
@@ -36,6 +40,8 @@ def exact_quantiles(
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
+    if materialize_input:
+        v = materialize(v)
     margin = 3.0 / accuracy
     sketch_ps = [max(p - margin, 0.0) for p in ps] + [min(p + margin, 1.0) for p in ps]
     sketch = v.groupBy(*keys).agg(

@@ -17,6 +17,7 @@ from gridcast.operators import verify as verify_ops
 from gridcast.operators.activity import read_activity_index
 from gridcast.operators.drivers import apply_scaler, fit_scaler, prepare_drivers
 from gridcast.operators.losses import loss_history
+from gridcast.session import materialize
 from gridcast.sources.forecasts import ingest_forecasts
 from gridcast.sources.observations import parse_observations
 from gridcast.sources.tables import read_table
@@ -31,7 +32,8 @@ def parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return cells_ops.obs_cells(parsed(spark, folder))
+    """Clean cells, materialised once: truth, masks, baselines and frames all read them."""
+    return materialize(cells_ops.obs_cells(parsed(spark, folder)))
 
 
 def observed_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,15 +68,19 @@ def raw_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_forecasts(raw_forecasts(spark, folder))
+    """Deduplicated forecasts, materialised once for the joins that read them."""
+    return materialize(ingest_forecasts(raw_forecasts(spark, folder)))
 
 
 def bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return verify_ops.run_band_bounds(forecasts(spark, folder))
+    """Per-run band edges.  Deduplication keeps every key, so the raw rows have the same
+    latitudes; a plain scan with a map-side aggregate is enough."""
+    raw = raw_forecasts(spark, folder).select("run_name", F.col("mlat").alias("lat"))
+    return verify_ops.run_band_bounds(raw)
 
 
 def aligned(spark: SparkSession, folder: str) -> DataFrame:
-    return verify_ops.align_forecast_truth(forecasts(spark, folder), clean_cells(spark, folder))
+    return materialize(verify_ops.align_forecast_truth(forecasts(spark, folder), clean_cells(spark, folder)))
 
 
 def baseline(spark: SparkSession, folder: str) -> DataFrame:

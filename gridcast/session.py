@@ -13,6 +13,32 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder; only a local-mode session without one gets a private
+    temporary folder (a cluster must name a folder every executor can reach)."""
+    base = spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
+        conf = tempfile.mkdtemp(prefix="gridcast-")
+    spark.sparkContext.setCheckpointDir(conf)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df):
+    """Write `df` once to the reliable checkpoint folder and continue from the copy.
+
+    Used where several passes read the same expensive intermediate: the passes then read
+    the stored rows instead of recomputing the upstream joins, and a lost executor costs
+    a re-read rather than a recomputation from the raw tables.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder for this job's state.
 
@@ -20,16 +46,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     local-mode session without one gets a private temporary folder; a cluster session must
     name a shared folder, since executors can be lost and their local disks with them.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
-        base = tempfile.mkdtemp(prefix="gridcast-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir()
+    base = checkpoint_base(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = os.path.join(base, f"{name}-{os.urandom(6).hex()}")
