@@ -595,6 +595,16 @@ SELECT run_name, """ + ", ".join(
 FROM r"""
 
 
+STREAM_OBS_CELLS = OBS_CELLS
+
+STREAM_SLOT_COUNTS = _with(_CELLS) + r"""
+SELECT c.ts, c.n_cells, l.n_lines FROM
+  (SELECT ts, count(value) AS n_cells FROM cells GROUP BY ts) c
+  JOIN (SELECT ts, count(*) AS n_lines FROM inside GROUP BY ts) l USING (ts)"""
+
+STREAM_FORECAST_ERRORS = ERROR_BY_LEAD.replace("median(rel_err) AS mean_rel_err", "avg(rel_err) AS mean_rel_err")
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every job whose result the SQL states exactly."""
     names = [
@@ -610,6 +620,7 @@ def reference_sql() -> dict[str, str]:
         "driver_gaps", "fit_scaler", "apply_scaler", "sample_origins", "sample_schedule",
         "chronological_split", "backtest_origins", "loss_history", "smoothed_loss",
         "loss_curves", "learning_curve", "resume_points", "checkpoint_epochs", "run_catalog",
+        "stream_obs_cells", "stream_slot_counts", "stream_forecast_errors",
     ]
     g = globals()
     return {n: g[n.upper()] for n in names}

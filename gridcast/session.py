@@ -89,3 +89,10 @@ def ship_by_value(module) -> None:
         cloudpickle.register_pickle_by_value(module)
     except ValueError:
         pass
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists on its (Hadoop) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

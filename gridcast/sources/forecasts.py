@@ -10,6 +10,10 @@ from gridcast.session import remove_own, work_dir
 from gridcast.sources.tables import write_partitioned
 from gridcast.specs import DEFAULT_TIME, TimeSpec
 
+RAW_FORECAST_SCHEMA = (
+    "run_name string, origin timestamp, lead int, mlat double, mlon double, "
+    "pred double, close double, period double, trend double"
+)
 FORECAST_KEY = ["run_name", "origin", "lead", "lat", "lon"]
 FORECAST_COLUMNS = FORECAST_KEY + ["valid_ts", "day", "pred", "close", "period", "trend"]
 
