@@ -86,3 +86,17 @@ def test_text_reader_matches_stored_lines(spark, data_dir, tmp_out):
     got = rows_of_spark(parse_observations(read).drop("line_no"))
     want = rows_of_spark(parse_observations(lines).drop("line_no"))
     assert got == want
+
+
+def test_npy_arrays_round_trip(spark, tmp_out):
+    import datetime as dt
+
+    from gridcast.sources.arrays import read_array_files, write_npy_frames
+
+    t = dt.datetime(2015, 3, 1, 12, 5)
+    frames = spark.createDataFrame([(t, [1.0, None, 3.0, 4.0, 5.0, 6.0])], "ts timestamp, values array<double>")
+    write_npy_frames(frames, os.path.join(tmp_out, "f"), n_lat=2, n_lon=3, kind="pred")
+    r = read_array_files(spark, tmp_out).collect()[0]
+    assert r["ts"] == t and r["kind"] == "pred" and r["shape"] == [2, 3]
+    assert r["values"] == [1.0, None, 3.0, 4.0, 5.0, 6.0]
+    assert r["path"].endswith("20150301/20150301.1205_pred.npy")
