@@ -9,10 +9,12 @@ from gridcast.operators import activity as act_ops
 from gridcast.operators import drivers as drv
 from gridcast.operators.samples import sample_origins
 from gridcast.plans import inputs
+from gridcast.plans.inputs import job
 from gridcast.sources import artifacts
 from gridcast.sources.tables import read_table, write_partitioned
 
 
+@job
 def prepare_drivers(spark: SparkSession, folder: str, start=None, end=None, out: str | None = None) -> DataFrame:
     """One driver row per 5-minute slot, infinities cleaned and gaps filled forward;
     `out` writes the regular table partitioned by day."""
@@ -22,11 +24,13 @@ def prepare_drivers(spark: SparkSession, folder: str, start=None, end=None, out:
     return d
 
 
+@job
 def driver_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of slots with no driver measurement."""
     return drv.driver_gaps(inputs.raw_drivers(spark, folder))
 
 
+@job
 def fit_scaler(spark: SparkSession, folder: str, start=None, end=None, out: str | None = None,
                run_name: str = "drivers") -> DataFrame:
     """Mean and sample deviation per driver; `out` stores the scaler as a run artifact."""
@@ -36,28 +40,33 @@ def fit_scaler(spark: SparkSession, folder: str, start=None, end=None, out: str
     return s
 
 
+@job
 def apply_scaler(spark: SparkSession, folder: str, scaler=None) -> DataFrame:
     """Normalised drivers; without a stored `scaler` one is fitted on the whole series."""
     d = inputs.drivers(spark, folder)
     return drv.apply_scaler(d, drv.fit_scaler(d) if scaler is None else scaler)
 
 
+@job
 def read_activity_index(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The hourly storm index for [start, end)."""
     return act_ops.read_activity_index(read_table(spark, folder, "dst_index"), start, end)
 
 
+@job
 def storm_events(spark: SparkSession, folder: str, threshold: float = -50.0) -> DataFrame:
     """Storm episodes: runs of hours below `threshold`."""
     return act_ops.storm_events(inputs.activity(spark, folder), threshold)
 
 
+@job
 def driver_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Each training origin's normalised 288-slot driver history, oldest first."""
     origins = sample_origins(inputs.observed_bounds(spark, folder))
     return drv.driver_lookback(origins, inputs.scaled_drivers(spark, folder))
 
 
+@job
 def attach_driver_features(spark: SparkSession, folder: str) -> DataFrame:
     """Last value and mean of each driver over each origin's look-back."""
     return drv.attach_driver_features(driver_lookback(spark, folder))

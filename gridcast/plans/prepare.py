@@ -16,12 +16,14 @@ from gridcast.operators import frames as frame_ops
 from gridcast.operators import masks as mask_ops
 from gridcast.operators import stencils
 from gridcast.plans import inputs
+from gridcast.plans.inputs import job
 from gridcast.sources import artifacts
 from gridcast.sources.observations import quarantine_bad_lines as _quarantine
 from gridcast.sources.observations import write_quarantine
 from gridcast.sources.tables import write_partitioned
 
 
+@job
 def parse_observations(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Typed rows of every usable raw line; unusable lines go to `quarantine` if given."""
     if quarantine is not None:
@@ -29,6 +31,7 @@ def parse_observations(spark: SparkSession, folder: str, quarantine: str | None
     return inputs.parsed(spark, folder)
 
 
+@job
 def quarantine_bad_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every unusable raw line with the reason it was set aside."""
     if out is not None:
@@ -36,6 +39,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, out: str | None = Non
     return _quarantine(inputs.lines(spark, folder))
 
 
+@job
 def obs_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean cells: one value per time and grid cell, repeats and late lines resolved."""
     cells = inputs.clean_cells(spark, folder)
@@ -44,26 +48,31 @@ def obs_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataF
     return cells
 
 
+@job
 def observation_file_health(spark: SparkSession, folder: str) -> DataFrame:
     """Ingestion report per daily file."""
     return cells_ops.observation_file_health(inputs.lines(spark, folder))
 
 
+@job
 def late_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Usable lines stored in another day's file."""
     return cells_ops.late_observations(inputs.parsed(spark, folder))
 
 
+@job
 def conflicting_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Cells and times whose repeated lines disagree."""
     return cells_ops.conflicting_observations(inputs.parsed(spark, folder))
 
 
+@job
 def obs_frames(spark: SparkSession, folder: str) -> DataFrame:
     """One full grid map per observed time, unobserved cells null."""
     return frame_ops.obs_frames(inputs.clean_cells(spark, folder))
 
 
+@job
 def frame_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every slot of the observed span with its presence flag and cell count."""
     cat = inputs.catalog(spark, folder)
@@ -72,6 +81,7 @@ def frame_catalog(spark: SparkSession, folder: str, out: str | None = None) -> D
     return cat
 
 
+@job
 def prepare_frames(spark: SparkSession, folder: str, out: str | None = None,
                    catalog_out: str | None = None, quarantine: str | None = None) -> DataFrame:
     """The whole preparation: raw text to a gap-free 5-minute frame series.
@@ -93,16 +103,19 @@ def prepare_frames(spark: SparkSession, folder: str, out: str | None = None,
     return frames
 
 
+@job
 def missing_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps in the observed frame series as runs of missing slots."""
     return frame_ops.missing_frames(inputs.catalog(spark, folder))
 
 
+@job
 def missing_axes(spark: SparkSession, folder: str) -> DataFrame:
     """Per observed time, the grid latitudes and longitudes without any value."""
     return frame_ops.missing_axes(inputs.frames_observed(spark, folder))
 
 
+@job
 def select_snapshots(spark: SparkSession, folder: str, start=None, end=None, every_hours: int = 1) -> DataFrame:
     """Prepared frames every `every_hours` hours between start and end (default: the
     first and last prepared frame)."""
@@ -114,6 +127,7 @@ def select_snapshots(spark: SparkSession, folder: str, start=None, end=None, eve
     return frame_ops.select_snapshots(frames, start, end, every_hours)
 
 
+@job
 def scan_time_range(spark: SparkSession, folder: str, start=None, end=None, pad_days: int = 10) -> DataFrame:
     """Prepared frames in [start - pad, end + pad] (default range: the observed span)."""
     frames = inputs.frames(spark, folder)
@@ -124,31 +138,37 @@ def scan_time_range(spark: SparkSession, folder: str, start=None, end=None, pad_
     return frame_ops.scan_time_range(frames, start, end, pad_days)
 
 
+@job
 def value_range(spark: SparkSession, folder: str) -> DataFrame:
     """Frame count and the range of valid values over the prepared frames."""
     return frame_ops.value_range(inputs.frames(spark, folder))
 
 
+@job
 def median_filter(spark: SparkSession, folder: str, size: int = 7) -> DataFrame:
     """7 x 7 median-filtered prepared frames."""
     return stencils.median_filter(inputs.frames(spark, folder), size)
 
 
+@job
 def convolve_grid(spark: SparkSession, folder: str, size: int = 5, weights=None, bias: float = 0.0) -> DataFrame:
     """Prepared frames under a square neighbourhood kernel."""
     return stencils.convolve_grid(inputs.frames(spark, folder), size, weights, bias)
 
 
+@job
 def cell_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How often each grid cell is observed, relative to the best-covered cell."""
     return inputs.coverage(spark, folder)
 
 
+@job
 def approx_cell_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based coverage for long periods."""
     return mask_ops.approx_cell_coverage(inputs.parsed(spark, folder))
 
 
+@job
 def coverage_mask(spark: SparkSession, folder: str, cutoff: float = 80.0, out: str | None = None,
                   run_name: str = "coverage") -> DataFrame:
     """The 0/1 well-observed mask over the full grid; `out` stores it as a run artifact."""
@@ -158,6 +178,7 @@ def coverage_mask(spark: SparkSession, folder: str, cutoff: float = 80.0, out: s
     return m
 
 
+@job
 def region_weights(spark: SparkSession, folder: str, lat_rules=None, lon_rules=(),
                    out: str | None = None, run_name: str = "weights") -> DataFrame:
     """The loss-weight grid, placed over the grid and the observed grid cells."""

@@ -19,6 +19,7 @@ from gridcast.operators import drivers as drv
 from gridcast.operators import masks as mask_ops
 from gridcast.operators import samples as smp
 from gridcast.plans import inputs
+from gridcast.plans.inputs import job
 from gridcast.session import materialize, path_exists, work_dir
 from gridcast.sources import artifacts
 from gridcast.sources.tables import write_partitioned
@@ -60,6 +61,7 @@ def _rows(spark, folder, root, run_name, leads, origins, with_target=True, fit=T
     return rows.join(F.broadcast(w), ["lat", "lon"])
 
 
+@job
 def train_forecaster(spark: SparkSession, folder: str, run_name: str = "linear", epochs: int = 8,
                      root: str | None = None, leads: int | None = None) -> DataFrame:
     """Train the forecaster on the training batches, validating each epoch; returns the
@@ -73,6 +75,7 @@ def train_forecaster(spark: SparkSession, folder: str, run_name: str = "linear",
     return linear.train(rows, run_name, root, leads, epochs)
 
 
+@job
 def score_samples(spark: SparkSession, folder: str, run_name: str = "linear", root: str | None = None,
                   epochs: int = 8) -> DataFrame:
     """Forecast every sample origin with the run's saved model (trained first when `root`
@@ -90,6 +93,7 @@ def score_samples(spark: SparkSession, folder: str, run_name: str = "linear", ro
     return spark.read.parquet(os.path.join(root, "forecasts"))
 
 
+@job
 def rolling_backtest(spark: SparkSession, folder: str, run_name: str = "linear", root: str | None = None,
                      epochs: int = 8) -> DataFrame:
     """Forecast from origins one horizon apart with the stored scaler, so each valid time
@@ -107,6 +111,7 @@ def rolling_backtest(spark: SparkSession, folder: str, run_name: str = "linear",
     return spark.read.parquet(path)
 
 
+@job
 def fuse_branches(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's forecast rebuilt from its stored branch maps by learned longitude
     matrices (least squares per run), beside the stored fused forecast."""
