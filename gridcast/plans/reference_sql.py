@@ -595,6 +595,70 @@ SELECT run_name, """ + ", ".join(
 FROM r"""
 
 
+# The gap-filled series: every slot of the observed days takes the latest observed slot at
+# or before it, or the first observed slot when that lies at most 3 slots later.
+_PREPARED = _CELLS + r""",
+present AS (SELECT DISTINCT ts FROM cells),
+slot_spine AS (
+  SELECT unnest(generate_series(CAST(CAST(min(ts) AS DATE) AS TIMESTAMP),
+                                CAST(CAST(max(ts) AS DATE) AS TIMESTAMP) + INTERVAL 1435 MINUTE,
+                                INTERVAL 5 MINUTE)) AS ts FROM cells
+),
+first_seen AS (SELECT min(s.ts) AS f FROM slot_spine s JOIN present p USING (ts)),
+slot_source AS (
+  SELECT s.ts, coalesce(
+           max(CASE WHEN p.ts IS NOT NULL THEN s.ts END) OVER (ORDER BY s.ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           CASE WHEN f.f >= s.ts AND epoch(f.f) - epoch(s.ts) <= 900 THEN f.f END) AS source_ts
+  FROM slot_spine s LEFT JOIN present p USING (ts) CROSS JOIN first_seen f
+),
+grid_cells AS (
+  SELECT c.* FROM cells c
+  WHERE c.value IS NOT NULL AND c.lat = floor(c.lat) AND (c.lon + 110) % 2 = 0
+)"""
+
+VALUE_RANGE = _with(_PREPARED) + r""",
+mapped AS (SELECT * FROM slot_source WHERE source_ts IS NOT NULL),
+vals AS (SELECT m.ts, g.value FROM mapped m JOIN grid_cells g ON g.ts = m.source_ts WHERE g.value > -1)
+SELECT (SELECT count(*) FROM mapped) AS n_frames, count(*) AS n_values, min(value) AS min_value, max(value) AS max_value
+FROM vals"""
+
+COMPARE_FORECASTS = _with(_PREPARED, _FORECASTS) + r""",
+elem AS (
+  SELECT m.ts, m.source_ts FROM slot_source m WHERE m.source_ts IS NOT NULL
+),
+t AS (
+  SELECT f.*, e.ts IS NOT NULL AS has_t, g.value AS tv
+  FROM fc f LEFT JOIN elem e ON e.ts = f.valid_ts
+  LEFT JOIN grid_cells g ON g.ts = e.source_ts AND g.lat = f.lat AND g.lon = f.lon
+),
+b AS (
+  SELECT t.*, e.ts IS NOT NULL AS has_b, g.value AS bv
+  FROM t LEFT JOIN elem e ON e.ts = t.valid_ts - INTERVAL 24 HOUR
+  LEFT JOIN grid_cells g ON g.ts = e.source_ts AND g.lat = t.lat AND g.lon = t.lon
+),
+v AS (
+  SELECT run_name, origin, lead, valid_ts, lat, lon,
+         CASE WHEN pred > 0 THEN pred END AS model,
+         CASE WHEN has_t AND coalesce(tv, -1) > -1 THEN coalesce(tv, -1) END AS truth,
+         CASE WHEN has_b AND coalesce(bv, -1) > -1 THEN coalesce(bv, -1) END AS baseline
+  FROM b
+)
+SELECT *, CASE WHEN truth = 0 THEN NULL ELSE abs(model - truth) / truth END AS model_rel_err,
+          CASE WHEN truth = 0 THEN NULL ELSE abs(baseline - truth) / truth END AS base_rel_err
+FROM v"""
+
+WEIGHTED_LOSS = _with(_PREPARED, _FORECASTS) + r""",
+pairs AS (
+  SELECT f.run_name, f.origin, f.lead, f.pred, coalesce(g.value, -1) AS truth,
+         CASE WHEN f.lat BETWEEN 80 AND 90 THEN 2.0 WHEN f.lat BETWEEN 45 AND 70 THEN 2.0 ELSE 1.0 END AS w
+  FROM fc f JOIN slot_source m ON m.ts = f.valid_ts AND m.source_ts IS NOT NULL
+  LEFT JOIN grid_cells g ON g.ts = m.source_ts AND g.lat = f.lat AND g.lon = f.lon
+  WHERE f.lat = floor(f.lat) AND f.lat BETWEEN 15 AND 89 AND f.lon BETWEEN -110 AND 34 AND (f.lon + 110) % 2 = 0
+)
+SELECT run_name, origin, sum(w * (pred - truth) * (pred - truth)) / count(DISTINCT lead) AS loss,
+       CAST(count(DISTINCT lead) AS INTEGER) AS n_leads
+FROM pairs GROUP BY run_name, origin"""
+
 STREAM_OBS_CELLS = OBS_CELLS
 
 STREAM_SLOT_COUNTS = _with(_CELLS) + r"""
@@ -621,6 +685,7 @@ def reference_sql() -> dict[str, str]:
         "chronological_split", "backtest_origins", "loss_history", "smoothed_loss",
         "loss_curves", "learning_curve", "resume_points", "checkpoint_epochs", "run_catalog",
         "stream_obs_cells", "stream_slot_counts", "stream_forecast_errors",
+        "value_range", "compare_forecasts", "weighted_loss",
     ]
     g = globals()
     return {n: g[n.upper()] for n in names}
