@@ -659,6 +659,39 @@ SELECT run_name, origin, sum(w * (pred - truth) * (pred - truth)) / count(DISTIN
        CAST(count(DISTINCT lead) AS INTEGER) AS n_leads
 FROM pairs GROUP BY run_name, origin"""
 
+MISSING_AXES = _with(_CELLS) + "," + _GRID + r""",
+times AS (SELECT DISTINCT ts FROM cells),
+seen AS (
+  SELECT c.ts, c.lat, c.lon FROM cells c JOIN grid g ON c.lat = g.lat AND c.lon = g.lon WHERE c.value IS NOT NULL
+),
+lats AS (SELECT DISTINCT lat FROM grid),
+lons AS (SELECT DISTINCT lon FROM grid)
+SELECT t.ts, 'lat' AS axis, l.lat AS coord FROM times t CROSS JOIN lats l
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.ts = t.ts AND s.lat = l.lat)
+UNION ALL
+SELECT t.ts, 'lon', l.lon FROM times t CROSS JOIN lons l
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.ts = t.ts AND s.lon = l.lon)"""
+
+ATTACH_DRIVER_FEATURES = _with(_LINES) + _ORIGINS + "," + _DRIVERS + r""",
+st AS (SELECT * FROM scaler PIVOT (first(mean) AS m, first(std) AS s FOR feature IN ('b_y', 'b_z', 'v_x', 'n_p'))),
+scaled AS (
+  SELECT d.ts,
+         (d.b_y - st.b_y_m) / nullif(st.b_y_s, 0) AS b_y, (d.b_z - st.b_z_m) / nullif(st.b_z_s, 0) AS b_z,
+         (d.v_x - st.v_x_m) / nullif(st.v_x_s, 0) AS v_x, (d.n_p - st.n_p_m) / nullif(st.n_p_s, 0) AS n_p
+  FROM drivers d CROSS JOIN st
+),
+win AS (
+  SELECT o.origin, s.* FROM (SELECT DISTINCT origin FROM origins) o
+  JOIN scaled s ON s.ts BETWEEN o.origin - INTERVAL 1435 MINUTE AND o.origin
+),
+full_win AS (SELECT origin FROM win GROUP BY origin HAVING count(*) = 288)
+SELECT w.origin,
+       max(CASE WHEN w.ts = w.origin THEN b_y END) AS b_y_last, avg(b_y) AS b_y_mean,
+       max(CASE WHEN w.ts = w.origin THEN b_z END) AS b_z_last, avg(b_z) AS b_z_mean,
+       max(CASE WHEN w.ts = w.origin THEN v_x END) AS v_x_last, avg(v_x) AS v_x_mean,
+       max(CASE WHEN w.ts = w.origin THEN n_p END) AS n_p_last, avg(n_p) AS n_p_mean
+FROM win w JOIN full_win f USING (origin) GROUP BY w.origin"""
+
 STREAM_OBS_CELLS = OBS_CELLS
 
 STREAM_SLOT_COUNTS = _with(_CELLS) + r"""
@@ -685,7 +718,7 @@ def reference_sql() -> dict[str, str]:
         "chronological_split", "backtest_origins", "loss_history", "smoothed_loss",
         "loss_curves", "learning_curve", "resume_points", "checkpoint_epochs", "run_catalog",
         "stream_obs_cells", "stream_slot_counts", "stream_forecast_errors",
-        "value_range", "compare_forecasts", "weighted_loss",
+        "value_range", "compare_forecasts", "weighted_loss", "missing_axes", "attach_driver_features",
     ]
     g = globals()
     return {n: g[n.upper()] for n in names}
