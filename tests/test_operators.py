@@ -206,3 +206,22 @@ def test_weighted_loss_not_divided_by_weights(spark):
     w = spark.createDataFrame([(0.0, 0.0, 1.0), (0.0, 1.0, 2.0)], "lat double, lon double, weight double")
     r = verify.weighted_loss(f, fr, w, g).collect()[0]
     assert r["loss"] == 9.0 and r["n_leads"] == 2
+
+
+def test_assemble_samples_orders_stacks_and_drops_incomplete(spark):
+    spec = SampleSpec(closeness=Branch("closeness", 1, 3), period=Branch("period", 2, 2),
+                      trend=Branch("trend", 36, 1, False), target=Branch("target", 1, 2), batch=2, origin_stride=1)
+    day = dt.datetime(2015, 3, 1)
+    # Frames for slots 0..11, each holding its slot number; slot 5 is missing.
+    fr = spark.createDataFrame([(day + dt.timedelta(minutes=5 * i), [float(i), -float(i)]) for i in range(12) if i != 5],
+                               "ts timestamp, values array<double>")
+    o = spark.createDataFrame([(0, day + dt.timedelta(minutes=5 * k)) for k in (3, 7)], "batch_id long, origin timestamp")
+    got = {r["origin"]: r for r in samples.assemble_samples(samples.sample_schedule(o, spec), fr, spec).collect()}
+    # Origin slot 3 needs slots 1..5 and origin slot 7 needs slot 5 too: both drop out.
+    assert list(got) == []
+    o2 = spark.createDataFrame([(0, day + dt.timedelta(minutes=5 * 8))], "batch_id long, origin timestamp")
+    r = samples.assemble_samples(samples.sample_schedule(o2, spec), fr, spec).collect()[0]
+    assert [x[0] for x in r["closeness"]] == [8.0, 7.0, 6.0]
+    assert [x[0] for x in r["period"]] == [8.0, 6.0]
+    assert [x[1] for x in r["target"]] == [-9.0, -10.0]
+    assert r["trend"] is None
