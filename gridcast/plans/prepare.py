@@ -121,7 +121,10 @@ def select_snapshots(spark: SparkSession, folder: str, start=None, end=None, eve
     first and last prepared frame)."""
     frames = inputs.frames(spark, folder)
     if start is None or end is None:
-        b = frames.agg(F.min("ts").alias("a"), F.max("ts").alias("b"))
+        # The frame span comes from the slot-to-source table (one row per slot), not from
+        # the frames themselves.
+        src = frame_ops.fill_sources(inputs.catalog(spark, folder)).where(F.col("source_ts").isNotNull())
+        b = src.agg(F.min("ts").alias("a"), F.max("ts").alias("b"))
         start = b.select("a").scalar() if start is None else start
         end = b.select("b").scalar() if end is None else end
     return frame_ops.select_snapshots(frames, start, end, every_hours)
