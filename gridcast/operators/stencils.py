@@ -22,6 +22,19 @@ _CHUNK = 32  # frames per NumPy step; bounds the k*k-fold window copy to tens of
 ship_by_value(sys.modules[__name__])
 
 
+def _spread(frames: DataFrame) -> DataFrame:
+    """Frames hashed by time over every core of the cluster.
+
+    A stencil does k*k work per byte, so a partition count sized by bytes (adaptive
+    execution merges small shuffle outputs, often into a single task) leaves most cores
+    idle.  An explicit count is never coalesced; the extra shuffle moves each frame once
+    (about 44 kB), which is small beside the stencil work on it.
+    """
+    spark = frames.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frames.select("ts", "values").repartition(n, "ts")
+
+
 def _windows(block: np.ndarray, k: int) -> np.ndarray:
     """(B, H, W) frames -> (B, H, W, k*k) neighbourhoods, zero outside the grid."""
     r = k // 2
@@ -63,7 +76,7 @@ def median_filter(frames: DataFrame, size: int = 7, grid: GridSpec = DEFAULT_GRI
 
     schema = "ts timestamp, values array<double>"
     n_lat, n_lon = grid.n_lat, grid.n_lon
-    return frames.select("ts", "values").mapInArrow(
+    return _spread(frames).mapInArrow(
         lambda it: _frame_batches(it, n_lat, n_lon, med, -1.0), schema
     )
 
@@ -92,6 +105,6 @@ def convolve_grid(
 
     schema = "ts timestamp, values array<double>"
     n_lat, n_lon = grid.n_lat, grid.n_lon
-    return frames.select("ts", "values").mapInArrow(
+    return _spread(frames).mapInArrow(
         lambda it: _frame_batches(it, n_lat, n_lon, conv, None), schema
     )
