@@ -7,7 +7,7 @@ single shuffle by time, and every per-frame operation afterwards is local to its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.grid import grid_index, index_lat, index_lon, on_grid
@@ -184,3 +184,63 @@ def value_range(frames: DataFrame) -> DataFrame:
         F.min("_lo").alias("min_value"),
         F.max("_hi").alias("max_value"),
     )
+
+
+def reorient_frames(
+    frames: DataFrame,
+    transpose: bool = False,
+    flip_rows: bool = False,
+    flip_cols: bool = False,
+    grid: GridSpec = DEFAULT_GRID,
+) -> DataFrame:
+    """Frames with their element order changed for tools that expect another layout.
+
+    ``flip_rows`` reverses the latitude rows (lowest latitude last, as maps are drawn),
+    ``flip_cols`` reverses the longitude columns, then ``transpose`` makes the array
+    longitude-major (``n_lon`` rows of ``n_lat``).  Adds ``n_rows`` and ``n_cols`` of the
+    result.  Each frame is rearranged inside its row by one array expression.
+    """
+    h, w = grid.n_lat, grid.n_lon
+    if transpose:
+        row, col, rows, cols = f"(i % {h})", f"(i div {h})", w, h
+    else:
+        row, col, rows, cols = f"(i div {w})", f"(i % {w})", h, w
+    if flip_rows:
+        row = f"({h - 1} - {row})"
+    if flip_cols:
+        col = f"({w - 1} - {col})"
+    values = F.expr(f"transform(sequence(0, {h * w - 1}), i -> values[{row} * {w} + {col}])")
+    return frames.select(
+        *[c for c in frames.columns if c not in ("values", "n_rows", "n_cols")],
+        values.alias("values"),
+        F.lit(rows).alias("n_rows"),
+        F.lit(cols).alias("n_cols"),
+    )
+
+
+def ordered_series(df: DataFrame, order: str, skip: int = 0, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of each series (one per distinct `by`) in `order`, without its first `skip`
+    distinct times; a warm-up day of a per-frame report is dropped this way.
+
+    The cut is found on the distinct (by, time) pairs only, one row per slot of a series,
+    so no series' rows are gathered; a series with at most `skip` times keeps no rows.
+    Rows with a null time are dropped when skipping.  The result is sorted by (by, order).
+    """
+    by = list(by)
+    if skip < 0:
+        raise ValueError("skip must be at least 0")
+    if skip == 0:
+        return df.orderBy(*by, order)
+    times = df.select(*by, order).where(F.col(order).isNotNull()).distinct()
+    if not by:
+        first = times.orderBy(order).limit(skip)
+        n, cut = first.agg(F.count("*"), F.max(order)).first()
+        if n < skip:
+            return df.where(F.lit(False))
+        return df.where(F.col(order) > F.lit(cut)).orderBy(order)
+    w = Window.partitionBy(*by).orderBy(order)
+    cut = times.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == skip).select(
+        *by, F.col(order).alias("_cut")
+    )
+    kept = df.join(cut, by, "inner")
+    return kept.where(F.col(order) > F.col("_cut")).drop("_cut").orderBy(*by, order)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import activity as act_ops
+from gridcast.operators import frames as frame_ops
 from gridcast.operators import masks as mask_ops
 from gridcast.operators import runs as run_ops
 from gridcast.operators import verify as v
@@ -115,9 +116,13 @@ def error_density(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def error_by_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """Error statistics per run and valid time."""
-    return v.error_by_frame(inputs.aligned(spark, folder))
+def error_by_frame(spark: SparkSession, folder: str, skip_times: int = 0) -> DataFrame:
+    """Error statistics per run and valid time; `skip_times` > 0 drops each run's first
+    valid times (168 frames make the warm-up day of a 5-minute series) and sorts by time."""
+    res = v.error_by_frame(inputs.aligned(spark, folder))
+    if skip_times:
+        res = frame_ops.ordered_series(res, "valid_ts", skip_times, ("run_name",))
+    return res
 
 
 @job

@@ -225,3 +225,41 @@ def test_assemble_samples_orders_stacks_and_drops_incomplete(spark):
     assert [x[0] for x in r["period"]] == [8.0, 6.0]
     assert [x[1] for x in r["target"]] == [-9.0, -10.0]
     assert r["trend"] is None
+
+
+@pytest.mark.parametrize("transpose,flip_rows,flip_cols", [
+    (False, False, False), (True, False, False), (False, True, False), (False, False, True), (True, True, True),
+])
+def test_reorient_frames_matches_numpy(spark, transpose, flip_rows, flip_cols):
+    import numpy as np
+
+    g = GridSpec(n_lat=3, n_lon=4)
+    a = np.arange(12, dtype=float).reshape(3, 4)
+    b = -a
+    b[1, 2] = np.nan
+    df = spark.createDataFrame(
+        [(T0, [float(x) for x in a.ravel()]), (minutes(5), [None if np.isnan(x) else float(x) for x in b.ravel()])],
+        "ts timestamp, values array<double>",
+    )
+    got = {r["ts"]: r for r in frames.reorient_frames(df, transpose, flip_rows, flip_cols, g).collect()}
+    for ts, m in ((T0, a), (minutes(5), b)):
+        e = m[::-1] if flip_rows else m
+        e = e[:, ::-1] if flip_cols else e
+        e = e.T if transpose else e
+        r = got[ts]
+        assert (r["n_rows"], r["n_cols"]) == e.shape
+        assert [None if np.isnan(x) else x for x in e.ravel()] == list(r["values"])
+
+
+def test_ordered_series_skips_first_times_per_series(spark):
+    rows = [("a", minutes(5 * k), float(k)) for k in range(6)]
+    rows += [("a", minutes(10), 99.0)]  # a repeated time counts once
+    rows += [("a", None, 7.0)]  # a row without a time is dropped
+    rows += [("b", minutes(5 * k), float(k)) for k in range(2)]  # shorter than the skip
+    df = spark.createDataFrame(rows, "run string, ts timestamp, v double")
+    got = [(r["run"], r["ts"]) for r in frames.ordered_series(df, "ts", 3, ("run",)).collect()]
+    assert got == [("a", minutes(15)), ("a", minutes(20)), ("a", minutes(25))]
+    one = frames.ordered_series(df.where("run = 'a'"), "ts", 2)
+    assert [r["ts"] for r in one.collect()] == [minutes(10), minutes(10), minutes(15), minutes(20), minutes(25)]
+    assert frames.ordered_series(df.where("run = 'b'"), "ts", 2).count() == 0
+    assert frames.ordered_series(df, "ts", 0, ("run",)).count() == len(rows)
