@@ -25,6 +25,8 @@ def exact_quantiles(
     probs: Mapping[str, float],
     accuracy: int = 10000,
     materialize_input: bool = True,
+    max_candidates: int = 1_000_000,
+    max_rounds: int = 3,
 ) -> DataFrame:
     """Per group of non-null `keys`, the value at 0-based position (n - 1) * p of the sorted
     non-null `value`s, interpolating linearly between neighbours (NumPy's default).
@@ -32,6 +34,12 @@ def exact_quantiles(
     Returns `keys`, ``_n`` (the non-null count) and one column per entry of `probs`.
     Groups without a non-null value are absent.  The (key, value) pairs are read by three
     passes, so they are materialised once first unless `materialize_input` is false.
+
+    The sketch's bracket holds about 6 / `accuracy` of its group, which for a group of a
+    trillion rows is still too many values for one task; while some bracket holds more than
+    `max_candidates` values, up to `max_rounds` refinement rounds sketch only the values
+    inside the brackets and narrow them a further ~200-fold.  A refined bracket replaces the
+    old one only after a counting pass proves it still holds the wanted ranks.
     """
     keys = list(keys)
     names = list(probs)
@@ -59,17 +67,14 @@ def exact_quantiles(
         .withColumn("_frac", pos - F.floor(pos))
         .drop("_b", "_p")
     )
-    tagged = v.join(brackets, keys)
-    checks = tagged.groupBy(*keys, "_qi").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
-    )
-    ok = (F.col("_below") <= F.col("_lower")) & (F.col("_upto") > F.col("_upper"))
-    brackets = (
-        brackets.join(checks, keys + ["_qi"])
-        .withColumn("_ok", ok)
-        .withColumn("_below", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))
-    )
+    # one row per group and wanted rank: stored so the checks are not recomputed below
+    brackets = materialize(_check(v, keys, brackets))
+    for _ in range(max_rounds):
+        widest = brackets.agg(F.max(F.when(F.col("_ok"), F.col("_upto") - F.col("_below")))).first()[0]
+        if widest is None or widest <= max_candidates:
+            break
+        brackets = _refine(v, keys, brackets, accuracy, max_candidates)
+    brackets = brackets.withColumn("_below", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))
     inside = F.when(
         F.col("_ok"), (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     ).otherwise(F.lit(True))
@@ -109,6 +114,70 @@ def exact_quantiles(
     )
 
 
+def _check(v: DataFrame, keys: list, brackets: DataFrame) -> DataFrame:
+    """Brackets with ``_below`` (values under ``_lo``), ``_upto`` (values up to ``_hi``)
+    and ``_ok``: the bracket provably holds ranks ``_lower`` and ``_upper``."""
+    tagged = v.join(brackets, keys)
+    checks = tagged.groupBy(*keys, "_qi").agg(
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
+    )
+    ok = (F.col("_below") <= F.col("_lower")) & (F.col("_upto") > F.col("_upper"))
+    return brackets.join(checks, keys + ["_qi"]).withColumn("_ok", ok)
+
+
+_GRID = 1000  # refinement sketches this many equal rank steps of a bracket
+
+
+def _refine(v: DataFrame, keys: list, brackets: DataFrame, accuracy: int, max_candidates: int) -> DataFrame:
+    """One refinement round.  The values inside each wide, proven bracket are sketched at
+    a fixed grid of ranks (a sketch takes only constant ranks); the grid points around the
+    wanted rank, widened by the sketch's error, become the new bracket.  The new bracket
+    is proven with counts relative to the old one and kept only if it holds."""
+    wide = F.col("_ok") & ((F.col("_upto") - F.col("_below")) > max_candidates)
+    cols = keys + ["_qi", "_lo", "_hi", "_below", "_upto", "_lower", "_upper"]
+    w = brackets.where(wide).select(*cols)
+    inside = v.join(w, keys).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    grid = [i / _GRID for i in range(_GRID + 1)]
+    sk = inside.groupBy(*keys, "_qi").agg(F.percentile_approx("_v", grid, accuracy).alias("_g"))
+    span = (F.col("_upto") - F.col("_below")).cast("double")
+    slack = float(_GRID) / accuracy + 1.0
+    r_lo = F.floor((F.col("_lower") - F.col("_below")) / span * _GRID - slack).cast("int")
+    r_hi = F.ceil((F.col("_upper") - F.col("_below") + 1) / span * _GRID + slack).cast("int")
+    cand = w.join(sk, keys + ["_qi"]).select(
+        *keys, "_qi", "_lo", "_hi",
+        F.element_at("_g", F.greatest(F.lit(0), F.least(F.lit(_GRID), r_lo)) + 1).alias("_lo2"),
+        F.element_at("_g", F.greatest(F.lit(0), F.least(F.lit(_GRID), r_hi)) + 1).alias("_hi2"),
+    )
+    counted = (
+        inside.join(cand.drop("_lo", "_hi"), keys + ["_qi"])
+        .groupBy(*keys, "_qi")
+        .agg(
+            F.first("_lo2").alias("_lo2"),
+            F.first("_hi2").alias("_hi2"),
+            F.count_if(F.col("_v") < F.col("_lo2")).alias("_d_below"),
+            F.count_if(F.col("_v") <= F.col("_hi2")).alias("_d_upto"),
+        )
+    )
+    j = brackets.join(counted, keys + ["_qi"], "left")
+    new_below = F.col("_below") + F.col("_d_below")
+    new_upto = F.col("_below") + F.col("_d_upto")
+    better = (
+        F.col("_lo2").isNotNull() & F.col("_ok")
+        & (new_below <= F.col("_lower")) & (new_upto > F.col("_upper"))
+    )
+    return materialize(
+        j.select(
+            *keys, "_qi", "_n", "_lower", "_upper", "_frac",
+            F.when(better, F.col("_lo2")).otherwise(F.col("_lo")).alias("_lo"),
+            F.when(better, F.col("_hi2")).otherwise(F.col("_hi")).alias("_hi"),
+            F.when(better, new_below).otherwise(F.col("_below")).alias("_below"),
+            F.when(better, new_upto).otherwise(F.col("_upto")).alias("_upto"),
+            "_ok",
+        )
+    )
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """Median of the non-null `value`s per group; an even count averages the middle two."""
     return exact_quantiles(df, keys, value, {name: 0.5}).drop("_n")

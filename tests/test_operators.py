@@ -263,3 +263,21 @@ def test_ordered_series_skips_first_times_per_series(spark):
     assert [r["ts"] for r in one.collect()] == [minutes(10), minutes(10), minutes(15), minutes(20), minutes(25)]
     assert frames.ordered_series(df.where("run = 'b'"), "ts", 2).count() == 0
     assert frames.ordered_series(df, "ts", 0, ("run",)).count() == len(rows)
+
+
+def test_exact_quantiles_refine_wide_brackets(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    big = rng.gamma(2.0, 0.3, 20000)
+    big[:3000] = 0.25  # a heavy tie near the median
+    small = np.array([1.0, 2.0, 2.0, 5.0])
+    rows = [("big", float(x)) for x in big] + [("small", float(x)) for x in small] + [("big", None)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    probs = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    # a coarse sketch and a tiny candidate budget force refinement rounds
+    got = {r["k"]: r for r in exact_quantiles(df, ["k"], "x", probs, accuracy=100, max_candidates=50).collect()}
+    for k, arr in (("big", big), ("small", small)):
+        for name, p in probs.items():
+            assert got[k][name] == pytest.approx(float(np.quantile(arr, p)), abs=1e-12)
+        assert got[k]["_n"] == arr.size
