@@ -115,6 +115,13 @@ def missing_axes(spark: SparkSession, folder: str) -> DataFrame:
     return frame_ops.missing_axes(inputs.frames_observed(spark, folder))
 
 
+@job
+def display_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared frames with latitude rows reversed (highest latitude first), the order
+    in which maps are drawn top to bottom; ``n_rows`` and ``n_cols`` give the shape."""
+    return frame_ops.reorient_frames(inputs.frames(spark, folder).select("ts", "values"), flip_rows=True)
+
+
 @job
 def select_snapshots(spark: SparkSession, folder: str, start=None, end=None, every_hours: int = 1) -> DataFrame:
     """Prepared frames every `every_hours` hours between start and end (default: the

@@ -125,6 +125,13 @@ def error_by_frame(spark: SparkSession, folder: str, skip_times: int = 0) -> Dat
     return res
 
 
+@job
+def frame_error_series(spark: SparkSession, folder: str, warmup_frames: int = 168) -> DataFrame:
+    """Per-frame error statistics of each run in time order without its first
+    `warmup_frames` valid times, so a daily-cycle series starts after a whole day."""
+    return error_by_frame(spark, folder, skip_times=warmup_frames)
+
+
 @job
 def error_by_cell(spark: SparkSession, folder: str, stat: str = "median") -> DataFrame:
     """Error statistics per run and cell over time."""

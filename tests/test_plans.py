@@ -35,3 +35,29 @@ def test_stored_frames_prune_day_partitions(spark, data_dir, tmp_out):
     plan = _plan(scanned)
     assert "PartitionFilters: [isnotnull(day" in plan
     assert scanned.select(F.to_date("ts").alias("d")).distinct().count() == 1
+
+
+def test_frame_error_series_drops_each_runs_first_day(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    full = verification.error_by_frame(spark, folder).collect()
+    by_run = {}
+    for r in full:
+        by_run.setdefault(r["run_name"], []).append(r)
+    want = []
+    for run in sorted(by_run):
+        want += sorted(by_run[run], key=lambda r: r["valid_ts"])[168:]
+    got = verification.frame_error_series(spark, folder).collect()
+    assert [(r["run_name"], r["valid_ts"], r["n"]) for r in got] == [(r["run_name"], r["valid_ts"], r["n"]) for r in want]
+
+
+def test_display_frames_reverse_latitude_rows(spark, data_dir):
+    import numpy as np
+
+    folder = os.path.join(data_dir, "sf0.001")
+    src = {r["ts"]: r["values"] for r in inputs.frames(spark, folder).select("ts", "values").limit(5).collect()}
+    got = prepare.display_frames(spark, folder).where(F.col("ts").isin(list(src))).collect()
+    assert len(got) == len(src)
+    for r in got:
+        a = np.array(src[r["ts"]], dtype=float).reshape(75, 73)
+        assert (r["n_rows"], r["n_cols"]) == (75, 73)
+        assert np.array_equal(np.array(r["values"], dtype=float), a[::-1].ravel())
