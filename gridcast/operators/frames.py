@@ -104,17 +104,37 @@ def prepare_frames(
     time: TimeSpec = DEFAULT_TIME,
     lookahead: int = 3,
     catalog: DataFrame | None = None,
+    chunk_slots: int = 288,
 ) -> DataFrame:
     """A gap-free frame series: observed frames with missing cells set to -1, and every
     missing slot holding a copy of the frame chosen by :func:`fill_sources`.
 
     The slot-to-source mapping is a small table (one row per slot); the join against the
     frames lets adaptive execution broadcast it, so frame payloads are not shuffled again.
+    A frame that fills a long gap would make one task emit every copy of it, so the slots
+    a source serves are cut into chunks of `chunk_slots` by their distance from it, and
+    such a hot frame is copied once per further chunk, the copies hashed across tasks.
     """
     frames = cells_to_frames(cells, grid, -1.0).select(F.col("ts").alias("source_ts"), "values")
     cat = catalog if catalog is not None else frame_catalog(cells, time)
-    mapping = fill_sources(cat, time, lookahead).where(F.col("source_ts").isNotNull())
-    out = mapping.join(frames, "source_ts")
+    span = chunk_slots * time.slot_minutes * 60
+    mapping = (
+        fill_sources(cat, time, lookahead)
+        .where(F.col("source_ts").isNotNull())
+        .select(
+            "ts",
+            "source_ts",
+            F.floor(F.abs(F.unix_seconds("ts") - F.unix_seconds("source_ts")) / span).cast("int").alias("_chunk"),
+        )
+    )
+    hot = mapping.groupBy("source_ts").agg(F.max("_chunk").alias("_last")).where(F.col("_last") > 0)
+    copies = (
+        frames.join(hot, "source_ts")
+        .select("source_ts", F.explode(F.sequence(F.lit(1), F.col("_last"))).alias("_chunk"), "values")
+        .repartition("source_ts", "_chunk")
+    )
+    payloads = frames.withColumn("_chunk", F.lit(0)).unionByName(copies)
+    out = mapping.join(payloads, ["source_ts", "_chunk"])
     return out.select(
         "ts", "source_ts", (F.col("source_ts") != F.col("ts")).alias("filled"), "values"
     )

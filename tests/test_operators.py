@@ -281,3 +281,24 @@ def test_exact_quantiles_refine_wide_brackets(spark):
         for name, p in probs.items():
             assert got[k][name] == pytest.approx(float(np.quantile(arr, p)), abs=1e-12)
         assert got[k]["_n"] == arr.size
+
+
+def test_long_gap_fill_is_the_same_in_chunks(spark):
+    g = GridSpec(lat_min=0, lat_step=1, n_lat=1, lon_min=0, lon_step=2, n_lon=2)
+    day = dt.datetime(2015, 3, 1)
+    # one observed frame early on day 1 and one on day 3: it fills almost two days alone
+    cells = spark.createDataFrame(
+        [(day + dt.timedelta(minutes=10), 0.0, 0.0, 1.0), (day + dt.timedelta(minutes=10), 0.0, 2.0, None),
+         (day + dt.timedelta(days=2, minutes=30), 0.0, 2.0, 5.0)],
+        "ts timestamp, lat double, lon double, value double",
+    )
+
+    def rows(chunk):
+        return sorted((r["ts"], r["source_ts"], r["filled"], tuple(r["values"]))
+                      for r in frames.prepare_frames(cells, g, chunk_slots=chunk).collect())
+
+    whole = rows(10**6)
+    assert rows(7) == whole and rows(288) == whole
+    assert len(whole) == 3 * 288  # the two slots before the first frame take it by look-ahead
+    late = [r for r in whole if r[0] == day + dt.timedelta(days=1, hours=23)][0]
+    assert late[1] == day + dt.timedelta(minutes=10) and late[2] and late[3] == (1.0, -1.0)
