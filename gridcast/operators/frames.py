@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.grid import grid_index, index_lat, index_lon, on_grid
 from gridcast.functions.series import forward_fill, runs_of
 from gridcast.functions.time import add_minutes, slot_index, slot_spine, ts_lit
+from gridcast.session import materialize
 from gridcast.specs import DEFAULT_GRID, DEFAULT_TIME, GridSpec, TimeSpec
 
 
@@ -118,7 +119,8 @@ def prepare_frames(
     frames = cells_to_frames(cells, grid, -1.0).select(F.col("ts").alias("source_ts"), "values")
     cat = catalog if catalog is not None else frame_catalog(cells, time)
     span = chunk_slots * time.slot_minutes * 60
-    mapping = (
+    # one row per slot, read twice below: stored once rather than derived twice
+    mapping = materialize(
         fill_sources(cat, time, lookahead)
         .where(F.col("source_ts").isNotNull())
         .select(
