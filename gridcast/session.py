@@ -47,10 +47,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     name a shared folder, since executors can be lost and their local disks with them.
     """
     base = checkpoint_base(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, f"{name}-{os.urandom(6).hex()}")
-    return path
+    return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
 
 
 def build_session(app: str = "gridcast", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
