@@ -114,24 +114,15 @@ def host_verdicts(stats: DataFrame, max_failed_share: float = MAX_FAILED_SHARE)
     hosts weighing by their documents); with hosts that hardly differ it grows strong,
     with a single host it adds next to nothing.  Documents without a host share the null
     host, which is never rejected."""
-    hosts = stats.groupBy("host").agg(F.count("*").alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
+    hosts = materialize(stats.groupBy("host").agg(F.count("*").alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")))
     share = F.col("n_failed") / F.col("n_docs")
-    prior = hosts.agg(
-        (F.sum("n_failed") / F.sum("n_docs")).alias("mean"),
-        (F.sum(F.col("n_docs") * share * share) / F.sum("n_docs")).alias("square"),
-    ).select(
-        "mean",
-        F.least(
-            F.lit(1000.0),
-            F.greatest(F.lit(1.0), F.expr("mean * (1 - mean) / greatest(square - mean * mean, 1e-9) - 1")),
-        ).alias("strength"),
-    )
-    shrunk = (F.col("n_failed") + F.col("mean") * F.col("strength")) / (F.col("n_docs") + F.col("strength"))
-    return (
-        hosts.join(F.broadcast(prior))  # the prior is one row
-        .withColumn("failed_share", shrunk)
-        .select("host", "n_docs", "n_failed", "failed_share", (F.col("host").isNotNull() & (F.col("failed_share") > max_failed_share)).alias("host_failed"))
-    )
+    n = F.sum("n_docs")
+    mean, square = hosts.agg(F.sum("n_failed") / n, F.sum(F.col("n_docs") * share * share) / n).first()
+    mean = mean or 0.0
+    spread = max((square or 0.0) - mean * mean, 1e-9)
+    strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0)
+    shrunk = (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)
+    return hosts.withColumn("failed_share", shrunk).withColumn("host_failed", F.col("host").isNotNull() & (F.col("failed_share") > max_failed_share))
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.llm.decontaminate import benchmark_leaks
 from gridcast.llm.host_rules import judge_documents
+from gridcast.llm.interpolated_lm import score_texts
 from gridcast.llm.jaccard_join import Likeness, near_duplicate_classes
 from gridcast.llm.license_scan import scan_licenses
 from gridcast.llm.line_templates import drop_repeated_lines
 from gridcast.llm.merge_dropout import encode_documents
+from gridcast.llm.url_templates import judge_urls
+from gridcast.llm.web_archives import archive_pages
 from gridcast.sources.tables import read_table
 
 
@@ -44,3 +48,34 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share 85 % of their distinct 4-word shingles."""
     found = near_duplicate_classes(read_table(spark, folder, "documents"), Likeness(words=4, percent=85))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document under a model that learns from six sevenths of them."""
+    number = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    return score_texts(read_table(spark, folder, "documents"), training=number % 7 != 2)
+
+
+#: Hosts, with their subdomains, and starts of paths that are decided beforehand.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to fetch each page, by listed rules and by templates of its host's paths.
+
+    The last number in a page's path is the document it shows, which may have labels."""
+    labels = read_table(spark, folder, "labels").groupBy(F.col("doc_id").alias("shown")).agg((F.min("quality") - F.max("toxic") > 0).alias("good"))
+    shown = F.expr("try_cast(regexp_extract(url, '^[^?#]*/([0-9]+)', 1) as bigint)")
+    pages = read_table(spark, folder, "pages").select("page_id", "url", shown.alias("shown"))
+    return judge_urls(pages.join(labels, "shown", "left"), URL_RULES)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, as read back from the archives that hold all pages."""
+    return archive_pages(read_table(spark, folder, "pages"))
