@@ -25,9 +25,14 @@ from gridcast.llm.words import _mixed, split_words, text_slices
 from gridcast.session import materialize
 
 #: Bytes of text in a chunk; a longer text is a chunk of its own.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
+#: Chunks whose entries one group of words or pairs sums up on average, were there no others.
+_GROUP_CHUNKS = 4
 _END, _START, _PAIR = np.uint64(1), np.uint64(2), np.uint64(0x9E3779B97F4A7C15)
+#: Pairs are told apart by this many bits of their hashes.
+_PAIR_BITS = 48
 _CODEC = "zstd"
+_TEXT_CODEC = pa.Codec("zstd", 6)
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -38,6 +43,17 @@ def _restored(value: bytes, n: int, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(value, decompressed_size=n * np.dtype(kind).itemsize, codec=_CODEC), dtype=kind) if n else np.zeros(0, kind)
 
 
+def _steps(sorted_entries: np.ndarray) -> bytes:
+    """Ascending entries as the first one and the steps between them, of 4 bytes if they fit."""
+    steps = np.diff(sorted_entries)
+    return sorted_entries[:1].tobytes() + steps.astype(np.uint32 if steps.max(initial=0) < 1 << 32 else np.uint64).tobytes()
+
+
+def _from_steps(value: bytes, n: int) -> np.ndarray:
+    steps = np.frombuffer(value, dtype=np.uint32 if len(value) == 8 + 4 * (n - 1) else np.uint64, offset=8)
+    return np.cumsum(np.append(np.frombuffer(value, dtype=np.uint64, count=1), steps.astype(np.uint64)), dtype=np.uint64)
+
+
 def text_chunks(rows: DataFrame) -> DataFrame:
     """Rows (doc_id, training, text) packed into chunks (chunk, body), compressed."""
 
@@ -45,7 +61,7 @@ def text_chunks(rows: DataFrame) -> DataFrame:
         import uuid
 
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression=_CODEC)) as out:
+        with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression=_TEXT_CODEC)) as out:
             for part in parts:
                 out.write_batch(part)
         return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["chunk", "body"])
@@ -83,8 +99,9 @@ class Tokens:
         self.words, self.word = np.unique(tokens, return_inverse=True)
         self.word_counts = np.bincount(self.word, weights=trained, minlength=len(self.words)).astype(np.int64)
         # texts start after a word that only counts as context, so it stands among the pairs
-        pairs = _mixed(before * _PAIR + tokens)
-        self.pairs, at, self.pair = np.unique(np.append(pairs, _START), return_index=True, return_inverse=True)
+        pairs = np.append(_mixed(before * _PAIR + tokens) >> np.uint64(64 - _PAIR_BITS), _START)
+        self.pairs, at, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
+        del pairs
         self.pair_counts = np.bincount(self.pair[:-1], weights=trained, minlength=len(self.pairs)).astype(np.int64)
         self.start = int(self.pair[-1])
         self.pair_counts[self.start] = self.training.sum()
@@ -94,8 +111,8 @@ class Tokens:
 
     def groups(self, n: int) -> Iterator[tuple[int, slice, str]]:
         """Consecutive ranges of the sorted entries: n groups of words, then n of pairs."""
-        bounds = np.array([(i << 64) // n for i in range(1, n)], dtype=np.uint64)
-        for base, values, kind in ((0, self.words, "word"), (n, self.pairs, "pair")):
+        for base, values, kind, bits in ((0, self.words, "word", 64), (n, self.pairs, "pair", _PAIR_BITS)):
+            bounds = np.array([(i << bits) // n for i in range(1, n)], dtype=np.uint64)
             cuts = [0, *np.searchsorted(values, bounds).tolist(), len(values)]
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if a < b:
@@ -114,13 +131,13 @@ def corpus_totals(chunks: DataFrame, n_groups: int) -> DataFrame:
                 rows = []
                 for group, at, kind in tokens.groups(n_groups):
                     keys, counts = (tokens.words, tokens.word_counts) if kind == "word" else (tokens.pairs, tokens.pair_counts)
-                    rows.append((chunk, group, at.stop - at.start, keys[at].tobytes(), _squeezed(counts[at])))
+                    rows.append((chunk, group, at.stop - at.start, _steps(keys[at]), _squeezed(counts[at])))
                 kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["chunk", "part", "n", "entries", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         sizes = table.column("n").to_pylist()
-        keys = np.frombuffer(b"".join(table.column("entries").to_pylist()), dtype=np.uint64)
+        keys = np.concatenate([_from_steps(e, n) for e, n in zip(table.column("entries").to_pylist(), sizes, strict=True)])
         counts = np.concatenate([_restored(c, n, np.int64) for c, n in zip(table.column("counts").to_pylist(), sizes, strict=True)])
         _, inverse = np.unique(keys, return_inverse=True)
         total = np.bincount(inverse, weights=counts).astype(np.int64)
@@ -196,7 +213,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(text_col, F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     chunks = materialize(text_chunks(rows))
-    n_groups = max(1, chunks.count())
+    n_groups = chunks.count() // _GROUP_CHUNKS + 1
     totals = materialize(corpus_totals(chunks, n_groups))
     n_distinct, n_tokens = totals.agg(F.coalesce(F.sum("n_distinct"), F.lit(0)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
     uniform = 1 / (n_distinct + 1)

@@ -126,12 +126,11 @@ def close_pairs(bucket: np.ndarray, node: np.ndarray, size: np.ndarray, place: n
     bucket, node, size, place = bucket[order], node[order], size[order], place[order]
     lengths = np.array([len(s) for s in sketch])[order]
     sketch = [sketch[i] for i in order.tolist()]
-    rows = {int(n): folded(sketch, int(n)) if n == lengths.min(initial=n) else None for n in set(lengths.tolist())}
-    for n in rows:
-        if rows[n] is None:  # only sets with sketches of at least this length are compared at it
-            rows[n] = np.zeros((len(sketch), n), dtype=np.uint8)
-            large = np.flatnonzero(lengths >= n)
-            rows[n][large] = folded([sketch[i] for i in large.tolist()], n)
+    # at each length, the sketches that are as long or longer, and where each row's stands
+    tables = {}
+    for n in set(lengths.tolist()):
+        large = lengths >= n
+        tables[n] = (np.cumsum(large) - 1, folded([sketch[i] for i in np.flatnonzero(large).tolist()], n))
     found = []
     left = np.arange(len(bucket))
     for step in range(1, len(bucket)):
@@ -148,10 +147,10 @@ def close_pairs(bucket: np.ndarray, node: np.ndarray, size: np.ndarray, place: n
         after = np.minimum(size[left] - place[left], size[right] - place[right])
         can = (total - 2 * after <= most) & (node[left] != node[right])
         a, b, most = left[can], right[can], most[can]
-        for n, table in rows.items():
+        for n, (row, table) in tables.items():
             own = np.flatnonzero(lengths[a] == n)
             for at in np.array_split(own, len(own) * n // (1 << 24) + 1):
-                apart = np.bitwise_count(table[a[at]] ^ table[b[at]]).sum(axis=1, dtype=np.int64)
+                apart = np.bitwise_count(table[row[a[at]]] ^ table[row[b[at]]]).sum(axis=1, dtype=np.int64)
                 hit = at[apart <= most[at]]
                 found.append(np.stack([np.minimum(node[a[hit]], node[b[hit]]), np.maximum(node[a[hit]], node[b[hit]])], axis=1))
     return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), dtype=np.int64)
