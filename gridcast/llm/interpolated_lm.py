@@ -32,7 +32,7 @@ _END, _START, _PAIR = np.uint64(1), np.uint64(2), np.uint64(0x9E3779B97F4A7C15)
 #: Pairs are told apart by this many bits of their hashes.
 _PAIR_BITS = 48
 _CODEC = "zstd"
-_TEXT_CODEC = pa.Codec("zstd", 6)
+_TEXT_LEVEL = 6
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -61,7 +61,7 @@ def text_chunks(rows: DataFrame) -> DataFrame:
         import uuid
 
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression=_TEXT_CODEC)) as out:
+        with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec(_CODEC, _TEXT_LEVEL))) as out:
             for part in parts:
                 out.write_batch(part)
         return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["chunk", "body"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.counts import binned_counts
 from gridcast.llm.joins import join_small, linked_classes
-from gridcast.llm.words import _mixed, distinct_per_text, packed, shingles, split_words, text_slices
+from gridcast.llm.words import _mixed, distinct_per_text, listed, shingles, split_words, text_slices
 from gridcast.session import materialize
 
 _BIN_BITS = 20
@@ -204,21 +204,13 @@ def verified_pairs(rows: DataFrame, pairs: DataFrame, nodes: DataFrame, likeness
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             grams, first = gram_sets(part.column("text"), likeness.words)
-            yield pa.RecordBatch.from_arrays([pa.array(set_keys(grams, first).view(np.int64)), packed(grams, first)], names=["node", "grams"])
-
-    sets = materialize(texts.mapInArrow(whole, "node long, grams binary").dropDuplicates(["node"]))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch.column("grams_a"), batch.column("grams_b"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * shared >= likeness.percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], names=["a", "b", "linked"])
+            yield pa.RecordBatch.from_arrays([pa.array(set_keys(grams, first).view(np.int64)), listed(pa.array(grams.view(np.int64)), first)], names=["node", "grams"])
 
+    sets = materialize(texts.mapInArrow(whole, "node long, grams array<long>").dropDuplicates(["node"]))
     of_a, of_b = (sets.select(F.col("node").alias(c), F.col("grams").alias(f"grams_{c}")) for c in "ab")
-    return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(verify, "a long, b long, linked boolean")
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    compared = pairs.join(of_a, "a").join(of_b, "b").select("a", "b", shared.alias("shared"), (F.size("grams_a") + F.size("grams_b")).alias("both"))
+    return compared.select("a", "b", (100 * F.col("shared") >= likeness.percent * (F.col("both") - F.col("shared"))).alias("linked"))
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

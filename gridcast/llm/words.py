@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -191,13 +191,6 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_col: str, limit: int = S
             i = j
 
 
-def packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    """One binary value per text: the bytes of its part of `values`."""
-    values = np.ascontiguousarray(values)
-    offsets = (first * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
 def listed(values: pa.Array, first: np.ndarray) -> pa.Array:
     """One list per text of its part of `values`."""
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), values)
