@@ -134,7 +134,9 @@ def histogram_shares(
     ``report`` 'edge' adds the right edge, 'centre' the bin centre."""
     keys = list(keys)
     v = F.col(value)
-    b = F.when((v >= 0) & (v < 1), F.floor(v * n_bins).cast("int") + 1).when(v == 1, F.lit(n_bins))
+    guess = F.floor(v * n_bins)  # rounding can put it one bin beside, so the edges decide
+    below = guess + (v >= (guess + 1) / n_bins).cast("int") - (v < guess / n_bins).cast("int")
+    b = F.when((v >= 0) & (v < 1), below.cast("int") + 1).when(v == 1, F.lit(n_bins))
     counts = rows.withColumn("bin", b).groupBy(*keys, "bin").agg(F.count("*").alias("_c"))
     totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_N"))
     spine = totals.select(*keys, "_N", F.explode(F.sequence(F.lit(1), F.lit(n_bins))).alias("bin"))

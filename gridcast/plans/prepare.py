@@ -17,7 +17,9 @@ from gridcast.operators import masks as mask_ops
 from gridcast.operators import stencils
 from gridcast.plans import inputs
 from gridcast.plans.inputs import job
+from gridcast.session import materialize
 from gridcast.sources import artifacts
+from gridcast.sources.cells import merge_cells, stored_cells
 from gridcast.sources.observations import quarantine_bad_lines as _quarantine
 from gridcast.sources.observations import write_quarantine
 from gridcast.sources.tables import write_partitioned
@@ -41,11 +43,13 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, out: str | None = Non
 
 @job
 def obs_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Clean cells: one value per time and grid cell, repeats and late lines resolved."""
-    cells = inputs.clean_cells(spark, folder)
-    if out is not None:
-        write_partitioned(cells.withColumn("day", F.to_date("ts")), out, ["day"])
-    return cells
+    """Clean cells: one value per time and grid cell, repeats and late lines resolved.
+
+    `out` merges them by key into a stored table and returns all that it then holds."""
+    if out is None:
+        return inputs.clean_cells(spark, folder)
+    merge_cells(inputs.clean_cells(spark, folder), out)
+    return stored_cells(spark, out)
 
 
 @job
@@ -83,17 +87,23 @@ def frame_catalog(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 @job
 def prepare_frames(spark: SparkSession, folder: str, out: str | None = None,
-                   catalog_out: str | None = None, quarantine: str | None = None) -> DataFrame:
+                   cells_out: str | None = None, catalog_out: str | None = None,
+                   quarantine: str | None = None) -> DataFrame:
     """The whole preparation: raw text to a gap-free 5-minute frame series.
 
-    With `out`, frames are written partitioned by day (a rerun over overlapping days
-    replaces them); `catalog_out` writes the frame catalog and `quarantine` the rejected
-    lines.  The clean cells are computed once and reused by both outputs.
+    `cells_out` merges the clean cells into a stored table first, and all else then covers
+    every cell stored there: a file with late lines of an earlier day completes that day.
+    `out` and `catalog_out` write frames and catalog by day and need `cells_out`, as days
+    are replaced whole; `quarantine` keeps the rejected lines.
     """
-    lines = inputs.lines(spark, folder)
+    if (out or catalog_out) and not cells_out:
+        raise ValueError("frames and catalog are written from stored cells: give cells_out")
     if quarantine is not None:
-        write_quarantine(lines, quarantine)
-    cells = inputs.clean_cells(spark, folder)
+        write_quarantine(inputs.lines(spark, folder), quarantine)
+    cells = obs_cells(spark, folder)
+    if cells_out is not None:
+        merge_cells(cells, cells_out)
+        cells = materialize(stored_cells(spark, cells_out))
     cat = frame_ops.frame_catalog(cells)
     frames = frame_ops.prepare_frames(cells, catalog=cat)
     if catalog_out is not None:

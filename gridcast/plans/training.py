@@ -1,8 +1,7 @@
 """Model jobs: train, score every sample origin, rolling backtest, learned branch fusion.
 
-Training samples come from the prepared frames at well-observed cells (the coverage
-mask), with the drivers normalised by a scaler fitted on the series and stored as a run
-artifact.  State (losses, parameter checkpoints, scaler, forecasts) lives under `root`,
+Training samples come from the prepared frames at all observed cells, with the drivers
+normalised by a scaler fitted on the training period and stored as a run artifact.  State (losses, parameter checkpoints, scaler, forecasts) lives under `root`,
 by default a fresh folder under the session's checkpoint folder.
 """
 
@@ -20,29 +19,20 @@ from gridcast.operators import masks as mask_ops
 from gridcast.operators import samples as smp
 from gridcast.plans import inputs
 from gridcast.plans.inputs import job
-from gridcast.session import materialize, path_exists, work_dir
+from gridcast.session import materialize, work_dir
 from gridcast.sources import artifacts
 from gridcast.sources.tables import write_partitioned
-from gridcast.specs import DEFAULT_GRID, DEFAULT_SAMPLES, DRIVER_COLUMNS
+from gridcast.specs import DEFAULT_SAMPLES
 
 
 def training_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepared frame values at the well-observed cells, as (ts, lat, lon, value).
-
-    Only the mask's cells are taken out of each frame array (their indices are a
-    grid-bounded list), so frames are never exploded whole.
-    """
-    m = inputs.mask(spark, folder).where(F.col("mask") == 1.0)
-    cells = [(r["lat"], r["lon"]) for r in m.select("lat", "lon").collect()]
-    idx = [int(round((lat - DEFAULT_GRID.lat_min) / DEFAULT_GRID.lat_step)) * DEFAULT_GRID.n_lon
-           + int(round((lon - DEFAULT_GRID.lon_min) / DEFAULT_GRID.lon_step)) for lat, lon in cells]
-    if not idx:
-        raise ValueError("no well-observed cells to train on")
-    frames = inputs.frames(spark, folder)
-    picked = frames.select("ts", F.posexplode(F.array(*[F.col("values")[i] for i in idx])).alias("_p", "value"))
-    lat_arr = F.array(*[F.lit(float(c[0])) for c in cells])
-    lon_arr = F.array(*[F.lit(float(c[1])) for c in cells])
-    return materialize(picked.select("ts", lat_arr[F.col("_p")].alias("lat"), lon_arr[F.col("_p")].alias("lon"), "value"))
+    """Prepared frame values (ts, lat, lon, value) of every grid cell that is observed at all.
+
+    A cell that no observation ever reached has neither a history nor a truth; all others
+    are forecast, however rarely they are observed."""
+    seen = inputs.clean_cells(spark, folder).where("value is not null").select(grid_index(F.col("lat"), F.col("lon")).alias("_at"), "lat", "lon").distinct()
+    frames = inputs.frames(spark, folder).select("ts", F.posexplode("values").alias("_at", "value"))
+    return materialize(frames.join(F.broadcast(seen), "_at").drop("_at"))  # at most one row per grid cell
 
 
 def _driver_features(spark, folder, origins, scaler) -> DataFrame:
@@ -52,7 +42,8 @@ def _driver_features(spark, folder, origins, scaler) -> DataFrame:
 
 def _rows(spark, folder, root, run_name, leads, origins, with_target=True, fit=True) -> DataFrame:
     if fit:
-        scaler = drv.fit_scaler(inputs.drivers(spark, folder))
+        trained_until = origins.where(F.col("split") == "train").agg(F.max("origin")).first()[0]
+        scaler = drv.fit_scaler(inputs.drivers(spark, folder), end=trained_until)
         artifacts.save_artifact(scaler, root, run_name, "scaler")
     scaler = artifacts.load_artifact(spark, root, run_name, "scaler")
     feats = _driver_features(spark, folder, origins, scaler)
@@ -82,7 +73,7 @@ def score_samples(spark: SparkSession, folder: str, run_name: str = "linear", ro
     holds none), writing forecasts with branch parts by run and day and the loss per batch."""
     root = root or work_dir(spark, "score")
     leads = DEFAULT_SAMPLES.target.length
-    if not path_exists(spark, os.path.join(root, "params")):
+    if not linear.has_params(spark, root, run_name):
         train_forecaster(spark, folder, run_name, epochs, root, leads)
     origins = smp.sample_origins(inputs.observed_bounds(spark, folder))
     rows = _rows(spark, folder, root, run_name, leads, origins, fit=False)
@@ -90,7 +81,7 @@ def score_samples(spark: SparkSession, folder: str, run_name: str = "linear", ro
     linear.batch_losses(scored, leads).write.mode("overwrite").parquet(os.path.join(root, "batch_losses"))
     out = scored.drop("y", "weight").withColumn("day", F.to_date("valid_ts"))
     write_partitioned(out, os.path.join(root, "forecasts"), ["run_name", "day"])
-    return spark.read.parquet(os.path.join(root, "forecasts"))
+    return spark.read.parquet(os.path.join(root, "forecasts")).where(F.col("run_name") == run_name)
 
 
 @job
@@ -100,7 +91,7 @@ def rolling_backtest(spark: SparkSession, folder: str, run_name: str = "linear",
     gets exactly one forecast, and store them by run and day."""
     root = root or work_dir(spark, "backtest")
     leads = DEFAULT_SAMPLES.target.length
-    if not path_exists(spark, os.path.join(root, "params")):
+    if not linear.has_params(spark, root, run_name):
         train_forecaster(spark, folder, run_name, epochs, root, leads)
     origins = smp.backtest_origins(inputs.observed_bounds(spark, folder), leads).withColumn("batch_id", F.col("k").cast("long"))
     rows = _rows(spark, folder, root, run_name, leads, origins, with_target=False, fit=False)
@@ -108,7 +99,7 @@ def rolling_backtest(spark: SparkSession, folder: str, run_name: str = "linear",
     out = scored.withColumn("day", F.to_date("valid_ts"))
     path = os.path.join(root, "backtest")
     write_partitioned(out, path, ["run_name", "day"])
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).where(F.col("run_name") == run_name)
 
 
 @job

@@ -22,11 +22,11 @@ from gridcast.sinks import write_error_stats
 
 
 @job
-def ingest_forecasts(spark: SparkSession, folder: str, out: str | None = None, exists: bool = False) -> DataFrame:
-    """The deduplicated forecast table; `out` merges the raw rows into a stored table
-    written by run and day (`exists` when the table already holds data)."""
+def ingest_forecasts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The deduplicated forecast table; `out` merges the raw rows by key into a stored table
+    written by run and day."""
     if out is not None:
-        merge_forecasts(inputs.raw_forecasts(spark, folder), out, exists)
+        merge_forecasts(inputs.raw_forecasts(spark, folder), out)
     return inputs.forecasts(spark, folder)
 
 

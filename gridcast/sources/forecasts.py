@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.time import add_minutes
-from gridcast.session import remove_own, work_dir
+from gridcast.session import path_exists, remove_own, work_dir
 from gridcast.sources.tables import write_partitioned
 from gridcast.specs import DEFAULT_TIME, TimeSpec
 
@@ -50,7 +50,7 @@ def _dedupe_ingested(df: DataFrame) -> DataFrame:
                     "_best.period", "_best.trend")
 
 
-def merge_forecasts(new_raw: DataFrame, table_path: str, exists: bool, time: TimeSpec = DEFAULT_TIME) -> None:
+def merge_forecasts(new_raw: DataFrame, table_path: str, time: TimeSpec = DEFAULT_TIME) -> None:
     """Merge new raw forecast rows into the table at `table_path`, written by run and day.
 
     Only the (run_name, day) partitions the new rows touch are rewritten: their stored rows
@@ -60,7 +60,7 @@ def merge_forecasts(new_raw: DataFrame, table_path: str, exists: bool, time: Tim
     """
     spark = new_raw.sparkSession
     new = ingest_forecasts(new_raw, time)
-    if exists:
+    if path_exists(spark, table_path):
         old = spark.read.parquet(table_path)
         touched = new.select("run_name", "day").distinct()
         old = old.join(touched, ["run_name", "day"], "left_semi").select(*FORECAST_COLUMNS)

@@ -75,9 +75,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             ok = ok | c.rlike(_NAN)
         numeric = numeric & ok
     date_ok = fld[0].rlike(r"^[0-9]{8}$") & F.try_to_timestamp(fld[0], F.lit("yyyyMMdd")).isNotNull()
-    time_ok = fld[1].rlike(r"^[0-9]+$") & (fld[1].cast("long") < 2400) & (
-        F.pmod(fld[1].cast("long"), F.lit(100)) < 60
-    )
+    clock = fld[1].try_cast("long")  # null when it has too many digits
+    time_ok = fld[1].rlike(r"^[0-9]+$") & F.coalesce((clock < 2400) & (F.pmod(clock, F.lit(100)) < 60), F.lit(False))
     blank = (F.size("_f") == 1) & (fld[0] == "")
     reason = (
         F.when(blank, F.lit("blank"))

@@ -302,3 +302,20 @@ def test_long_gap_fill_is_the_same_in_chunks(spark):
     assert len(whole) == 3 * 288  # the two slots before the first frame take it by look-ahead
     late = [r for r in whole if r[0] == day + dt.timedelta(days=1, hours=23)][0]
     assert late[1] == day + dt.timedelta(minutes=10) and late[2] and late[3] == (1.0, -1.0)
+
+
+def test_overlong_times_are_bad_lines(spark):
+    from gridcast.sources.observations import quarantine_bad_lines
+
+    line = "20150301 99999999999999999999 40 250 5.0 1 2"  # made up for the test
+    rows = spark.createDataFrame([("tec-medFilt-20150301.txt", 1, line)], "file_name string, line_no int, line string")
+    assert [r["reason"] for r in quarantine_bad_lines(rows).collect()] == ["bad_time"]
+
+
+def test_histogram_bins_include_their_left_edge(spark):
+    from gridcast.operators.verify import histogram_shares
+
+    edges = [27 / 99, 54 / 99, 59 / 99]
+    rows = spark.createDataFrame([("r", e) for e in edges], "run_name string, rel_err double")
+    found = histogram_shares(rows, ["run_name"]).where("share > 0").collect()
+    assert sorted(r["bin"] for r in found) == [28, 55, 60]

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
+from gridcast.operators.losses import loss_history
 from gridcast.plans import logs, prepare, verification
 from gridcast.sources import artifacts
 from gridcast.sources.forecasts import merge_forecasts
@@ -14,18 +15,51 @@ from gridcast.sources.observations import parse_observations, read_observation_t
 def test_clean_cells_written_by_day_and_rerun_is_idempotent(spark, data_dir, tmp_out):
     folder = os.path.join(data_dir, "sf0.001")
     out = os.path.join(tmp_out, "cells")
-    cells = prepare.obs_cells(spark, folder, out=out)
     prepare.obs_cells(spark, folder, out=out)
+    prepare.obs_cells(spark, folder, out=out)
+    cells = prepare.obs_cells(spark, folder)
     back = spark.read.parquet(out)
     assert "day" in back.columns
     assert rows_of_spark(back.drop("day").select("ts", "lat", "lon", "value")) == rows_of_spark(cells)
 
 
+def _halves(spark, folder, name, tmp_out, first):
+    """Two folders that each hold the rows of one half of a table."""
+    rows = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    for half, condition in (("a", first), ("b", ~first)):
+        rows.where(condition).write.parquet(os.path.join(tmp_out, half, f"{name}.parquet"))
+    return os.path.join(tmp_out, "a"), os.path.join(tmp_out, "b")
+
+
+def test_cells_and_frames_of_two_halves_are_those_of_the_whole(spark, data_dir, tmp_out):
+    folder = os.path.join(data_dir, "sf0.001")
+    # alternate lines, so that both halves touch every day
+    halves = _halves(spark, folder, "tec_obs_lines", tmp_out, F.col("line_no") % 2 == 0)
+    cells, frames = os.path.join(tmp_out, "cells"), os.path.join(tmp_out, "frames")
+    for half in (*halves, halves[0]):
+        prepare.prepare_frames(spark, half, out=frames, cells_out=cells)
+    columns = ["ts", "lat", "lon", "value"]
+    assert rows_of_spark(spark.read.parquet(cells).select(*columns)) == rows_of_spark(prepare.obs_cells(spark, folder).select(*columns))
+    whole = prepare.prepare_frames(spark, folder)
+    assert rows_of_spark(spark.read.parquet(frames).select(*whole.columns)) == rows_of_spark(whole)
+
+
+def test_forecasts_of_two_halves_are_those_of_the_whole(spark, data_dir, tmp_out):
+    folder = os.path.join(data_dir, "sf0.001")
+    halves = _halves(spark, folder, "tec_forecasts", tmp_out, F.col("lead") % 2 == 0)
+    out = os.path.join(tmp_out, "forecasts")
+    for half in (*halves, halves[0]):
+        verification.ingest_forecasts(spark, half, out=out)
+    whole = verification.ingest_forecasts(spark, folder)
+    assert rows_of_spark(spark.read.parquet(out).select(*whole.columns)) == rows_of_spark(whole)
+
+
 def test_frames_and_catalog_written_by_day(spark, data_dir, tmp_out):
     folder = os.path.join(data_dir, "sf0.001")
     fo, co, qo = (os.path.join(tmp_out, x) for x in ("frames", "catalog", "quarantine"))
-    f = prepare.prepare_frames(spark, folder, out=fo, catalog_out=co, quarantine=qo)
-    prepare.prepare_frames(spark, folder, out=fo, catalog_out=co, quarantine=qo)
+    kept = os.path.join(tmp_out, "kept")
+    f = prepare.prepare_frames(spark, folder, out=fo, cells_out=kept, catalog_out=co, quarantine=qo)
+    prepare.prepare_frames(spark, folder, out=fo, cells_out=kept, catalog_out=co, quarantine=qo)
     assert spark.read.parquet(fo).count() == f.count()
     assert spark.read.parquet(co).count() == spark.read.parquet(co).select("ts").distinct().count()
 
@@ -34,8 +68,8 @@ def test_forecast_merge_never_duplicates(spark, data_dir, tmp_out):
     folder = os.path.join(data_dir, "sf0.001")
     raw = spark.read.parquet(os.path.join(folder, "tec_forecasts.parquet"))
     out = os.path.join(tmp_out, "forecasts")
-    merge_forecasts(raw, out, exists=False)
-    merge_forecasts(raw.limit(500), out, exists=True)
+    merge_forecasts(raw, out)
+    merge_forecasts(raw.limit(500), out)
     stored = spark.read.parquet(out)
     want = verification.ingest_forecasts(spark, folder)
     cols = ["run_name", "origin", "lead", "lat", "lon", "pred", "close", "period", "trend"]
@@ -47,9 +81,10 @@ def test_loss_history_merge(spark, data_dir, tmp_out):
     raw = spark.read.parquet(os.path.join(folder, "train_losses.parquet"))
     out = os.path.join(tmp_out, "history")
     first = raw.where(F.col("epoch") <= 10)
-    logs.merge_loss_history(first, out, exists=False)
-    logs.merge_loss_history(raw.where(F.col("epoch") > 10), out, exists=True)
-    got = spark.read.parquet(out).select("run_name", "epoch", "split", "step", "loss", "n_copies")
+    logs.merge_loss_history(first, out)
+    logs.merge_loss_history(raw.where(F.col("epoch") > 10), out)
+    logs.merge_loss_history(first, out)
+    got = loss_history(spark.read.parquet(out)).select("run_name", "epoch", "split", "step", "loss", "n_copies")
     want = logs.loss_history(spark, folder).select("run_name", "epoch", "split", "step", "loss", "n_copies")
     assert rows_of_spark(got) == rows_of_spark(want)
 
