@@ -9,22 +9,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.words import text_slices
+
 _PART = 1 << 14
 
 
-def binned_counts(docs: DataFrame, text_col: str, hashes: Callable[[pa.Array], np.ndarray], bits: int = 20) -> np.ndarray:
-    """How often the hashes of all texts fall into each of ``2**bits`` bins (by their top bits).
+def binned_counts(rows: DataFrame, column: str, hashes: Callable[[pa.Array], np.ndarray], bits: int = 20) -> np.ndarray:
+    """How often the hashes of all values of a column fall into each of ``2**bits`` bins (by their top bits).
 
     A bin's count is never below the count of any hash in it.  Each task adds up one table;
     the tables are summed part by part on the executors, so the driver receives one table of
     fixed size whatever the corpus."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from gridcast.llm.words import text_slices
+    is_text = dict(rows.dtypes)[column] == "string"
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << bits, dtype=np.int64)
-        for part in text_slices(batches, "text"):
-            spots = (hashes(part.column("text")) >> np.uint64(64 - bits)).astype(np.int64)
+        for part in text_slices(batches, "value") if is_text else batches:
+            spots = (hashes(part.column("value")) >> np.uint64(64 - bits)).astype(np.int64)
             total += np.bincount(spots, minlength=1 << bits)
         if total.any():
             size = np.uint16 if total.max() < 1 << 16 else np.int64
@@ -39,7 +41,7 @@ def binned_counts(docs: DataFrame, text_col: str, hashes: Callable[[pa.Array], n
         return pa.table({"part": table.column("part").slice(0, 1), "counts": pa.array([total.tobytes()])})
 
     kind = "part int, counts binary"
-    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, kind)
+    counted = rows.select(F.col(column).alias("value")).mapInArrow(count, kind)
     out = np.zeros(1 << bits, dtype=np.int64).reshape(-1, min(_PART, 1 << bits))
     for row in counted.groupBy("part").applyInArrow(add, kind).collect():
         out[row["part"]] = np.frombuffer(row["counts"], dtype=np.int64)

@@ -24,14 +24,16 @@ from gridcast.session import materialize
 MIN_DOCS = 3
 #: Shorter lines are left alone.
 MIN_WORDS = 5
-#: Words that name a leaf of the tree, after the number of words.
-LEADING_WORDS = 3
+#: Words that name a leaf of the tree, after the number of words.  With fewer, much unrelated
+#: prose shares leaves, and the more so the larger the corpus.
+LEADING_WORDS = 4
 #: Share of a template's words that must be fixed.
 MIN_FIXED = 0.7
 _LINES = ~byte_set((0x0A, 0x0A))
 _DIGITS = byte_set((0x30, 0x39))
 _VARIABLE = np.uint64(1)
-_LEAF_BITS = 20
+#: Tables that let lines of rare leaves be skipped have this many bits for each frequent leaf, up to a fixed size.
+_LEAF_BITS = 32
 #: Distinct lines that one group of leaves takes on average, and most lines of one leaf in it.
 _GROUP_LINES = 20_000
 _LEAF_LINES = 200_000
@@ -60,16 +62,30 @@ class ParsedLines:
         self.line = hash_spans(words.data, lines.starts[long], lines.ends[long], lower=True)
 
 
-def _shared_lines(docs: DataFrame, counts: np.ndarray, min_docs: int, min_words: int) -> DataFrame:
-    """Every line whose leaf may recur: (doc_id, doc_key, line_no, leaf, line, fresh, tokens);
+def frequent_leaves(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame:
+    """The leaves (leaf, n_lines) that at least `min_docs` lines of the corpus fall into."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            leaf, n = np.unique(ParsedLines(part.column("text"), min_words, LEADING_WORDS).leaf, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(leaf.view(np.int64)), pa.array(n.astype(np.int64))], names=["leaf", "n"])
+
+    counts = docs.mapInArrow(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n_lines"))
+    return counts.where(F.col("n_lines") >= min_docs)
+
+
+def _shared_lines(docs: DataFrame, leaves: DataFrame, n_leaves: int, min_words: int) -> DataFrame:
+    """Every line of the given leaves: (doc_id, doc_key, line_no, leaf, line, fresh, tokens);
     fresh is 1 where the document has the line for the first time."""
-    often = np.packbits(counts >= min_docs)
+    # a table of fixed greatest size keeps most other lines from being sent on; the join is exact
+    bits = min(22, max(14, (n_leaves * _LEAF_BITS).bit_length()))
+    often = np.packbits(binned_counts(leaves, "leaf", lambda leaf: leaf.to_numpy().view(np.uint64), bits) > 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = np.unpackbits(often).view(bool)
         for part in text_slices(batches, "text"):
             lines = ParsedLines(part.column("text"), min_words, LEADING_WORDS)
-            at = np.flatnonzero(frequent[(lines.leaf >> np.uint64(64 - _LEAF_BITS)).astype(np.int64)])
+            at = np.flatnonzero(frequent[(lines.leaf >> np.uint64(64 - bits)).astype(np.int64)])
             ends = np.concatenate([[0], np.cumsum(lines.size[at])])
             spots = np.arange(ends[-1]) + np.repeat(lines.first[at] - ends[:-1], lines.size[at])
             keys = part.take(pa.array(lines.text[at]))
@@ -89,7 +105,8 @@ def _shared_lines(docs: DataFrame, counts: np.ndarray, min_docs: int, min_words:
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, doc_key long, line_no int, leaf long, line long, fresh int, tokens array<long>")
+    lines = docs.mapInArrow(run, f"doc_id {kind}, doc_key long, line_no int, leaf long, line long, fresh int, tokens array<long>")
+    return join_small(lines, leaves.select("leaf"), "leaf", "left_semi")
 
 
 def leaf_templates(leaf: np.ndarray, n_docs: np.ndarray, tokens: np.ndarray, first: np.ndarray, min_docs: int, min_fixed: float) -> np.ndarray:
@@ -134,9 +151,10 @@ def repeated_lines(
 
     The first document of a template, by id, keeps its lines."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("doc_key"), F.col(text_col).alias("text"))
-    counts = binned_counts(rows, "text", lambda texts: ParsedLines(texts, min_words, LEADING_WORDS).leaf, _LEAF_BITS)
-    lines = materialize(_shared_lines(rows, counts, min_docs, min_words))
-    templates = line_templates(lines, int(counts[counts >= min_docs].sum()), min_docs, min_fixed)
+    leaves = materialize(frequent_leaves(rows, min_docs, min_words))
+    n_leaves, n_lines = leaves.agg(F.count("*"), F.coalesce(F.sum("n_lines"), F.lit(0))).first()
+    lines = materialize(_shared_lines(rows, leaves, n_leaves, min_words))
+    templates = line_templates(lines, n_lines, min_docs, min_fixed)
     held = materialize(join_small(lines.select("doc_id", "doc_key", "line_no", "leaf", "line"), templates, ["leaf", "line"], "inner").drop("leaf", "line"))
     per_doc = held.groupBy("template", "doc_key").agg(F.min("doc_id").alias("doc_id"))
     owners = per_doc.groupBy("template").agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "doc_key")).alias("owner"))
