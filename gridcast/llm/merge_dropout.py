@@ -29,7 +29,7 @@ _SHIFT = np.int64(21)
 _NONE = np.int64(1 << 40)
 _SLOT_BITS = 18
 _FREE = np.int64(-1)
-_UNIT_BYTES = 8 << 20
+_UNIT_BYTES = 2 << 20
 
 
 @dataclass
