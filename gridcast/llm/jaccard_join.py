@@ -271,7 +271,7 @@ def keep_one_of_each(docs: DataFrame, likeness: Likeness = Likeness(), id_col: s
     """The documents without near duplicates: of each class, the one with the smallest id
     (and smallest text key among equal ids) stays.  Texts without words all stay."""
     found = materialize(near_duplicate_classes(docs, likeness, id_col, text_col))
-    first = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "doc_key")).alias("first"))
+    first = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("first"))
     goes = found.where("n_shingles > 0").join(first, "component_id").where(~F.col("doc_key").eqNullSafe(F.col("first.doc_key")))
     key = F.xxhash64(id_col, text_col)
     return join_small(docs, goes.select(F.col("doc_key").alias("_goes")).distinct(), key == F.col("_goes"), "left_anti")
