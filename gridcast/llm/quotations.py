@@ -82,16 +82,18 @@ def reply_links(passages: DataFrame) -> DataFrame:
 def conversation_roots(links: DataFrame) -> DataFrame:
     """(message_id, conversation_id, depth) of all messages with a parent.
 
-    Each round doubles the distance that every message looks up, so a conversation of a
-    thousand replies in a row takes ten rounds."""
-    looks = materialize(links.select("message_id", F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("depth")))
-    while True:
-        further = looks.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        after = looks.join(further, "up", "left")
-        after = materialize(after.select("message_id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")))
-        looks = after.drop("moved")
-        if not after.where("moved").limit(1).count():
-            return looks.withColumnRenamed("up", "conversation_id")
+    Each round doubles the distance that a message looks up, so a conversation of a thousand
+    replies in a row takes ten rounds.  Messages that have found their root leave the rounds."""
+    answers = links.select(F.col("message_id").alias("up"), F.lit(True).alias("more"))
+    looks = links.select("message_id", F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("depth")).join(answers, "up", "left")
+    looks = materialize(looks.select("message_id", "up", "depth", F.col("more").isNotNull().alias("more")))
+    found, climbing = looks.where("not more"), looks.where("more")
+    while climbing.limit(1).count():
+        above = found.union(climbing).select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("further"), F.col("more").alias("still"))
+        after = climbing.join(above, "up").select("message_id", F.col("next").alias("up"), (F.col("depth") + F.col("further")).alias("depth"), F.col("still").alias("more"))
+        after = materialize(after)
+        found, climbing = found.union(after.where("not more")), after.where("more")
+    return found.select("message_id", F.col("up").alias("conversation_id"), "depth")
 
 
 def reply_ordered_conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ from gridcast.llm.interpolated_lm import score_texts
 from gridcast.llm.jaccard_join import Likeness, keep_one_of_each, near_duplicate_classes
 from gridcast.llm.license_scan import scan_licenses
 from gridcast.llm.line_templates import drop_repeated_lines
-from gridcast.llm.quotations import reply_ordered_conversations
+from gridcast.llm.quotations import conversation_roots, reply_ordered_conversations
 from gridcast.llm.url_templates import judge_urls
 from gridcast.llm.web_archives import archive_pages
 
@@ -211,3 +211,15 @@ def test_word_hashes_do_not_depend_on_slices():
     hashes = one.hashes()
     assert len(np.unique(hashes)) == 2
     assert hashes[0] == hash_spans(np.frombuffer(b"abc", dtype=np.uint8), np.array([0]), np.array([3]), True)[0]
+
+
+def test_roots_of_long_threads_match_a_walk_up_the_links(spark):
+    parents = {i: i - 1 for i in range(2, 38)} | {i: (i * 7) % (i - 40) + 40 for i in range(41, 90)}
+    expected = {}
+    for message in parents:
+        root, depth = message, 0
+        while root in parents:
+            root, depth = parents[root], depth + 1
+        expected[message] = (root, depth)
+    found = conversation_roots(spark.createDataFrame(list(parents.items()), "message_id long, parent_id long"))
+    assert {r["message_id"]: (r["conversation_id"], r["depth"]) for r in found.collect()} == expected
