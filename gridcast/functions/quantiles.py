@@ -1,11 +1,10 @@
 """Exact quantiles without gathering a group into one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation
-buffer, so one large group (a production run, a long period) can exhaust a task.  Here an
-approximate sketch first brackets each wanted rank, a counting pass checks the bracket, and
-only the values inside it (a few per ten thousand of the group, ties collapsed) are ranked
-exactly.  A group whose bracket fails the check is ranked whole, so the result is exact in
-every case.
+buffer, so one large group (a production run, a long period) can exhaust a task.  Here equal
+values are counted first, the counts are sorted over all partitions by group and value, and
+each partition learns how many values of its groups stand in those before it.  That gives
+every value its ranks, and the wanted ones are picked.
 """
 
 from __future__ import annotations
@@ -18,192 +17,41 @@ from pyspark.sql import functions as F
 from gridcast.session import materialize
 
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Mapping[str, float],
-    accuracy: int = 10000,
-    materialize_input: bool = True,
-    max_candidates: int = 1_000_000,
-    max_rounds: int = 3,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
     """Per group of non-null `keys`, the value at 0-based position (n - 1) * p of the sorted
     non-null `value`s, interpolating linearly between neighbours (NumPy's default).
 
     Returns `keys`, ``_n`` (the non-null count) and one column per entry of `probs`.
-    Groups without a non-null value are absent.  The (key, value) pairs are read by three
-    passes, so they are materialised once first unless `materialize_input` is false.
-
-    The sketch's bracket holds about 6 / `accuracy` of its group, which for a group of a
-    trillion rows is still too many values for one task; while some bracket holds more than
-    `max_candidates` values, up to `max_rounds` refinement rounds sketch only the values
-    inside the brackets and narrow them a further ~200-fold.  A refined bracket replaces the
-    old one only after a counting pass proves it still holds the wanted ranks.
-    """
+    Groups without a non-null value are absent."""
     keys = list(keys)
-    names = list(probs)
-    ps = [float(probs[n]) for n in names]
-    m = len(ps)
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
-    if materialize_input:
-        v = materialize(v)
-    margin = 3.0 / accuracy
-    sketch_ps = [max(p - margin, 0.0) for p in ps] + [min(p + margin, 1.0) for p in ps]
-    sketch = v.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", sketch_ps, accuracy).alias("_b"),
-    )
-    qs = F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(p).alias("_p")) for i, p in enumerate(ps)])
-    pos = (F.col("_n") - 1) * F.col("_p")
-    brackets = (
-        sketch.select(*keys, "_n", "_b", F.inline(qs))
-        .withColumn("_lo", F.expr("_b[_qi]"))
-        .withColumn("_hi", F.expr(f"_b[_qi + {m}]"))
-        .withColumn("_lower", F.floor(pos).cast("long"))
-        .withColumn("_upper", F.ceil(pos).cast("long"))
-        .withColumn("_frac", pos - F.floor(pos))
-        .drop("_b", "_p")
-    )
-    # one row per group and wanted rank: stored so the checks are not recomputed below
-    brackets = materialize(_check(v, keys, brackets))
-    for _ in range(max_rounds):
-        widest = brackets.agg(F.max(F.when(F.col("_ok"), F.col("_upto") - F.col("_below")))).first()[0]
-        if widest is None or widest <= max_candidates:
-            break
-        brackets = _refine(v, keys, brackets, accuracy, max_candidates)
-    brackets = brackets.withColumn("_below", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))
-    inside = F.when(
-        F.col("_ok"), (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    ).otherwise(F.lit(True))
-    cand = (
-        v.join(brackets, keys)
-        .where(inside)
-        .groupBy(*keys, "_qi", "_v")
-        .agg(
-            F.count("*").alias("_c"),
-            F.first("_below").alias("_below"),
-            F.first("_lower").alias("_lower"),
-            F.first("_upper").alias("_upper"),
-            F.first("_frac").alias("_frac"),
-            F.first("_n").alias("_n"),
-        )
-    )
-    w = Window.partitionBy(*keys, "_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = cand.withColumn("_end", F.col("_below") + F.sum("_c").over(w) - 1).withColumn(
-        "_start", F.col("_end") - F.col("_c") + 1
-    )
-    covers_lower = (F.col("_start") <= F.col("_lower")) & (F.col("_end") >= F.col("_lower"))
-    covers_upper = (F.col("_start") <= F.col("_upper")) & (F.col("_end") >= F.col("_upper"))
-    picked = (
-        cand.where(covers_lower | covers_upper)
-        .groupBy(*keys, "_qi")
-        .agg(
-            F.max(F.when(covers_lower, F.col("_v"))).alias("_vl"),
-            F.max(F.when(covers_upper, F.col("_v"))).alias("_vu"),
-            F.first("_frac").alias("_frac"),
-            F.first("_n").alias("_n"),
-        )
-        .withColumn("_q", F.col("_vl") + F.col("_frac") * (F.col("_vu") - F.col("_vl")))
-    )
-    return picked.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)],
-    )
-
-
-def _check(v: DataFrame, keys: list, brackets: DataFrame) -> DataFrame:
-    """Brackets with ``_below`` (values under ``_lo``), ``_upto`` (values up to ``_hi``)
-    and ``_ok``: the bracket provably holds ranks ``_lower`` and ``_upper``."""
-    tagged = v.join(brackets, keys)
-    checks = tagged.groupBy(*keys, "_qi").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
-    )
-    ok = (F.col("_below") <= F.col("_lower")) & (F.col("_upto") > F.col("_upper"))
-    return brackets.join(checks, keys + ["_qi"]).withColumn("_ok", ok)
-
-
-_GRID = 1000  # refinement sketches this many equal rank steps of a bracket
-
-
-def _refine(v: DataFrame, keys: list, brackets: DataFrame, accuracy: int, max_candidates: int) -> DataFrame:
-    """One refinement round.  The values inside each wide, proven bracket are sketched at
-    a fixed grid of ranks (a sketch takes only constant ranks); the grid points around the
-    wanted rank, widened by the sketch's error, become the new bracket.  The new bracket
-    is proven with counts relative to the old one and kept only if it holds."""
-    wide = F.col("_ok") & ((F.col("_upto") - F.col("_below")) > max_candidates)
-    cols = keys + ["_qi", "_lo", "_hi", "_below", "_upto", "_lower", "_upper"]
-    w = brackets.where(wide).select(*cols)
-    inside = v.join(w, keys).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    grid = [i / _GRID for i in range(_GRID + 1)]
-    sk = inside.groupBy(*keys, "_qi").agg(F.percentile_approx("_v", grid, accuracy).alias("_g"))
-    span = (F.col("_upto") - F.col("_below")).cast("double")
-    slack = float(_GRID) / accuracy + 1.0
-    r_lo = F.floor((F.col("_lower") - F.col("_below")) / span * _GRID - slack).cast("int")
-    r_hi = F.ceil((F.col("_upper") - F.col("_below") + 1) / span * _GRID + slack).cast("int")
-    cand = w.join(sk, keys + ["_qi"]).select(
-        *keys, "_qi", "_lo", "_hi",
-        F.element_at("_g", F.greatest(F.lit(0), F.least(F.lit(_GRID), r_lo)) + 1).alias("_lo2"),
-        F.element_at("_g", F.greatest(F.lit(0), F.least(F.lit(_GRID), r_hi)) + 1).alias("_hi2"),
-    )
-    counted = (
-        inside.join(cand.drop("_lo", "_hi"), keys + ["_qi"])
-        .groupBy(*keys, "_qi")
-        .agg(
-            F.first("_lo2").alias("_lo2"),
-            F.first("_hi2").alias("_hi2"),
-            F.count_if(F.col("_v") < F.col("_lo2")).alias("_d_below"),
-            F.count_if(F.col("_v") <= F.col("_hi2")).alias("_d_upto"),
-        )
-    )
-    j = brackets.join(counted, keys + ["_qi"], "left")
-    new_below = F.col("_below") + F.col("_d_below")
-    new_upto = F.col("_below") + F.col("_d_upto")
-    better = (
-        F.col("_lo2").isNotNull() & F.col("_ok")
-        & (new_below <= F.col("_lower")) & (new_upto > F.col("_upper"))
-    )
-    return materialize(
-        j.select(
-            *keys, "_qi", "_n", "_lower", "_upper", "_frac",
-            F.when(better, F.col("_lo2")).otherwise(F.col("_lo")).alias("_lo"),
-            F.when(better, F.col("_hi2")).otherwise(F.col("_hi")).alias("_hi"),
-            F.when(better, new_below).otherwise(F.col("_below")).alias("_below"),
-            F.when(better, new_upto).otherwise(F.col("_upto")).alias("_upto"),
-            "_ok",
-        )
-    )
-
-
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """Median of the non-null `value`s per group; an even count averages the middle two."""
-    return exact_quantiles(df, keys, value, {name: 0.5}).drop("_n")
-
-
-def group_stat(
-    df: DataFrame, keys: Sequence[str], values: Mapping[str, str], stat: str = "median"
-) -> DataFrame:
-    """`stat` ('median' or 'mean') of several columns per group: {output name: input column}.
-
-    Medians of groups that grow with the data go through :func:`exact_quantiles`;
-    means are one partial aggregation.
-    """
-    keys = list(keys)
-    if stat == "mean":
-        return df.groupBy(*keys).agg(*[F.avg(c).alias(o) for o, c in values.items()])
-    if stat != "median":
-        raise ValueError(f"stat must be 'median' or 'mean', not {stat!r}")
-    out = None
-    for o, c in values.items():
-        part = exact_median(df, keys, c, o)
-        out = part if out is None else out.join(part, keys, "full")
-    return out
-
-
-def bounded_median(col: str):
-    """Exact median aggregate for groups whose size is bounded by the grid (e.g. one band of
-    one frame); the values of such a group fit one task by construction."""
-    return F.median(col)
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v")).dropna(subset=keys)
+    counts = values.groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
+    # stored, because the number of a row's partition must stay the same for both uses
+    dealt = materialize(counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()))
+
+    # one row per group and partition that holds a piece of it
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = dealt.groupBy(*keys, "_part").agg(F.sum("_c").alias("_held"))
+    pieces = pieces.select(
+        *keys,
+        "_part",
+        F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_before"),
+        F.sum("_held").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    inside = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = dealt.join(pieces, [*keys, "_part"]).withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
+
+    def at_rank(rank):
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c")), F.col("_v")))
+
+    picked = []
+    for i, p in enumerate(probs.values()):
+        position = (F.col("_n") - 1) * float(p)
+        picked += [at_rank(F.floor(position)).alias(f"_low{i}"), at_rank(F.ceil(position)).alias(f"_high{i}")]
+    found = ranked.groupBy(*keys).agg(F.first("_n").alias("_n"), *picked)
+
+    def between(i: int, p: float):
+        position = (F.col("_n") - 1) * float(p)
+        return F.col(f"_low{i}") + (position - F.floor(position)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))
+
+    return found.select(*keys, "_n", *[between(i, p).alias(name) for i, (name, p) in enumerate(probs.items())])

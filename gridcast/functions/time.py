@@ -23,10 +23,6 @@ def observation_time(date_int: Column, hhmm: Column) -> Column:
     )
 
 
-def epoch_seconds(ts: Column) -> Column:
-    return F.unix_seconds(ts)
-
-
 def slot_index(ts: Column, slot_minutes: int) -> Column:
     """Whole slots since the epoch (exact only for times on the slot grid)."""
     return F.floor(F.unix_seconds(ts) / (60 * slot_minutes)).cast("long")
@@ -42,11 +38,6 @@ def add_minutes(ts: Column, minutes: Column | int) -> Column:
     return F.timestamp_seconds(F.unix_seconds(ts) + minutes.cast("long") * 60)
 
 
-def day_of(ts: Column) -> Column:
-    """UTC date of a timestamp (the session zone is UTC throughout the library)."""
-    return F.to_date(ts)
-
-
 def slot_spine(bounds: DataFrame, start: str, end: str, slot_minutes: int) -> DataFrame:
     """Every slot from `start` to `end` inclusive, for each row of `bounds`.
 

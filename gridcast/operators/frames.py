@@ -99,6 +99,25 @@ def fill_sources(catalog: DataFrame, time: TimeSpec = DEFAULT_TIME, lookahead: i
     return c.select("ts", "day", "present", F.coalesce(F.col("_seen"), lead_in).alias("source_ts"))
 
 
+def slot_sources(cells: DataFrame, time: TimeSpec = DEFAULT_TIME, lookahead: int = 3) -> DataFrame:
+    """(ts, source_ts) of every slot that holds a frame after gap filling."""
+    filled = fill_sources(frame_catalog(cells, time), time, lookahead)
+    return filled.where(F.col("source_ts").isNotNull()).select("ts", "source_ts")
+
+
+def with_filled_value(rows: DataFrame, cells: DataFrame, sources: DataFrame, name: str, lag_hours: int = 0) -> DataFrame:
+    """Add to `rows` (valid_ts, lat, lon) the value that the gap-filled series holds there
+    `lag_hours` earlier: -1 for an unobserved cell, null where no slot has a frame.
+
+    Only cells are joined, never whole frames."""
+    at = F.timestamp_seconds(F.unix_seconds("ts") + lag_hours * 3600)
+    slots = sources.select(at.alias("valid_ts"), F.col("source_ts").alias("_source"))
+    seen = cells.where(F.col("value").isNotNull()).select(F.col("ts").alias("_source"), "lat", "lon", F.col("value").alias("_seen"))
+    found = rows.join(slots, "valid_ts", "left").join(seen, ["_source", "lat", "lon"], "left")
+    value = F.when(F.col("_source").isNotNull(), F.coalesce("_seen", F.lit(-1.0)))
+    return found.withColumn(name, value).drop("_source", "_seen")
+
+
 def prepare_frames(
     cells: DataFrame,
     grid: GridSpec = DEFAULT_GRID,

@@ -15,12 +15,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.grid import grid_index
 from gridcast.functions.quantiles import exact_quantiles
 from gridcast.functions.runs import run_int_token
 from gridcast.functions.time import ts_lit
+from gridcast.operators.frames import with_filled_value
 from gridcast.operators.masks import apply_mask
-from gridcast.specs import DEFAULT_GRID, DEFAULT_TIME, GridSpec, TimeSpec
+from gridcast.specs import DEFAULT_TIME, TimeSpec
 
 
 def _errors(df: DataFrame, pred: str, truth: str) -> DataFrame:
@@ -353,27 +353,19 @@ def run_leaderboard(model_rows: DataFrame, base_rows: DataFrame) -> DataFrame:
     )
 
 
-def frame_element(values: Column, idx: Column) -> Column:
-    """Element `idx` (0-based) of a frame array, null when the array is null."""
-    return F.get(values, idx)
+def compare_forecasts(forecasts: DataFrame, cells: DataFrame, sources: DataFrame, lag_hours: int = 24) -> DataFrame:
+    """Model, truth and previous-day baseline per forecast cell over the gap-filled series,
+    with both relative errors.  Truth and baseline <= -1 and model <= 0 count as missing.
 
-
-def compare_forecasts(forecasts: DataFrame, frames: DataFrame, grid: GridSpec = DEFAULT_GRID, lag_hours: int = 24) -> DataFrame:
-    """Model, truth and previous-day baseline per forecast cell over prepared frames, with
-    both relative errors.  Truth and baseline <= -1 and model <= 0 count as missing."""
-    f = forecasts.withColumn("_idx", grid_index(F.col("lat"), F.col("lon"), grid))
-    fr = frames.select(F.col("ts").alias("valid_ts"), F.col("values").alias("_tv"))
-    fb = frames.select(
-        F.timestamp_seconds(F.unix_seconds("ts") + lag_hours * 3600).alias("valid_ts"), F.col("values").alias("_bv")
-    )
-    j = f.join(fr, "valid_ts", "left").join(fb, "valid_ts", "left")
-    t = frame_element(F.col("_tv"), F.col("_idx"))
-    b = frame_element(F.col("_bv"), F.col("_idx"))
+    `sources` names the observed time whose cells each slot holds (see
+    :func:`gridcast.operators.frames.slot_sources`)."""
+    j = with_filled_value(forecasts, cells, sources, "_t")
+    j = with_filled_value(j, cells, sources, "_b", lag_hours)
     j = j.select(
         "run_name", "origin", "lead", "valid_ts", "lat", "lon",
         F.when(F.col("pred") > 0, F.col("pred")).alias("model"),
-        F.when(t > -1, t).alias("truth"),
-        F.when(b > -1, b).alias("baseline"),
+        F.when(F.col("_t") > -1, F.col("_t")).alias("truth"),
+        F.when(F.col("_b") > -1, F.col("_b")).alias("baseline"),
     )
     return j.withColumn(
         "model_rel_err", F.try_divide(F.abs(F.col("model") - F.col("truth")), F.col("truth"))
@@ -445,14 +437,12 @@ def lead_minutes(aligned: DataFrame, start_minute: int = 10, horizon_minutes: in
     )
 
 
-def weighted_loss(forecasts: DataFrame, frames: DataFrame, weights: DataFrame,
-                  grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+def weighted_loss(forecasts: DataFrame, cells: DataFrame, sources: DataFrame, weights: DataFrame) -> DataFrame:
     """Training loss of stored forecasts: sum of weight * (pred - truth)^2 over cells and
-    leads, divided by the number of leads with a truth frame; not divided by the weights."""
+    leads, divided by the number of leads with a truth frame; not divided by the weights.
+    Truth is the gap-filled series, where an unobserved cell is -1."""
     f = forecasts.join(F.broadcast(weights.select("lat", "lon", "weight")), ["lat", "lon"])
-    f = f.withColumn("_idx", grid_index(F.col("lat"), F.col("lon"), grid))
-    fr = frames.select(F.col("ts").alias("valid_ts"), "values")
-    j = f.join(fr, "valid_ts").withColumn("_t", frame_element(F.col("values"), F.col("_idx")))
+    j = with_filled_value(f, cells, sources, "_t").where(F.col("_t").isNotNull())
     g = j.groupBy("run_name", "origin").agg(
         F.sum(F.col("weight") * (F.col("pred") - F.col("_t")) ** 2).alias("_s"),
         F.count_distinct("lead").alias("n_leads"),

@@ -108,6 +108,12 @@ def frames(spark: SparkSession, folder: str) -> DataFrame:
     return frame_ops.prepare_frames(clean_cells(spark, folder))
 
 
+@_shared
+def slot_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The observed time behind each slot of the gap-filled series: one row per slot."""
+    return materialize(frame_ops.slot_sources(clean_cells(spark, folder)))
+
+
 @_shared
 def raw_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tec_forecasts")

@@ -62,8 +62,8 @@ def persistence_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def compare_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """Model, truth and baseline per forecast cell over the prepared frames."""
-    return v.compare_forecasts(inputs.forecasts(spark, folder), inputs.frames(spark, folder))
+    """Model, truth and baseline per forecast cell over the gap-filled series."""
+    return v.compare_forecasts(inputs.forecasts(spark, folder), inputs.clean_cells(spark, folder), inputs.slot_sources(spark, folder))
 
 
 @job
@@ -178,7 +178,7 @@ def lead_minutes(spark: SparkSession, folder: str, start_minute: int = 10, horiz
 def weighted_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Region-weighted squared error of stored forecasts per run and origin."""
     weights = mask_ops.region_weights(spark)
-    return v.weighted_loss(inputs.forecasts(spark, folder), inputs.frames(spark, folder), weights)
+    return v.weighted_loss(inputs.forecasts(spark, folder), inputs.clean_cells(spark, folder), inputs.slot_sources(spark, folder), weights)
 
 
 @job

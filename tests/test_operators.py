@@ -13,6 +13,7 @@ from gridcast.sources.observations import classify_lines
 from gridcast.specs import Branch, GridSpec, SampleSpec
 
 T0 = dt.datetime(2015, 3, 1, 12, 0)
+CELLS = "ts timestamp, lat double, lon double, value double"
 
 
 def minutes(m):
@@ -196,16 +197,32 @@ def test_histogram_last_bin_closed(spark):
 
 
 def test_weighted_loss_not_divided_by_weights(spark):
-    g = GridSpec(lat_min=0, lat_step=1, n_lat=1, lon_min=0, lon_step=1, n_lon=2)
     f = spark.createDataFrame(
         [("r", T0, 1, 0.0, 0.0, minutes(10), 1.0), ("r", T0, 1, 0.0, 1.0, minutes(10), 2.0),
          ("r", T0, 2, 0.0, 0.0, minutes(20), 3.0), ("r", T0, 2, 0.0, 1.0, minutes(20), 0.0)],
         "run_name string, origin timestamp, lead int, lat double, lon double, valid_ts timestamp, pred double",
     )
-    fr = spark.createDataFrame([(minutes(10), [0.0, 0.0]), (minutes(20), [0.0, 0.0])], "ts timestamp, values array<double>")
+    cells = spark.createDataFrame([(minutes(m), 0.0, x, 0.0) for m in (10, 20) for x in (0.0, 1.0)], CELLS)
     w = spark.createDataFrame([(0.0, 0.0, 1.0), (0.0, 1.0, 2.0)], "lat double, lon double, weight double")
-    r = verify.weighted_loss(f, fr, w, g).collect()[0]
+    r = verify.weighted_loss(f, cells, frames.slot_sources(cells), w).collect()[0]
     assert r["loss"] == 9.0 and r["n_leads"] == 2
+    # without the second time its slot holds the first frame; an unobserved cell is -1
+    part = cells.where(F.col("ts") == minutes(10)).where("lon = 0")
+    r = verify.weighted_loss(f, part, frames.slot_sources(part), w).collect()[0]
+    assert r["loss"] == (1 + 2 * 9 + 9 + 2 * 1) / 2 and r["n_leads"] == 2
+
+
+def test_compared_forecasts_use_filled_slots_and_skip_missing_cells(spark):
+    day = dt.timedelta(days=1)
+    f = spark.createDataFrame(
+        [("r", T0 + day, 1, 0.0, 0.0, minutes(10) + day, 3.0), ("r", T0 + day, 1, 0.0, 1.0, minutes(10) + day, 3.0)],
+        "run_name string, origin timestamp, lead int, lat double, lon double, valid_ts timestamp, pred double",
+    )
+    # the valid time itself has no frame: it holds the one five minutes earlier
+    cells = spark.createDataFrame([(minutes(10), 0.0, 0.0, 1.0), (minutes(10), 0.0, 1.0, 5.0), (minutes(5) + day, 0.0, 0.0, 2.0)], CELLS)
+    found = {r["lon"]: r for r in verify.compare_forecasts(f, cells, frames.slot_sources(cells)).collect()}
+    assert (found[0.0]["truth"], found[0.0]["baseline"], found[0.0]["model_rel_err"], found[0.0]["base_rel_err"]) == (2.0, 1.0, 0.5, 0.5)
+    assert (found[1.0]["truth"], found[1.0]["baseline"], found[1.0]["model_rel_err"]) == (None, 5.0, None)
 
 
 def test_assemble_samples_orders_stacks_and_drops_incomplete(spark):
@@ -265,7 +282,7 @@ def test_ordered_series_skips_first_times_per_series(spark):
     assert frames.ordered_series(df, "ts", 0, ("run",)).count() == len(rows)
 
 
-def test_exact_quantiles_refine_wide_brackets(spark):
+def test_exact_quantiles_of_a_dominant_group_with_ties(spark):
     import numpy as np
 
     rng = np.random.default_rng(7)
@@ -275,8 +292,7 @@ def test_exact_quantiles_refine_wide_brackets(spark):
     rows = [("big", float(x)) for x in big] + [("small", float(x)) for x in small] + [("big", None)]
     df = spark.createDataFrame(rows, "k string, x double")
     probs = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    # a coarse sketch and a tiny candidate budget force refinement rounds
-    got = {r["k"]: r for r in exact_quantiles(df, ["k"], "x", probs, accuracy=100, max_candidates=50).collect()}
+    got = {r["k"]: r for r in exact_quantiles(df, ["k"], "x", probs).collect()}
     for k, arr in (("big", big), ("small", small)):
         for name, p in probs.items():
             assert got[k][name] == pytest.approx(float(np.quantile(arr, p)), abs=1e-12)

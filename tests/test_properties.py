@@ -20,7 +20,7 @@ SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(He
 def test_exact_quantiles_match_numpy(spark, groups):
     rows = [(g, float(x)) for g, xs in enumerate(groups) for x in xs]
     df = spark.createDataFrame(rows, "g int, x double")
-    got = {r["g"]: (r["a"], r["b"], r["c"]) for r in exact_quantiles(df, ["g"], "x", {"a": 0.1, "b": 0.5, "c": 0.9}, accuracy=50).collect()}
+    got = {r["g"]: (r["a"], r["b"], r["c"]) for r in exact_quantiles(df, ["g"], "x", {"a": 0.1, "b": 0.5, "c": 0.9}).collect()}
     for g, xs in enumerate(groups):
         want = np.percentile(np.array(xs, dtype=float), [10, 50, 90])
         assert np.allclose(got[g], want)
