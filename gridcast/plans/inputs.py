@@ -121,10 +121,18 @@ def raw_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 @_shared
 def forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated forecasts, materialised once for the joins that read them."""
+    """Deduplicated forecasts with their branch outputs, materialised once."""
     return materialize(ingest_forecasts(raw_forecasts(spark, folder)))
 
 
+@_shared
+def fused_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated forecasts without branch outputs, which are then never read from the
+    table; materialised once for the joins that compare forecasts with observations."""
+    raw = raw_forecasts(spark, folder).drop("close", "period", "trend")
+    return materialize(ingest_forecasts(raw).drop("day"))
+
+
 @_shared
 def bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Per-run band edges.  Deduplication keeps every key, so the raw rows have the same
@@ -135,12 +143,12 @@ def bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 @_shared
 def aligned(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(verify_ops.align_forecast_truth(forecasts(spark, folder), clean_cells(spark, folder)))
+    return materialize(verify_ops.align_forecast_truth(fused_forecasts(spark, folder), clean_cells(spark, folder)))
 
 
 @_shared
 def baseline(spark: SparkSession, folder: str) -> DataFrame:
-    return verify_ops.persistence_baseline(forecasts(spark, folder), clean_cells(spark, folder))
+    return verify_ops.persistence_baseline(fused_forecasts(spark, folder), clean_cells(spark, folder))
 
 
 @_shared

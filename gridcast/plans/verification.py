@@ -39,13 +39,13 @@ def validate_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def snap_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast values snapped to the missing sentinel or zero."""
-    return v.snap_forecasts(inputs.forecasts(spark, folder))
+    return v.snap_forecasts(inputs.fused_forecasts(spark, folder))
 
 
 @job
 def available_forecasts(spark: SparkSession, folder: str, run_name: str | None = None, start=None, end=None) -> DataFrame:
     """Valid times with stored forecasts (all runs and times by default)."""
-    return v.available_forecasts(inputs.forecasts(spark, folder), run_name, start, end)
+    return v.available_forecasts(inputs.fused_forecasts(spark, folder), run_name, start, end)
 
 
 @job
@@ -63,7 +63,7 @@ def persistence_baseline(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def compare_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Model, truth and baseline per forecast cell over the gap-filled series."""
-    return v.compare_forecasts(inputs.forecasts(spark, folder), inputs.clean_cells(spark, folder), inputs.slot_sources(spark, folder))
+    return v.compare_forecasts(inputs.fused_forecasts(spark, folder), inputs.clean_cells(spark, folder), inputs.slot_sources(spark, folder))
 
 
 @job
@@ -178,7 +178,7 @@ def lead_minutes(spark: SparkSession, folder: str, start_minute: int = 10, horiz
 def weighted_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Region-weighted squared error of stored forecasts per run and origin."""
     weights = mask_ops.region_weights(spark)
-    return v.weighted_loss(inputs.forecasts(spark, folder), inputs.clean_cells(spark, folder), inputs.slot_sources(spark, folder), weights)
+    return v.weighted_loss(inputs.fused_forecasts(spark, folder), inputs.clean_cells(spark, folder), inputs.slot_sources(spark, folder), weights)
 
 
 @job

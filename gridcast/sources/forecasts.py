@@ -25,20 +25,20 @@ def ingest_forecasts(raw: DataFrame, time: TimeSpec = DEFAULT_TIME) -> DataFrame
     is order-free, so appending copies changes nothing.  Copies tied on ``pred`` are
     settled by the branch outputs (nulls lowest), so one whole copy always wins.  The
     aggregation combines map-side.  ``valid_ts`` is origin + lead steps and ``day``
-    its UTC date.
+    its UTC date.  Branch outputs that `raw` lacks are left out, which changes no ``pred``.
     """
-    g = raw.groupBy("run_name", "origin", "lead", F.col("mlat").alias("lat"), F.col("mlon").alias("lon")).agg(
-        F.max(F.struct("pred", "close", "period", "trend")).alias("_best")
-    ).select(*FORECAST_KEY, "_best.pred", "_best.close", "_best.period", "_best.trend")
+    values = [c for c in ("pred", "close", "period", "trend") if c in raw.columns]
+    copies = raw.groupBy("run_name", "origin", "lead", F.col("mlat").alias("lat"), F.col("mlon").alias("lon"))
+    if values == ["pred"]:
+        g = copies.agg(F.max("pred").alias("pred"))  # a plain number stays in the fast hash aggregation
+    else:
+        g = copies.agg(F.max(F.struct(*values)).alias("_best")).select(*FORECAST_KEY, "_best.*")
     valid = add_minutes(F.col("origin"), F.col("lead") * time.lead_minutes)
     return g.select(
         *FORECAST_KEY,
         valid.alias("valid_ts"),
         F.to_date(valid).alias("day"),
-        "pred",
-        "close",
-        "period",
-        "trend",
+        *values,
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.frames import scan_time_range
 from gridcast.plans import inputs, prepare, verification
+from gridcast.sources.forecasts import ingest_forecasts
 
 
 def _plan(df) -> str:
@@ -61,3 +62,11 @@ def test_display_frames_reverse_latitude_rows(spark, data_dir):
         a = np.array(src[r["ts"]], dtype=float).reshape(75, 73)
         assert (r["n_rows"], r["n_cols"]) == (75, 73)
         assert np.array_equal(np.array(r["values"], dtype=float), a[::-1].ravel())
+
+
+def test_scoring_does_not_read_branch_outputs(spark, data_dir):
+    raw = inputs.raw_forecasts(spark, os.path.join(data_dir, "odd"))
+    fused = ingest_forecasts(raw.drop("close", "period", "trend"))
+    plan = _plan(fused)
+    assert "trend" not in plan and "SortAggregate" not in plan
+    assert not fused.exceptAll(ingest_forecasts(raw).select(fused.columns)).count()
