@@ -418,14 +418,12 @@ def available_forecasts(forecasts: DataFrame, run_name: str | None = None, start
 
 def lead_minutes(aligned: DataFrame, start_minute: int = 10, horizon_minutes: int | None = None,
                  time: TimeSpec = DEFAULT_TIME) -> DataFrame:
-    """Lead label from the clock alone: per run the anchor is the first valid time at or
-    after its earliest whose minute of the hour is `start_minute`; earlier rows drop out and
+    """Lead label from the clock alone: per run the anchor is its first valid time
+    whose minute of the hour is `start_minute`; earlier rows, and runs without one, drop out and
     ``pred_minute`` = minutes since the anchor modulo the horizon (default: the run's
     ``otec`` leads times the lead step)."""
-    first = aligned.groupBy("run_name").agg(F.min("valid_ts").alias("_first"))
-    cand = F.timestamp_seconds(F.unix_seconds(F.date_trunc("hour", "_first")) + start_minute * 60)
-    anchor = F.when(cand >= F.col("_first"), cand).otherwise(F.timestamp_seconds(F.unix_seconds(cand) + 3600))
-    first = first.select("run_name", anchor.alias("_anchor"))
+    starts = aligned.where(F.minute("valid_ts") == start_minute)
+    first = starts.groupBy("run_name").agg(F.min("valid_ts").alias("_anchor"))
     if horizon_minutes is None:
         horizon = run_int_token(F.col("run_name"), "otec") * time.lead_minutes
     else:

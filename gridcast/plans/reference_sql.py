@@ -428,12 +428,7 @@ SELECT m.run_name, CAST(nullif(regexp_extract(m.run_name, '(?:^|_)otec([0-9]+)(?
 FROM m LEFT JOIN b USING (run_name)"""
 
 LEAD_MINUTES = _with(_ALIGNED) + r""",
-first_ts AS (SELECT run_name, min(valid_ts) AS f FROM aligned GROUP BY run_name),
-anchor AS (
-  SELECT run_name, CASE WHEN date_trunc('hour', f) + INTERVAL 10 MINUTE >= f THEN date_trunc('hour', f) + INTERVAL 10 MINUTE
-                        ELSE date_trunc('hour', f) + INTERVAL 70 MINUTE END AS a
-  FROM first_ts
-)
+anchor AS (SELECT run_name, min(valid_ts) AS a FROM aligned WHERE minute(valid_ts) = 10 GROUP BY run_name)
 SELECT a.run_name, a.valid_ts, a.lat, a.lon, a.origin,
        CAST(((epoch(a.valid_ts) - epoch(n.a)) // 60) %
             (CAST(regexp_extract(a.run_name, '(?:^|_)otec([0-9]+)(?:_|$)', 1) AS INTEGER) * 10) AS INTEGER) AS pred_minute

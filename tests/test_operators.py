@@ -335,3 +335,11 @@ def test_histogram_bins_include_their_left_edge(spark):
     rows = spark.createDataFrame([("r", e) for e in edges], "run_name string, rel_err double")
     found = histogram_shares(rows, ["run_name"]).where("share > 0").collect()
     assert sorted(r["bin"] for r in found) == [28, 55, 60]
+
+
+def test_lead_labels_start_at_a_time_that_the_run_has(spark):
+    # 12:10 is absent, so counting begins at 13:10
+    rows = [("r_otec6", minutes(m), 0.0, 0.0, T0) for m in (0, 20, 70, 80, 130)] + [("s_otec6", minutes(20), 0.0, 0.0, T0)]
+    df = spark.createDataFrame(rows, "run_name string, valid_ts timestamp, lat double, lon double, origin timestamp")
+    found = sorted((r["valid_ts"], r["pred_minute"]) for r in verify.lead_minutes(df).collect())
+    assert found == [(minutes(70), 0), (minutes(80), 10), (minutes(130), 0)]
