@@ -62,3 +62,12 @@ def runs_of(df: DataFrame, k: str, block: str, keys: Sequence[str] = ()) -> Data
     starts = df.join(prev, keys + [k], "left_anti").select(*keys, k, F.col(k).alias("run_start"))
     labelled = df.join(starts, keys + [k], "left")
     return forward_fill(labelled, ["run_start"], k, block, keys)
+
+
+def numbered(df: DataFrame, order: str, block: str, name: str) -> DataFrame:
+    """Number rows from 0 in `order` (its values distinct); `block` grows with `order`."""
+    sizes = df.groupBy(block).agg(F.count("*").alias("_size"))
+    earlier = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(block, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy(block).orderBy(order)) - 1
+    return df.withColumn("_inside", inside).join(starts, block).withColumn(name, F.col("_start") + F.col("_inside")).drop("_start", "_inside")

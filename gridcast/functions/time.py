@@ -67,5 +67,4 @@ def to_utc(value) -> dt.datetime | None:
 
 def ts_lit(value) -> Column:
     """A UTC timestamp literal."""
-    v = to_utc(value)
-    return F.to_timestamp(F.lit(v.strftime("%Y-%m-%d %H:%M:%S")))
+    return F.to_timestamp(F.lit(to_utc(value).isoformat(sep=" ")))

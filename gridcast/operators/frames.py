@@ -7,11 +7,13 @@ single shuffle by time, and every per-frame operation afterwards is local to its
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.grid import grid_index, index_lat, index_lon, on_grid
-from gridcast.functions.series import forward_fill, runs_of
+from gridcast.functions.series import forward_fill, numbered, runs_of
 from gridcast.functions.time import add_minutes, slot_index, slot_spine, ts_lit
 from gridcast.session import materialize
 from gridcast.specs import DEFAULT_GRID, DEFAULT_TIME, GridSpec, TimeSpec
@@ -172,6 +174,24 @@ def missing_frames(catalog: DataFrame, time: TimeSpec = DEFAULT_TIME) -> DataFra
     ).drop("run_start")
 
 
+def frame_gap_fill_audit(catalog: DataFrame, time: TimeSpec = DEFAULT_TIME, reach: int = 3, long_gap: int = 12) -> DataFrame:
+    """Per filled slot: its source, the distance to it and the length of the gap around it.
+
+    ``chained`` means that the source lies more than `reach` slots away, so the copy came
+    through other filled slots; ``long_chain`` that this happened in a gap of more than
+    `long_gap` slots."""
+    missing = catalog.where(~F.col("present")).select("ts", "day", slot_index(F.col("ts"), time.slot_minutes).alias("_k"))
+    runs = runs_of(missing, "_k", "day").select("ts", "run_start")
+    sizes = runs.groupBy("run_start").agg(F.count("*").cast("int").alias("gap_slots"))
+    sources = fill_sources(catalog, time, reach).where(~F.col("present") & F.col("source_ts").isNotNull())
+    away = F.abs(F.unix_seconds("ts") - F.unix_seconds("source_ts")) / 60
+    audit = sources.select("ts", "source_ts", away.cast("int").alias("minutes_away")).join(runs, "ts").join(sizes, "run_start")
+    chained = F.col("minutes_away") > reach * time.slot_minutes
+    return audit.select(
+        "ts", "source_ts", "minutes_away", "gap_slots", chained.alias("chained"), (chained & (F.col("gap_slots") > long_gap)).alias("long_chain")
+    )
+
+
 def missing_axes(frames: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Grid latitudes (whole rows) and longitudes (whole columns) with no value in a frame."""
     w, h = grid.n_lon, grid.n_lat
@@ -189,6 +209,18 @@ def missing_axes(frames: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     return e.select("ts", F.col("m.axis").alias("axis"), F.col("m.coord").alias("coord"))
 
 
+def at_times(frames: DataFrame, times: Iterable) -> DataFrame:
+    """The frames at the listed times; times without a frame are skipped."""
+    return frames.where(F.col("ts").isin([ts_lit(t) for t in times]))
+
+
+def numbered_frames(frames: DataFrame) -> DataFrame:
+    """Frames with ``frame_no`` counting from 0 in time order; only their times are sorted."""
+    times = frames.select("ts", F.to_date("ts").alias("_day"))
+    numbers = numbered(times, "ts", "_day", "frame_no").select("ts", F.col("frame_no").cast("int"))
+    return frames.join(numbers, "ts")
+
+
 def select_snapshots(frames: DataFrame, start, end, every_hours: int = 1) -> DataFrame:
     """Frames at start + k * every hours (k >= 0) up to end, both inclusive."""
     if int(every_hours) < 1:

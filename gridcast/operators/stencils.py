@@ -11,11 +11,13 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridcast.session import ship_by_value
-from gridcast.specs import DEFAULT_GRID, GridSpec
+from gridcast.specs import DEFAULT_GRID, DEFAULT_TIME, Branch, GridSpec, TimeSpec
 
 _CHUNK = 32  # frames per NumPy step; bounds the k*k-fold window copy to tens of megabytes
 
@@ -108,3 +110,61 @@ def convolve_grid(
     return _spread(frames).mapInArrow(
         lambda it: _frame_batches(it, n_lat, n_lon, conv, None), schema
     )
+
+
+def default_filters(layers: int, size: int = 5) -> list[tuple[str, float, np.ndarray]]:
+    """Filters (name, bias, one kernel per layer): the mean level of all layers, the change from
+    the oldest to the newest, and the newest layer's detail against its surroundings."""
+    n = size * size
+    change, detail = np.zeros((2, layers, size, size))
+    change[0], change[-1] = 1 / n, -1 / n
+    detail[0] = -1 / n
+    detail[0, size // 2, size // 2] += 1
+    return [("level", 0.0, np.full((layers, size, size), 1 / (layers * n))), ("change", 0.0, change), ("detail", 0.0, detail)]
+
+
+def history_feature_maps(
+    frames: DataFrame,
+    origins: DataFrame,
+    history: Branch,
+    filters: Sequence[tuple[str, float, np.ndarray]],
+    grid: GridSpec = DEFAULT_GRID,
+    time: TimeSpec = DEFAULT_TIME,
+) -> DataFrame:
+    """One map per origin and filter: the bias plus all history layers under their kernels,
+    zero outside the grid.  Layer 0 is the frame at the origin; origins that lack a layer drop out.
+
+    Origins are grouped by day, and a frame goes to the days whose origins can need it, so a
+    group's size is set by the frame step and the history's length."""
+    step, day = history.stride * time.slot_minutes * 60, 86400
+    plans = []
+    for name, bias, kernels in filters:
+        kernels = np.asarray(kernels, dtype=np.float64)
+        if kernels.shape != (history.length, kernels.shape[-1], kernels.shape[-1]) or kernels.shape[-1] % 2 != 1:
+            raise ValueError(f"filter {name} needs {history.length} square kernels of odd size")
+        # layers under one kernel are added first and convolved once
+        distinct, which = np.unique(kernels.reshape(history.length, -1), axis=0, return_inverse=True)
+        plans.append((name, bias, kernels.shape[-1], [(k, np.flatnonzero(which.ravel() == i)) for i, k in enumerate(distinct) if k.any()]))
+
+    def of_day(frames: pd.DataFrame, origins: pd.DataFrame) -> pd.DataFrame:
+        at = {t: i for i, t in enumerate(frames["at"])}
+        maps = np.array(frames["values"].tolist(), dtype=np.float64).reshape(-1, grid.n_lat, grid.n_lon)
+        rows = []
+        for origin, t in zip(origins["origin"], origins["at"], strict=True):
+            layers = [at.get(t - i * step) for i in range(history.length)]
+            if None in layers:
+                continue
+            layers = np.array(layers)
+            for name, bias, size, parts in plans:
+                out = np.full((grid.n_lat, grid.n_lon), bias)
+                for kernel, used in parts:
+                    out += (_windows(maps[layers[used]].sum(axis=0)[None], size) @ kernel)[0]
+                rows.append((origin, name, out.ravel()))
+        return pd.DataFrame(rows, columns=["origin", "filter", "values"])
+
+    seconds = F.unix_seconds("ts")
+    days = F.sequence(F.floor(seconds / day), F.floor((seconds + (history.length - 1) * step) / day))
+    dealt = frames.select(seconds.alias("at"), "values", F.explode(days).alias("day"))
+    seconds = F.unix_seconds("origin")
+    wanted = origins.select("origin", seconds.alias("at"), F.floor(seconds / day).alias("day")).distinct()
+    return dealt.groupBy("day").cogroup(wanted.groupBy("day")).applyInPandas(of_day, "origin timestamp, filter string, values array<double>")

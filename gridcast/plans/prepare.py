@@ -15,14 +15,16 @@ from gridcast.operators import cells as cells_ops
 from gridcast.operators import frames as frame_ops
 from gridcast.operators import masks as mask_ops
 from gridcast.operators import stencils
+from gridcast.operators.samples import sample_origins
 from gridcast.plans import inputs
 from gridcast.plans.inputs import job
-from gridcast.session import materialize
+from gridcast.session import materialize, work_dir
 from gridcast.sources import artifacts
 from gridcast.sources.cells import merge_cells, stored_cells
 from gridcast.sources.observations import quarantine_bad_lines as _quarantine
 from gridcast.sources.observations import write_quarantine
 from gridcast.sources.tables import write_partitioned
+from gridcast.specs import DEFAULT_SAMPLES
 
 
 @job
@@ -119,6 +121,52 @@ def missing_frames(spark: SparkSession, folder: str) -> DataFrame:
     return frame_ops.missing_frames(inputs.catalog(spark, folder))
 
 
+@job
+def frame_gap_fill_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Where gap filling took each missing frame from, and how far away that lies."""
+    return frame_ops.frame_gap_fill_audit(materialize(inputs.catalog(spark, folder)))
+
+
+@job
+def movie_frames(spark: SparkSession, folder: str, times=None, size: int = 7) -> DataFrame:
+    """Smoothed observed maps for a movie, highest latitude first, numbered in time order,
+    with one colour scale taken from the maps before smoothing.  `times` picks maps."""
+    frames = frame_ops.cells_to_frames(inputs.clean_cells(spark, folder), fill=-1.0).select("ts", "values")
+    if times is not None:
+        frames = frame_ops.at_times(frames, times)
+    scale = materialize(frame_ops.value_range(frames))
+    smooth = frame_ops.reorient_frames(stencils.median_filter(frames, size), flip_rows=True)
+    numbers = frame_ops.numbered_frames(frames.select("ts"))
+    return smooth.join(numbers, "ts").select(
+        "frame_no", "ts", "values", scale.select("min_value").scalar().alias("scale_min"), scale.select("max_value").scalar().alias("scale_max")
+    )
+
+
+@job
+def history_feature_maps(spark: SparkSession, folder: str, filters=None) -> DataFrame:
+    """Feature maps of each sample origin: its recent frames under one kernel per layer."""
+    closeness = DEFAULT_SAMPLES.closeness
+    origins = sample_origins(inputs.observed_bounds(spark, folder))
+    return stencils.history_feature_maps(inputs.frames(spark, folder), origins, closeness, filters or stencils.default_filters(closeness.length))
+
+
+@job
+def driver_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of each solar-wind driver with the maps' later departure from their usual level."""
+    return cells_ops.driver_response(inputs.clean_cells(spark, folder), inputs.drivers(spark, folder))
+
+
+@job
+def archive_updates(spark: SparkSession, folder: str, cells_out: str | None = None, frames_out: str | None = None) -> DataFrame:
+    """What each daily file, taken in the order of names, changes in the archive of clean cells.
+
+    The archive's cells and prepared frames are stored by day, under a fresh folder of the
+    session's checkpoint folder unless paths are given; files that come later merge in."""
+    root = work_dir(spark, "archive")
+    prepare_frames(spark, folder, out=frames_out or f"{root}/frames", cells_out=cells_out or f"{root}/cells")
+    return cells_ops.archive_updates(inputs.parsed(spark, folder))
+
+
 @job
 def missing_axes(spark: SparkSession, folder: str) -> DataFrame:
     """Per observed time, the grid latitudes and longitudes without any value."""
@@ -133,10 +181,12 @@ def display_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def select_snapshots(spark: SparkSession, folder: str, start=None, end=None, every_hours: int = 1) -> DataFrame:
+def select_snapshots(spark: SparkSession, folder: str, start=None, end=None, every_hours: int = 1, times=None) -> DataFrame:
     """Prepared frames every `every_hours` hours between start and end (default: the
-    first and last prepared frame)."""
+    first and last prepared frame), or at the listed `times`."""
     frames = inputs.frames(spark, folder)
+    if times is not None:
+        return frame_ops.at_times(frames, times).select("ts", "values")
     if start is None or end is None:
         # The frame span comes from the slot-to-source table (one row per slot), not from
         # the frames themselves.

@@ -29,7 +29,7 @@ def test_band_bounds_read_two_columns(spark, data_dir):
 def test_stored_frames_prune_day_partitions(spark, data_dir, tmp_out):
     folder = os.path.join(data_dir, "sf0.001")
     out = os.path.join(tmp_out, "frames")
-    prepare.prepare_frames(spark, folder, out=out)
+    prepare.prepare_frames(spark, folder, out=out, cells_out=os.path.join(tmp_out, "cells"))
     stored = spark.read.parquet(out)
     days = sorted(r["day"] for r in stored.select("day").distinct().collect())
     scanned = scan_time_range(stored, f"{days[0]} 06:00:00", f"{days[0]} 07:00:00", pad_days=0)
@@ -38,16 +38,16 @@ def test_stored_frames_prune_day_partitions(spark, data_dir, tmp_out):
     assert scanned.select(F.to_date("ts").alias("d")).distinct().count() == 1
 
 
-def test_frame_error_series_drops_each_runs_first_day(spark, data_dir):
+def test_frame_error_series_drops_each_runs_first_times(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    full = verification.error_by_frame(spark, folder).collect()
     by_run = {}
-    for r in full:
+    for r in verification.error_by_frame(spark, folder).collect():
         by_run.setdefault(r["run_name"], []).append(r)
     want = []
     for run in sorted(by_run):
-        want += sorted(by_run[run], key=lambda r: r["valid_ts"])[168:]
-    got = verification.frame_error_series(spark, folder).collect()
+        want += sorted(by_run[run], key=lambda r: r["valid_ts"])[20:]
+    assert want
+    got = verification.frame_error_series(spark, folder, warmup_frames=20).collect()
     assert [(r["run_name"], r["valid_ts"], r["n"]) for r in got] == [(r["run_name"], r["valid_ts"], r["n"]) for r in want]
 
 
