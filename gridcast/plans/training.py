@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.grid import grid_index
+from gridcast.functions.grid import grid_cells, grid_index
+from gridcast.functions.time import add_minutes, ts_lit
 from gridcast.models import fusion, linear
 from gridcast.operators import drivers as drv
+from gridcast.operators import frames as frame_ops
 from gridcast.operators import masks as mask_ops
 from gridcast.operators import samples as smp
 from gridcast.plans import inputs
@@ -22,7 +24,7 @@ from gridcast.plans.inputs import job
 from gridcast.session import materialize, work_dir
 from gridcast.sources import artifacts
 from gridcast.sources.tables import write_partitioned
-from gridcast.specs import DEFAULT_SAMPLES
+from gridcast.specs import DEFAULT_SAMPLES, DEFAULT_TIME
 
 
 def training_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,14 +42,14 @@ def _driver_features(spark, folder, origins, scaler) -> DataFrame:
     return drv.attach_driver_features(drv.driver_lookback(origins, scaled))
 
 
-def _rows(spark, folder, root, run_name, leads, origins, with_target=True, fit=True) -> DataFrame:
+def _rows(spark, folder, root, run_name, leads, origins, with_target=True, fit=True, with_trend=False) -> DataFrame:
     if fit:
         trained_until = origins.where(F.col("split") == "train").agg(F.max("origin")).first()[0]
         scaler = drv.fit_scaler(inputs.drivers(spark, folder), end=trained_until)
         artifacts.save_artifact(scaler, root, run_name, "scaler")
     scaler = artifacts.load_artifact(spark, root, run_name, "scaler")
     feats = _driver_features(spark, folder, origins, scaler)
-    rows = linear.sample_rows(training_cells(spark, folder), origins, feats, leads, with_target=with_target)
+    rows = linear.sample_rows(training_cells(spark, folder), origins, feats, leads, with_target=with_target, with_trend=with_trend)
     w = mask_ops.region_weights(spark)
     return rows.join(F.broadcast(w), ["lat", "lon"])
 
@@ -102,6 +104,60 @@ def rolling_backtest(spark: SparkSession, folder: str, run_name: str = "linear",
     return spark.read.parquet(path).where(F.col("run_name") == run_name)
 
 
+@job
+def input_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each input is worth: held-out loss of models with and without period maps, trend
+    maps and drivers, beside the value of the day before."""
+    leads = DEFAULT_SAMPLES.target.length
+    origins = smp.sample_origins(inputs.observed_bounds(spark, folder))
+    origins = origins.join(F.broadcast(smp.chronological_split(origins)), "batch_id")
+    rows = _rows(spark, folder, work_dir(spark, "ablation"), "ablation", leads, origins, with_trend=True)
+    schema = "uses_period boolean, uses_trend boolean, uses_drivers boolean, n_maps long, model_loss double, base_loss double"
+    return spark.createDataFrame(linear.input_ablation(rows, leads), schema)
+
+
+@job
+def issue_forecast(spark: SparkSession, folder: str, origin=None, run_name: str = "linear", root: str | None = None,
+                   epochs: int = 8) -> DataFrame:
+    """Maps of the whole grid for the leads after `origin` (default: the latest observed slot),
+    beside the value of the day before.
+
+    Uses the model and scaler stored under `root` (trained first when there are none) and
+    nothing observed after the origin.  The forecast is stored by valid day and origin;
+    issuing an origin again replaces it.  Without any observation the result is empty."""
+    root = root or work_dir(spark, "issue")
+    leads = DEFAULT_SAMPLES.target.length
+    columns = "origin timestamp, lead int, valid_ts timestamp, lat double, lon double, pred double, baseline double"
+    if origin is None:
+        latest = inputs.catalog(spark, folder).where("present").agg(F.date_format(F.max("ts"), "yyyy-MM-dd HH:mm:ss"))
+        origin = latest.first()[0]
+        if origin is None:
+            return spark.createDataFrame([], columns)
+    if not linear.has_params(spark, root, run_name):
+        train_forecaster(spark, folder, run_name, epochs, root, leads)
+    at = ts_lit(origin)
+    cells = inputs.clean_cells(spark, folder).where(F.col("ts") <= at)
+    raw_drivers = inputs.raw_drivers(spark, folder).where(F.col("obs_ts") <= at)
+    scaled = drv.apply_scaler(drv.prepare_drivers(raw_drivers, end=origin), artifacts.load_artifact(spark, root, run_name, "scaler"))
+    issued = spark.range(1).select(at.alias("origin"))
+    features = issued.join(drv.attach_driver_features(drv.driver_lookback(issued, scaled)), "origin", "left")
+
+    # every past value that a forecast from this origin looks at, over the whole grid
+    day, step = 1440, DEFAULT_TIME.lead_minutes
+    back = sorted({0, step, day, *(day - step * lead for lead in range(1, leads + 1))})
+    spots = grid_cells(spark).select("lat", "lon", F.explode(F.array(*[add_minutes(at, -m) for m in back])).alias("valid_ts"))
+    past = materialize(frame_ops.with_filled_value(spots, cells, frame_ops.slot_sources(cells), "value").withColumnRenamed("valid_ts", "ts"))
+    rows = linear.sample_rows(past.fillna(linear.MISSING, ["value"]), issued, features, leads, with_target=False)
+    before = past.select(add_minutes(F.col("ts"), day).alias("valid_ts"), "lat", "lon", F.col("value").alias("baseline"))
+    scored = linear.with_predictions(rows, linear.load_params(spark, root, run_name)).join(before, ["valid_ts", "lat", "lon"])
+    out = scored.select("origin", "lead", "valid_ts", "lat", "lon", "pred", "baseline")
+    path = os.path.join(root, "issued")
+    keys = {"run": F.lit(run_name), "day": F.to_date("valid_ts"), "issued": F.date_format("origin", "yyyyMMdd'T'HHmmss")}
+    write_partitioned(out.withColumns(keys), path, list(keys))
+    stored = spark.read.parquet(path).where((F.col("run") == run_name) & (F.col("issued") == F.date_format(at, "yyyyMMdd'T'HHmmss")))
+    return stored.select(out.columns)
+
+
 @job
 def fuse_branches(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's forecast rebuilt from its stored branch maps by learned longitude

@@ -343,3 +343,12 @@ def test_lead_labels_start_at_a_time_that_the_run_has(spark):
     df = spark.createDataFrame(rows, "run_name string, valid_ts timestamp, lat double, lon double, origin timestamp")
     found = sorted((r["valid_ts"], r["pred_minute"]) for r in verify.lead_minutes(df).collect())
     assert found == [(minutes(70), 0), (minutes(80), 10), (minutes(130), 0)]
+
+
+def test_drivers_before_the_start_fill_its_first_slots(spark):
+    rows = [(minutes(0), 1.0), (minutes(20), 2.0)]
+    raw = spark.createDataFrame([(t, x, None, x, x) for t, x in rows], "obs_ts timestamp, b_y double, b_z double, v_x double, n_p double")
+    got = drivers.prepare_drivers(raw, start=minutes(10), end=minutes(25)).orderBy("ts").collect()
+    assert [(r["ts"], r["b_y"], r["b_z"]) for r in got] == [(minutes(m), x, None) for m, x in ((10, 1.0), (15, 1.0), (20, 2.0), (25, 2.0))]
+    early = drivers.prepare_drivers(raw, start=minutes(-5), end=minutes(0)).orderBy("ts").collect()
+    assert [r["b_y"] for r in early] == [None, 1.0]
