@@ -10,11 +10,11 @@ decoded with NumPy inside each task; pickled objects are refused.
 from __future__ import annotations
 
 import io
-import os
 import sys
 
 import numpy as np
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,17 +52,21 @@ def read_array_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_partition(rows, folder: str, n_lat: int, n_lon: int, kind: str | None):
+    files, root = fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
     for r in rows:
         ts = r["ts"]
         day = ts.strftime("%Y%m%d")
         suffix = f"_{kind}" if kind else ""
-        d = os.path.join(folder, day)
-        os.makedirs(d, exist_ok=True)
+        files.create_dir(f"{root}/{day}", recursive=True)
         arr = np.array([np.nan if v is None else v for v in r["values"]], dtype=np.float64).reshape(n_lat, n_lon)
-        np.save(os.path.join(d, f"{day}.{ts.strftime('%H%M')}{suffix}.npy"), arr, allow_pickle=False)
+        content = io.BytesIO()
+        np.save(content, arr, allow_pickle=False)
+        with files.open_output_stream(f"{root}/{day}/{day}.{ts.strftime('%H%M')}{suffix}.npy") as out:
+            out.write(content.getvalue())
 
 
 def write_npy_frames(frames: DataFrame, folder: str, n_lat: int = 75, n_lon: int = 73, kind: str | None = None) -> None:
     """Export (ts, values) frames as ``folder/YYYYMMDD/YYYYMMDD.HHMM[_kind].npy`` arrays,
-    written by the tasks holding them into a folder every executor can reach."""
+    written by the tasks holding them into a folder, given as a path or URI, that every
+    executor can reach."""
     frames.select("ts", "values").foreachPartition(lambda rows: _write_partition(rows, folder, n_lat, n_lon, kind))

@@ -9,6 +9,7 @@ import pytest
 from gridcast.operators import frames as frame_ops
 from gridcast.operators import stencils
 from gridcast.plans import inputs, prepare, verification
+from gridcast.sources.arrays import read_array_files, write_npy_frames
 from gridcast.sources.driver_files import import_driver_files
 from gridcast.specs import Branch, GridSpec
 
@@ -103,3 +104,13 @@ def test_driver_files_keep_readable_rows_and_set_others_aside(spark, tmp_out):
     bad = spark.read.parquet(f"{tmp_out}/bad").collect()
     assert sorted(r["file_name"][-5:] for r in bad) == ["a.csv", "b.csv", "b.csv", "b.csv"]
     assert import_driver_files(spark, f"{tmp_out}/csv", end="2015-03-01 00:00:00.000001").count() == 2
+
+
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_exported_arrays_are_read_back(spark, tmp_out, scheme):
+    times = [dt.datetime(2015, 3, 1, 23, 55), dt.datetime(2015, 3, 2)]
+    frames = spark.createDataFrame([(t, [1.5, None, -1.0, float(i)]) for i, t in enumerate(times)], FRAMES)
+    write_npy_frames(frames, f"{scheme}{tmp_out}/arrays", 2, 2, "pred")
+    assert sorted(os.listdir(f"{tmp_out}/arrays")) == ["20150301", "20150302"]
+    got = sorted(read_array_files(spark, f"{scheme}{tmp_out}/arrays").select("ts", "kind", "shape", "values").collect())
+    assert [tuple(r) for r in got] == [(t, "pred", [2, 2], [1.5, None, -1.0, float(i)]) for i, t in enumerate(times)]
