@@ -4,7 +4,8 @@ Each benchmark item is cut into windows of a length that any passage similar eno
 the item must hold unchanged at least once.  Windows of the same lengths slide over every
 document.  Fingerprints within `RADIUS` bits agree in at least one of ``RADIUS + 1``
 blocks, so an equality join on blocks finds them all; each candidate passage is then
-compared with its item by weighted shingle similarity.
+cut from its document, as long as its item needs, and compared by weighted shingle
+similarity.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ WINDOW_WORDS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192)
 
 _BLOCK_WORDS = 4096
 
-_WINDOW = "window int, at int, print long"
+#: Words of the passages that are sent on at once, unless one is longer.
+_PASSAGE_WORDS = 1 << 20
 
 
 def window_length(n_words: int, min_similarity: float = MIN_SIMILARITY) -> int:
@@ -75,7 +77,9 @@ def _block(prints: np.ndarray, i: int) -> np.ndarray:
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """One row per window of each item: (item_id, item_words, window, at, print)."""
+    """One row per window of each item: (item_id, item_words, n_words, window, at, print).
+
+    Only the first window of an item has the hashes of its words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -85,15 +89,16 @@ def item_windows(items: DataFrame, id_col: str, text_col: str, min_similarity: f
                 if a < b:
                     [(w, prints)] = window_prints(hashes[a:b], [window_length(b - a, min_similarity)])
                     found = prints.view(np.int64).tolist()
-                    rows += [(part.column("item_id")[i].as_py(), hashes[a:b].view(np.int64).tolist(), w, at, p) for at, p in enumerate(found)]
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
+                    item = hashes[a:b].view(np.int64).tolist()
+                    rows += [(part.column("item_id")[i].as_py(), None if at else item, b - a, w, at, p) for at, p in enumerate(found)]
+            columns = list(zip(*rows, strict=True)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], part.column("item_id").type), pa.array(columns[1], pa.list_(pa.int64())), *(pa.array(c, pa.int32()) for c in columns[2:4]), pa.array(columns[4], pa.int64())],
-                names=["item_id", "item_words", "window", "at", "print"],
+                [pa.array(columns[0], part.column("item_id").type), pa.array(columns[1], pa.list_(pa.int64())), *(pa.array(c, pa.int32()) for c in columns[2:5]), pa.array(columns[5], pa.int64())],
+                names=["item_id", "item_words", "n_words", "window", "at", "print"],
             )
 
     rows = items.select(F.col(id_col).alias("item_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"item_id {rows.schema['item_id'].dataType.simpleString()}, item_words array<long>, {_WINDOW}")
+    return rows.mapInArrow(run, f"item_id {rows.schema['item_id'].dataType.simpleString()}, item_words array<long>, n_words int, window int, at int, print long")
 
 
 def block_filter(windows: DataFrame) -> dict[int, list[np.ndarray]]:
@@ -108,9 +113,9 @@ def block_filter(windows: DataFrame) -> dict[int, list[np.ndarray]]:
     return out
 
 
-def document_windows(docs: DataFrame, filters: dict[int, list[np.ndarray]], id_col: str, text_col: str) -> DataFrame:
-    """Windows of documents that agree with some item in a block: (doc_id, text_key, at,
-    window, print, before, around), with the hashes of the words around the window."""
+def document_windows(docs: DataFrame, filters: dict[int, list[np.ndarray]]) -> DataFrame:
+    """Windows of documents (text_key, text) that agree with some item in a block:
+    (text_key, doc_at, window, print)."""
     packed = {w: [np.packbits(t) for t in tables] for w, tables in filters.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,47 +130,87 @@ def document_windows(docs: DataFrame, filters: dict[int, list[np.ndarray]], id_c
                 at = np.flatnonzero(hit)
                 at = at[text[at] == text[at + w - 1]]
                 own = text[at]
-                # an item is at most three windows long, or 60 words more
-                low = np.maximum(at - 2 * w - 60, words.first[own])
-                high = np.minimum(at + 3 * w + 60, words.first[own + 1])
-                ends = np.concatenate([[0], np.cumsum(high - low)])
-                spots = np.arange(ends[-1]) + np.repeat(low - ends[:-1], high - low)
-                keys = part.take(pa.array(own))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        keys.column("doc_id"),
-                        keys.column("text_key"),
+                        part.column("text_key").take(pa.array(own)),
                         pa.array((at - words.first[own]).astype(np.int32)),
                         pa.array(np.full(len(at), w, dtype=np.int32)),
                         pa.array(prints[at].view(np.int64)),
-                        pa.array((at - low).astype(np.int32)),
-                        listed(pa.array(hashes[spots].view(np.int64)), ends),
                     ],
-                    names=["doc_id", "text_key", "doc_at", "window", "print", "before", "around"],
+                    names=["text_key", "doc_at", "window", "print"],
                 )
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, text_key long, doc_at int, window int, print long, before int, around array<long>")
+    return docs.select("text_key", "text").mapInArrow(run, "text_key long, doc_at int, window int, print long")
+
 
+def candidate_passages(docs: DataFrame, spots: DataFrame, min_similarity: float) -> DataFrame:
+    """The words of documents (doc_id, text_key, text) around each spot (text_key, item_id,
+    item_start, n_words): (doc_id, text_key, item_id, low, passage).
 
-def passage_similarity(around: list[int], start: int, item: list[int]) -> tuple[float, int, int]:
-    """(similarity, start, words) of the passage near position `start` that is closest to the
-    item: shared over all shingles, each weighed by its occurrences.
+    A passage that is similar enough to its item has at most ``n_words / min_similarity``
+    words, so that many more are taken on both sides."""
+    per_text = spots.groupBy("text_key").agg(F.collect_list(F.struct("item_id", "item_start", "n_words")).alias("spots"))
+    rows = join_small(docs, per_text, "text_key", "inner").select("doc_id", "text_key", "text", "spots")
+    kinds = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "item_id": spots.schema["item_id"].dataType.simpleString()}
 
-    The passage runs from the first to the last shingle that the item has too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            words = split_words(part.column("text"), PLAIN_WORDS)
+            hashes = words.hashes().view(np.int64)
+            own, spot = part.column("spots").value_parent_indices(), part.column("spots").flatten()
+            text = own.to_numpy()
+            start, size = (spot.field(c).to_numpy().astype(np.int64) for c in ("item_start", "n_words"))
+            slack = (size * (1 / min_similarity - 1)).astype(np.int64) + 1
+            low = np.maximum(start - slack, 0)
+            lengths = np.minimum(start + size + slack, words.per_text[text]) - low
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            i = 0
+            while i < len(text):
+                j = max(i + 1, int(np.searchsorted(ends, ends[i] + _PASSAGE_WORDS, "right")) - 1)
+                first = ends[i : j + 1] - ends[i]
+                at = np.arange(first[-1]) + np.repeat((words.first[text] + low)[i:j] - first[:-1], lengths[i:j])
+                rows = own[i:j]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id").take(rows),
+                        part.column("text_key").take(rows),
+                        spot.field("item_id")[i:j],
+                        pa.array(low[i:j].astype(np.int32)),
+                        listed(pa.array(hashes[at]), first),
+                    ],
+                    names=["doc_id", "text_key", "item_id", "low", "passage"],
+                )
+                i = j
+
+    return rows.mapInArrow(run, f"doc_id {kinds['doc_id']}, text_key long, item_id {kinds['item_id']}, low int, passage array<long>")
+
+
+def passage_similarity(region: list[int], item: list[int]) -> tuple[float, int, int]:
+    """(similarity, start, words) of the passage of `region` that is closest to the item:
+    shared over all shingles, each weighed by its occurrences.
+
+    The passage begins and ends with a shingle that the item has too; first the best end is
+    sought, then the best beginning for it."""
     k = min(SHINGLE_WORDS, len(item))
-    slack = len(item) // 10 + 1
-    low = max(0, start - slack)
-    region = around[low : start + len(item) + slack]
     theirs = Counter(tuple(item[i : i + k]) for i in range(len(item) - k + 1))
     ours = [tuple(region[i : i + k]) for i in range(len(region) - k + 1)]
     shared = [i for i, s in enumerate(ours) if s in theirs]
     if not shared:
-        return 0.0, start, 0
-    mine = Counter(ours[shared[0] : shared[-1] + 1])
-    similarity = (mine & theirs).total() / (mine | theirs).total()
-    return similarity, low + shared[0], shared[-1] - shared[0] + k
+        return 0.0, 0, 0
+
+    def furthest(spots: list[int]) -> tuple[float, int]:
+        mine, common, best = Counter(), 0, (0.0, spots[0])
+        for i in spots:
+            mine[ours[i]] += 1
+            common += mine[ours[i]] <= theirs[ours[i]]
+            similarity = common / (theirs.total() + abs(i - spots[0]) + 1 - common)
+            if similarity > best[0]:
+                best = similarity, i
+        return best
+
+    _, last = furthest(shared)
+    similarity, first = furthest([i for i in reversed(shared) if i <= last])
+    return similarity, first, last - first + k
 
 
 def benchmark_leaks(
@@ -183,28 +228,27 @@ def benchmark_leaks(
     Items and documents without words match nothing; equal documents each get their rows,
     equal rows one.  text_key is ``xxhash64`` of the text."""
     windows = materialize(item_windows(items, item_id_col, item_text_col, min_similarity))
-    found = document_windows(docs, block_filter(windows), id_col, text_col)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    found = document_windows(rows, block_filter(windows))
 
     def blocks(print_col: str) -> F.Column:
         return F.posexplode(F.array(*(F.shiftrightunsigned(print_col, start).bitwiseAND((1 << width) - 1) for start, width in _BLOCKS))).alias("block", "value")
 
-    theirs = windows.select("item_id", "window", "at", F.col("print").alias("item_print"), blocks("print"))
+    theirs = windows.select("item_id", "n_words", "window", "at", F.col("print").alias("item_print"), blocks("print"))
     ours = found.select("*", blocks("print"))
     near = join_small(ours, theirs, ["window", "block", "value"], "inner").where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
     # windows of one passage point at the same place of the item and need one comparison
-    spots = near.groupBy("doc_id", "text_key", "item_id", (F.col("doc_at") - F.col("at")).alias("item_start")).agg(
-        F.min(F.struct("doc_at", (F.col("before") - F.col("at")).alias("start"), "before", "around")).alias("spot")
-    )
+    spots = near.select("text_key", "item_id", (F.col("doc_at") - F.col("at")).alias("item_start"), "n_words").distinct()
     texts = windows.where("at = 0").select("item_id", "item_words").distinct()
-    pairs = join_small(spots, texts, "item_id", "inner")
+    pairs = join_small(candidate_passages(rows, spots, min_similarity), texts, "item_id", "inner")
     kinds = {c: pairs.schema[c].dataType.simpleString() for c in ("doc_id", "item_id")}
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             checked = []
-            for spot, item in zip(batch.column("spot").to_pylist(), batch.column("item_words").to_pylist(), strict=True):
-                similarity, start, n = passage_similarity(spot["around"], spot["start"], item)
-                checked.append((similarity, spot["doc_at"] - spot["before"] + start, n))
+            for low, passage, item in zip(*(batch.column(c).to_pylist() for c in ("low", "passage", "item_words")), strict=True):
+                similarity, start, n = passage_similarity(passage, item)
+                checked.append((similarity, low + start, n))
             columns = list(zip(*checked, strict=True)) or [[]] * 3
             kept = [batch.column(c) for c in ("doc_id", "text_key", "item_id")]
             yield pa.RecordBatch.from_arrays(

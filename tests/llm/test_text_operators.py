@@ -136,6 +136,17 @@ def test_benchmark_items_are_found_whole_cut_and_edited(spark):
     assert sorted(r["doc_id"] for r in drop_contaminated(table, items).collect()) == [3, 4, 5]
 
 
+def test_long_benchmark_items_are_found(spark):
+    items = {n: words(n, n) for n in (200, 1000)}
+    longer = items[200].split()
+    longer[100:100] = words(35, 6).split()
+    texts = [f"{words(90, 1)} {items[200]} {words(30, 2)}", f"{words(2000, 3)} {items[1000]}", f"{words(50, 4)} {' '.join(longer)} {words(50, 5)}"]
+    table = spark.createDataFrame([(i, t, "s", 0) for i, t in enumerate(texts)], DOCS)
+    found = benchmark_leaks(table, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    passages = {(r["doc_id"], r["item_id"]): (r["similarity"], r["start_word"], r["n_words"]) for r in found}
+    assert passages == {(0, 200): (1.0, 90, 200), (1, 1000): (1.0, 2000, 1000), (2, 200): (192 / 235, 50, 235)}
+
+
 def test_pieces_vary_and_decode():
     vocab = merge_dropout.load_vocabulary()
     texts = pa.array([*ODD, "  two  spaces ▁ \x00 \N{SLIGHTLY SMILING FACE}\n\n", *(words(200, i) for i in range(5))])
