@@ -1,9 +1,10 @@
 """Line deduplication with a template tree.
 
 Lines are parsed to a fixed depth: by their number of words, then by their leading words,
-where words with a digit count as variable.  In each leaf, words that hardly recur at
-their place are variable fields too; what is left is the line's template.  Templates
-that recur across documents are dropped, except in the first document that has them.
+where words with a digit count as variable.  In each leaf, words that are rare at their
+place beside the rest of their line are variable fields too; what is left is the line's
+template.  Templates that recur across documents are dropped, except in the first document
+that has them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.counts import binned_counts
 from gridcast.llm.joins import join_small
-from gridcast.llm.words import _mixed, byte_set, hash_spans, listed, per_text_sum, split_spans, split_words, text_slices
+from gridcast.llm.words import _mixed, byte_set, hash_spans, listed, split_spans, split_words, text_slices
 from gridcast.session import materialize
 
 #: Documents that must share a template before it is dropped.
@@ -34,9 +35,6 @@ _DIGITS = byte_set((0x30, 0x39))
 _VARIABLE = np.uint64(1)
 #: Tables that let lines of rare leaves be skipped have this many bits for each frequent leaf, up to a fixed size.
 _LEAF_BITS = 32
-#: Distinct lines that one group of leaves takes on average, and most lines of one leaf in it.
-_GROUP_LINES = 20_000
-_LEAF_LINES = 200_000
 
 
 class ParsedLines:
@@ -109,38 +107,19 @@ def _shared_lines(docs: DataFrame, leaves: DataFrame, n_leaves: int, min_words:
     return join_small(lines, leaves.select("leaf"), "leaf", "left_semi")
 
 
-def leaf_templates(leaf: np.ndarray, n_docs: np.ndarray, tokens: np.ndarray, first: np.ndarray, min_docs: int, min_fixed: float) -> np.ndarray:
-    """The template of each line: a hash of its leaf and fixed words; 0 with too few of them.
+def line_templates(lines: DataFrame, min_docs: int, min_fixed: float) -> DataFrame:
+    """The template of each distinct line that has one: (leaf, line, template).
 
-    A word is fixed if at least `min_docs` documents have it at its place in the leaf."""
-    line = np.repeat(np.arange(len(leaf)), np.diff(first))
-    place = (np.arange(len(tokens)) - first[line]).astype(np.uint64)
-    keys = _mixed(tokens ^ _mixed(leaf[line] + place))
-    _, inverse = np.unique(keys, return_inverse=True)
-    fixed = (np.bincount(inverse, weights=n_docs[line]) >= min_docs)[inverse] & (tokens != _VARIABLE)
-    template = _mixed(leaf + per_text_sum(np.where(fixed, keys, np.uint64(0)).view(np.int64), first).view(np.uint64))
-    return np.where(per_text_sum(fixed, first) >= min_fixed * np.diff(first), template, np.uint64(0))
-
-
-def line_templates(lines: DataFrame, n_lines: int, min_docs: int, min_fixed: float) -> DataFrame:
-    """The template of each distinct line: (leaf, line, template)."""
-    distinct = lines.groupBy("leaf", "line").agg(F.sum("fresh").alias("n_docs"), F.first("tokens").alias("tokens"))
-    # a leaf with very many distinct lines is dealt over several groups, each with enough of them to tell its fields
-    crowded = lines.groupBy("leaf").agg((F.count("*") / _LEAF_LINES).cast("int").alias("parts")).where("parts > 0")
-    part = F.coalesce(F.expr("pmod(line, parts + 1)"), F.lit(0))
-    group = F.pmod(F.xxhash64("leaf", part), F.lit(n_lines // _GROUP_LINES + 1))
-    dealt = join_small(distinct, crowded, "leaf").withColumn("group", group).drop("parts")
-
-    def generalise(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        tokens = table.column("tokens").combine_chunks()
-        values = tokens.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        first = np.concatenate([[0], np.cumsum(tokens.value_lengths().to_numpy(zero_copy_only=False))])
-        leaf = table.column("leaf").to_numpy().view(np.uint64)
-        found = leaf_templates(leaf, table.column("n_docs").to_numpy(), values, first, min_docs, min_fixed)
-        return pa.table({"leaf": table.column("leaf"), "line": table.column("line"), "template": pa.array(found.view(np.int64))})
-
-    return dealt.groupBy("group").applyInArrow(generalise, "leaf long, line long, template long").where("template <> 0")
+    Words are counted at their places over the whole leaf; those that at least `min_docs`
+    documents have there are fixed."""
+    distinct = materialize(lines.groupBy("leaf", "line").agg(F.sum("fresh").alias("n_docs"), F.first("tokens").alias("tokens")))
+    words = distinct.select("leaf", "line", "n_docs", F.size("tokens").alias("n_words"), F.posexplode("tokens").alias("place", "word")).where(F.col("word") != int(_VARIABLE))
+    counts = words.groupBy("leaf", "place", "word").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= min_docs)
+    frequent = join_small(words.drop("n_docs"), counts, ["leaf", "place", "word"], "inner")
+    per_line = frequent.groupBy("leaf", "line", "n_words").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("words"))
+    needed = F.greatest(F.ceil(F.col("n_words") * min_fixed), F.lit(1)).cast("int")
+    template = F.xxhash64("leaf", F.transform("words", lambda x: F.struct(x["place"], x["word"])))
+    return per_line.where(F.size("words") >= needed).select("leaf", "line", template.alias("template"))
 
 
 def repeated_lines(
@@ -152,13 +131,14 @@ def repeated_lines(
     The first document of a template, by id, keeps its lines."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("doc_key"), F.col(text_col).alias("text"))
     leaves = materialize(frequent_leaves(rows, min_docs, min_words))
-    n_leaves, n_lines = leaves.agg(F.count("*"), F.coalesce(F.sum("n_lines"), F.lit(0))).first()
-    lines = materialize(_shared_lines(rows, leaves, n_leaves, min_words))
-    templates = line_templates(lines, n_lines, min_docs, min_fixed)
-    held = materialize(join_small(lines.select("doc_id", "doc_key", "line_no", "leaf", "line"), templates, ["leaf", "line"], "inner").drop("leaf", "line"))
-    per_doc = held.groupBy("template", "doc_key").agg(F.min("doc_id").alias("doc_id"))
-    owners = per_doc.groupBy("template").agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "doc_key")).alias("owner"))
-    shared = owners.where(F.col("n_docs") >= min_docs).select("template", F.col("owner.doc_key").alias("owner_key"))
+    lines = materialize(_shared_lines(rows, leaves, leaves.count(), min_words))
+    templates = line_templates(lines, min_docs, min_fixed).withColumn("least", F.lit(min_docs))
+    place = ["doc_id", "doc_key", "line_no"]
+    alike = join_small(lines.select(*place, "leaf", "line"), templates, ["leaf", "line"], "inner").select(*place, "template", "least")
+    held = materialize(alike)
+    per_doc = held.groupBy("template", "least", "doc_key").agg(F.min("doc_id").alias("doc_id"))
+    owners = per_doc.groupBy("template", "least").agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "doc_key")).alias("owner"))
+    shared = owners.where(F.col("n_docs") >= F.col("least")).select("template", F.col("owner.doc_key").alias("owner_key"))
     dropped = join_small(held, shared, "template", "inner").where("doc_key <> owner_key")
     return dropped.groupBy("doc_key").agg(F.collect_set("line_no").alias("repeated"))
 

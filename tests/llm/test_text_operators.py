@@ -93,6 +93,13 @@ def test_repeated_lines_stay_in_their_first_document(spark):
         assert found[i]["text"] == f"{words(12, i)}\nok" and found[i]["n_dropped"] == 1
 
 
+def test_a_very_common_line_hides_no_template_beside_it(spark):
+    ids = spark.range(210_000).withColumnRenamed("id", "doc_id")
+    word = F.when(F.col("doc_id") < 4, F.element_at(F.array(*map(F.lit, ("red", "green", "blue", "grey"))), F.col("doc_id").cast("int") % 4 + 1)).otherwise("plain")
+    found = drop_repeated_lines(ids.withColumn("text", F.concat(F.lit("Order one of our "), word, F.lit(" shirts in the shop today"))))
+    assert sorted(r["doc_id"] for r in found.where("n_dropped = 0").collect()) == [0, 4]
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     rng = random.Random(4)
     base = words(120, 77).split()
