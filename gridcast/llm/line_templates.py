@@ -30,6 +30,9 @@ MIN_WORDS = 5
 LEADING_WORDS = 4
 #: Share of a template's words that must be fixed.
 MIN_FIXED = 0.7
+#: A word is fixed if it occurs at its place at least this often for each line of the template.
+#: As a share, it tells fields from fixed words in corpora of any size.
+FIXED_SHARE = 0.5
 _LINES = ~byte_set((0x0A, 0x0A))
 _DIGITS = byte_set((0x30, 0x39))
 _VARIABLE = np.uint64(1)
@@ -110,16 +113,20 @@ def _shared_lines(docs: DataFrame, leaves: DataFrame, n_leaves: int, min_words:
 def line_templates(lines: DataFrame, min_docs: int, min_fixed: float) -> DataFrame:
     """The template of each distinct line that has one: (leaf, line, template).
 
-    Words are counted at their places over the whole leaf; those that at least `min_docs`
-    documents have there are fixed."""
+    Words are counted at their places over the whole leaf.  The least count among the most
+    frequent `min_fixed` of a line's words tells how many lines can share its template; words
+    with less than `FIXED_SHARE` of that are fields.  So neither a larger template in the same
+    leaf nor a line with very many copies hides a template."""
     distinct = materialize(lines.groupBy("leaf", "line").agg(F.sum("fresh").alias("n_docs"), F.first("tokens").alias("tokens")))
     words = distinct.select("leaf", "line", "n_docs", F.size("tokens").alias("n_words"), F.posexplode("tokens").alias("place", "word")).where(F.col("word") != int(_VARIABLE))
     counts = words.groupBy("leaf", "place", "word").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= min_docs)
     frequent = join_small(words.drop("n_docs"), counts, ["leaf", "place", "word"], "inner")
     per_line = frequent.groupBy("leaf", "line", "n_words").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("words"))
     needed = F.greatest(F.ceil(F.col("n_words") * min_fixed), F.lit(1)).cast("int")
-    template = F.xxhash64("leaf", F.transform("words", lambda x: F.struct(x["place"], x["word"])))
-    return per_line.where(F.size("words") >= needed).select("leaf", "line", template.alias("template"))
+    support = F.get(F.sort_array(F.transform("words", lambda x: x["n"]), asc=False), needed - 1)
+    fixed = F.filter("words", lambda x: x["n"] >= FIXED_SHARE * F.col("support"))
+    template = F.xxhash64("leaf", F.transform(fixed, lambda x: F.struct(x["place"], x["word"])))
+    return per_line.withColumn("support", support).where("support is not null").select("leaf", "line", template.alias("template"))
 
 
 def repeated_lines(

@@ -93,6 +93,14 @@ def test_repeated_lines_stay_in_their_first_document(spark):
         assert found[i]["text"] == f"{words(12, i)}\nok" and found[i]["n_dropped"] == 1
 
 
+@pytest.mark.parametrize("n", [10, 400])
+def test_fields_with_recurring_values_stay_fields(spark, n):
+    names = [words(1, i) + "x" for i in range(20)]
+    rows = [(i, f"Read all our latest news about {names[i % 20]} and also {names[i // 20]} on this page", "s", 0) for i in range(n)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert [r["doc_id"] for r in found if not r["n_dropped"]] == [0]
+
+
 def test_a_very_common_line_hides_no_template_beside_it(spark):
     ids = spark.range(210_000).withColumnRenamed("id", "doc_id")
     word = F.when(F.col("doc_id") < 4, F.element_at(F.array(*map(F.lit, ("red", "green", "blue", "grey"))), F.col("doc_id").cast("int") % 4 + 1)).otherwise("plain")
