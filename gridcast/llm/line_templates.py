@@ -4,7 +4,7 @@ Lines are parsed to a fixed depth: by their number of words, then by their leadi
 where words with a digit count as variable.  In each leaf, words that are rare at their
 place beside the rest of their line are variable fields too; what is left is the line's
 template.  Templates that recur across documents are dropped, except in the first document
-that has them.
+that has them, and so are long lines that recur word for word.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from gridcast.session import materialize
 
 #: Documents that must share a template before it is dropped.
 MIN_DOCS = 3
+#: Lines of more words are dropped from the second document on that has the very same line.
+LONG_WORDS = 50
 #: Shorter lines are left alone.
 MIN_WORDS = 5
 #: Words that name a leaf of the tree, after the number of words.  With fewer, much unrelated
@@ -64,15 +66,18 @@ class ParsedLines:
 
 
 def frequent_leaves(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame:
-    """The leaves (leaf, n_lines) that at least `min_docs` lines of the corpus fall into."""
+    """The leaves (leaf, n_lines) that at least `min_docs` lines of the corpus fall into, or
+    two long lines."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            leaf, n = np.unique(ParsedLines(part.column("text"), min_words, LEADING_WORDS).leaf, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(leaf.view(np.int64)), pa.array(n.astype(np.int64))], names=["leaf", "n"])
+            lines = ParsedLines(part.column("text"), min_words, LEADING_WORDS)
+            leaf, at, n = np.unique(lines.leaf, return_index=True, return_counts=True)
+            long = lines.size[at] > LONG_WORDS
+            yield pa.RecordBatch.from_arrays([pa.array(leaf.view(np.int64)), pa.array(long), pa.array(n.astype(np.int64))], names=["leaf", "long", "n"])
 
-    counts = docs.mapInArrow(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n_lines"))
-    return counts.where(F.col("n_lines") >= min_docs)
+    counts = docs.mapInArrow(count, "leaf long, long boolean, n long").groupBy("leaf", "long").agg(F.sum("n").alias("n_lines"))
+    return counts.where((F.col("n_lines") >= min_docs) | (F.col("long") & (F.col("n_lines") > 1))).drop("long")
 
 
 def _shared_lines(docs: DataFrame, leaves: DataFrame, n_leaves: int, min_words: int) -> DataFrame:
@@ -142,7 +147,8 @@ def repeated_lines(
     templates = line_templates(lines, min_docs, min_fixed).withColumn("least", F.lit(min_docs))
     place = ["doc_id", "doc_key", "line_no"]
     alike = join_small(lines.select(*place, "leaf", "line"), templates, ["leaf", "line"], "inner").select(*place, "template", "least")
-    held = materialize(alike)
+    same = lines.where(F.size("tokens") > LONG_WORDS).select(*place, F.xxhash64("leaf", "line").alias("template"), F.lit(2).alias("least"))
+    held = materialize(alike.union(same))
     per_doc = held.groupBy("template", "least", "doc_key").agg(F.min("doc_id").alias("doc_id"))
     owners = per_doc.groupBy("template", "least").agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "doc_key")).alias("owner"))
     shared = owners.where(F.col("n_docs") >= F.col("least")).select("template", F.col("owner.doc_key").alias("owner_key"))

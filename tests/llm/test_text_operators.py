@@ -101,6 +101,12 @@ def test_fields_with_recurring_values_stay_fields(spark, n):
     assert [r["doc_id"] for r in found if not r["n_dropped"]] == [0]
 
 
+def test_long_lines_are_dropped_from_the_second_document_on(spark):
+    long, short = words(60, 1), words(20, 2)
+    found = drop_repeated_lines(spark.createDataFrame([(i, f"{long}\n{short}", "s", 0) for i in range(2)], DOCS)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {0: f"{long}\n{short}", 1: short}
+
+
 def test_a_very_common_line_hides_no_template_beside_it(spark):
     ids = spark.range(210_000).withColumnRenamed("id", "doc_id")
     word = F.when(F.col("doc_id") < 4, F.element_at(F.array(*map(F.lit, ("red", "green", "blue", "grey"))), F.col("doc_id").cast("int") % 4 + 1)).otherwise("plain")
