@@ -1,8 +1,8 @@
 """Conversations rebuilt from quotations.
 
 Replies quote what they answer behind ``>`` marks, nested for older messages.  Each run of
-lines of one level is a passage; a quoted passage leads to the latest earlier message that
-has the same passage as its own words.  Following these links gives the conversations,
+lines of one level is a passage; a quoted passage, or a paragraph or line of it, leads to
+the latest earlier message that has the same among its own words.  Following these links gives the conversations,
 whose messages are returned in reply order and without the quotations.  All of it is
 DataFrame operations.
 """
@@ -17,6 +17,9 @@ from gridcast.session import materialize
 _MARKS = r"^(?:\s*>)+ ?"
 #: Lines that introduce a quotation belong neither to the words before nor to the quotation.
 _ATTRIBUTION = r"(?m)^On .{1,200} wrote:\s*$"
+#: Share of what a message quotes that must stand in its parent.  Passages, paragraphs and lines
+#: all count, so a quotation of parts of paragraphs reaches a third; a stray greeting doesn't.
+_MIN_QUOTED = 0.25
 
 
 def _level(line: Column) -> Column:
@@ -66,17 +69,25 @@ def latest_before(rows: DataFrame, partitions: int) -> DataFrame:
 def reply_links(passages: DataFrame) -> DataFrame:
     """(message_id, parent_id) of the messages that quote an earlier one.
 
-    passages has one row (message_id, level, text) each.  The parent is found at the lowest
+    passages has one row (message_id, level, text) each.  Whole passages, their paragraphs and
+    their lines are compared, so quotations may be trimmed or answered in between.  The parent is found at the lowest
     quote level that leads anywhere; of several there, most quoted characters win, then the
     latest message."""
-    text = normalised(F.col("text"))
-    rows = passages.select(F.col("message_id").alias("at"), "level", (F.col("level") == 0).alias("own"), F.xxhash64(text).alias("key"), F.length(text).alias("n_chars"))
+
+    def cut(kind: str, parts: Column) -> Column:
+        return F.transform(parts, lambda x: F.struct(F.lit(kind).alias("kind"), normalised(x).alias("text")))
+
+    # equal passages have equal paragraphs and lines too and so count more than a line within others
+    pieces = F.concat(cut("passage", F.array("text")), cut("paragraph", F.split("text", r"\n\s*\n")), cut("line", F.split("text", "\n")))
+    pieces = passages.select(F.col("message_id").alias("at"), "level", F.explode(pieces).alias("piece"))
+    rows = pieces.select("at", "level", (F.col("level") == 0).alias("own"), F.xxhash64("piece").alias("key"), F.length("piece.text").alias("n_chars"))
     rows = rows.where("n_chars > 0 and at is not null")
     partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = latest_before(rows, partitions).where("not own and before < at")
-    sums = found.groupBy("at", "level", "before").agg(F.sum("n_chars").alias("n_chars"))
-    best = F.max(F.struct((-F.col("level")).alias("near"), "n_chars", "before"))
-    return sums.groupBy(F.col("at").alias("message_id")).agg(best.alias("best")).select("message_id", F.col("best.before").alias("parent_id"))
+    quoted = latest_before(rows, partitions).where("not own").withColumn("before", F.expr("if(before < at, before, null)"))
+    sums = quoted.groupBy("at", "level", "before").agg(F.sum("n_chars").alias("n_chars"))
+    best = F.max(F.when(F.col("before").isNotNull(), F.struct("n_chars", "before"))).alias("best")
+    levels = sums.groupBy("at", "level").agg(best, F.sum("n_chars").alias("total")).where(F.col("best.n_chars") >= _MIN_QUOTED * F.col("total"))
+    return levels.groupBy(F.col("at").alias("message_id")).agg(F.min_by("best.before", "level").alias("parent_id"))
 
 
 def conversation_roots(links: DataFrame) -> DataFrame:

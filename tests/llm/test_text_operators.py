@@ -236,6 +236,18 @@ def test_quotations_lead_to_the_latest_earlier_message(spark):
     assert found[6]["text"] == "Not well"
 
 
+def test_trimmed_and_interleaved_quotations_lead_to_their_message(spark):
+    rows = [
+        (1, "Hi all,\n\nShall we meet on Monday?\nOr rather later?\n\nWho brings the cake?"),
+        (2, "> Who brings the cake?\nI do"),
+        (3, "> Shall we meet on Monday?\nYes\n> Who brings the cake?\nNot me"),
+        (4, "> Or rather later?\n>\n> Who brings the cake?\nLater, and Ann"),
+        (5, "> Hi all,\n> this was said on another list and is not known here\nI see"),
+    ]
+    found = reply_ordered_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in found} == {1: None, 2: 1, 3: 1, 4: 1, 5: None}
+
+
 def test_word_hashes_do_not_depend_on_slices():
     from gridcast.llm.words import hash_spans, split_words
 
