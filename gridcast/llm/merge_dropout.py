@@ -5,8 +5,8 @@ pieces again and again.  Here a keyed hash of the seed and of the pair's place d
 whether a candidate merge is skipped, so one seed always gives one segmentation, other
 seeds give others, and every segmentation decodes to the same text.
 
-Texts are cut at spaces and line ends, which no piece crosses; each distinct unit of a
-slice is segmented once, all units together in NumPy.
+Texts are cut at spaces and line ends, which no piece crosses; many units are segmented
+together in NumPy.  With dropout every occurrence of a unit is segmented for itself.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ _NONE = np.int64(1 << 40)
 _SLOT_BITS = 18
 _FREE = np.int64(-1)
 _UNIT_BYTES = 2 << 20
+#: Bytes of the units that are segmented together, unless one is longer.
+_SEGMENT_BYTES = 256 << 10
 
 
 @dataclass
@@ -164,11 +166,11 @@ def segment(vocab: Vocabulary, points: np.ndarray, first: np.ndarray, keys: np.n
     return symbols, np.searchsorted(units, np.arange(len(first)))
 
 
-def encode(vocab: Vocabulary, texts: pa.Array, dropout: float, seed: int, variants: int = 4) -> tuple[np.ndarray, np.ndarray]:
+def encode(vocab: Vocabulary, texts: pa.Array, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts, and each text's first piece.
 
-    A text's content picks one of `variants` keys, so a word is cut differently in
-    different texts as well."""
+    The seed, the text and the place in it decide how a word is cut, so its occurrences vary
+    within a text as well."""
     texts = pc.fill_null(texts, "")
     spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
     data, offsets = text_bytes(spaced)
@@ -182,14 +184,27 @@ def encode(vocab: Vocabulary, texts: pa.Array, dropout: float, seed: int, varian
     starts, ends = bounds[:-1], bounds[1:]
     first = np.searchsorted(starts, offsets)
     hashes = hash_spans(data, starts, ends, lower=False)
-    text_keys = _mixed(per_text_sum(hashes.view(np.int64), first).view(np.uint64)) % np.uint64(variants)
-    keys = hashes if dropout <= 0 else _mixed(hashes ^ _mixed(np.repeat(text_keys, np.diff(first)) + np.uint64(seed * variants + 1)))
-    distinct, sample, inverse = np.unique(keys, return_index=True, return_inverse=True)
-    sizes = (ends - starts)[sample]
-    chosen = data[_ranges(starts[sample], sizes)]
-    points = np.frombuffer(chosen.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-    heads = np.concatenate([[0], np.cumsum((chosen & 0xC0) != 0x80)])[np.concatenate([[0], np.cumsum(sizes)])]
-    pieces, piece_first = segment(vocab, points, heads, distinct, dropout)
+    if dropout > 0:
+        per_text = np.diff(first)
+        text_keys = _mixed(per_text_sum(hashes.view(np.int64), first).view(np.uint64) ^ _mixed(np.array([seed + 1], dtype=np.uint64)))
+        place = (np.arange(len(starts)) - np.repeat(first[:-1], per_text)).astype(np.uint64)
+        keys = _mixed(hashes ^ _mixed(np.repeat(text_keys, per_text) + place))
+        sample = inverse = np.arange(len(keys))
+    else:
+        keys, sample, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+    begins, sizes = starts[sample], (ends - starts)[sample]
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    parts, counts, i = [], [], 0
+    while i < len(keys):
+        j = max(i + 1, int(np.searchsorted(total, total[i] + _SEGMENT_BYTES, "right")) - 1)
+        chosen = data[_ranges(begins[i:j], sizes[i:j])]
+        points = np.frombuffer(chosen.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+        heads = np.concatenate([[0], np.cumsum((chosen & 0xC0) != 0x80)])[total[i : j + 1] - total[i]]
+        part, part_first = segment(vocab, points, heads, keys[i:j], dropout)
+        parts.append(part)
+        counts.append(np.diff(part_first))
+        i = j
+    pieces, piece_first = np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
     lengths = np.diff(piece_first)[inverse]
     ends = np.concatenate([[0], np.cumsum(lengths)])
     return pieces[_ranges(piece_first[:-1][inverse], lengths)], ends[first]

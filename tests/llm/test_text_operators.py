@@ -181,6 +181,13 @@ def test_pieces_vary_and_decode():
     assert len(seen[0]) < len(seen[1]) < len(seen[4])
 
 
+def test_occurrences_of_a_word_vary_within_a_text():
+    pieces, _ = merge_dropout.encode(vocab := merge_dropout.load_vocabulary(), pa.array(["international\n" * 300]), 0.3, 1)
+    line = merge_dropout.encode(vocab, pa.array(["\n"]), 0, 0)[0][-1]
+    cuts = {tuple(x.tolist()) for x in np.split(pieces, np.flatnonzero(pieces == line))}
+    assert len(cuts) > 20
+
+
 def test_pieces_without_dropout_equal_the_library():
     import os
 
