@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from gridcast.llm.joins import join_small
 from gridcast.session import materialize
 
-#: Levels of the tree; what is deeper in a path is one more segment.
-LEVELS = 4
-#: A segment keeps its name if this share of its parent's pages has it.
+#: A segment keeps its name if this share of its parent's pages has it, or if it has enough
+#: labelled pages of its own to be judged.
 MIN_SHARE = 0.02
+MIN_LABELS = 10
 #: Standard errors by which a branch must differ from its siblings to stay apart.
 APART = 2.0
 #: Weight of the prior, in labelled pages, and the share of good pages a template needs.
@@ -45,29 +45,32 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return rule, verdict
 
 
-def path_templates(pages: DataFrame) -> DataFrame:
-    """`pages` (with host and segments) with a column template, an array of segments: names
-    that many of the parent's pages share, and wildcards for the rest."""
+def path_templates(pages: DataFrame, depth: int) -> DataFrame:
+    """`pages` (with host, good and up to `depth` segments) with a column template, an array of
+    segments: names that many of the parent's pages share or that have labels enough, and
+    wildcards for the rest."""
     pages = pages.withColumn("template", F.array().cast("array<string>"))
-    for level in range(LEVELS):
+    for level in range(depth):
         segment = F.get("segments", F.lit(level))
-        counts = pages.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(F.count("*").alias("n"))
+        counts = pages.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(F.count("*").alias("n"), F.count("good").alias("labels"))
         counts = materialize(counts)
         parents = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        names = join_small(counts, parents, ["host", "template"], "inner").where((F.col("n") > 1) & (F.col("n") >= MIN_SHARE * F.col("total")))
+        names = join_small(counts, parents, ["host", "template"], "inner")
+        names = names.where((F.col("n") > 1) & ((F.col("n") >= MIN_SHARE * F.col("total")) | (F.col("labels") >= MIN_LABELS)))
         names = names.select("host", "template", "segment", F.lit(True).alias("named"))
         pages = join_small(pages.withColumn("segment", segment), names, ["host", "template", "segment"])
         step = F.when(F.col("named"), F.col("segment")).otherwise(WILDCARD)
         pages = pages.withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.array(step)))).drop("segment", "named")
+        pages = materialize(pages)  # so that plans don't grow with the depth of paths
     return pages
 
 
-def merged_templates(templates: DataFrame) -> DataFrame:
+def merged_templates(templates: DataFrame, depth: int) -> DataFrame:
     """Merge similar branches of (host, template, n_good, n_labelled), from the deepest level
     up: a named segment becomes a wildcard unless its share of good pages differs clearly
     from that of all branches beside it.  Adds the column merged."""
     out = templates.withColumn("merged", F.col("template"))
-    for level in reversed(range(LEVELS)):
+    for level in reversed(range(depth)):
         parent = F.transform("merged", lambda x, i: F.when(i == level, F.lit(WILDCARD)).otherwise(x))
         own = out.groupBy("host", "merged").agg(F.sum("n_good").alias("good"), F.sum("n_labelled").alias("labelled")).withColumn("parent", parent)
         own = materialize(own)
@@ -77,7 +80,7 @@ def merged_templates(templates: DataFrame) -> DataFrame:
         gap = F.abs((F.col("good") + share) / (F.col("labelled") + 1) - share)
         alike = gap <= APART * F.sqrt(share * (1 - share) / (F.col("labelled") + 1))
         step = join_small(own, beside, ["host", "parent"], "inner").select("host", "merged", F.when(alike, F.col("parent")).otherwise(F.col("merged")).alias("next"))
-        out = join_small(out, step, ["host", "merged"], "inner").withColumn("merged", F.col("next")).drop("next")
+        out = materialize(join_small(out, step, ["host", "merged"], "inner").withColumn("merged", F.col("next")).drop("next"))
     return out
 
 
@@ -88,13 +91,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     label, null for pages without one.  purity is the smoothed share of good pages under the
     page's template.  A null URL has an empty host and path and is judged with its like."""
     host, path = url_parts(F.col(url_col))
-    parts = F.filter(F.split("path", "/"), lambda x: x != "")
-    tail = F.when(F.size("parts") > LEVELS, F.array(F.array_join(F.slice("parts", LEVELS, 1 << 30), "/"))).otherwise(F.slice("parts", LEVELS, 1))
+    segments = F.filter(F.split("path", "/"), lambda x: x != "")
     rows = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"), F.col(good_col).cast("boolean").alias("good"))
-    rows = rows.withColumn("parts", parts).withColumn("segments", F.concat(F.slice("parts", 1, LEVELS - 1), tail)).drop("parts")
-    rows = path_templates(rows)
+    rows = rows.withColumn("segments", segments)
+    depth = rows.agg(F.max(F.size("segments"))).first()[0] or 0
+    rows = path_templates(rows, depth)
     counts = rows.groupBy("host", "template").agg(F.count(F.when(F.col("good"), 1)).alias("n_good"), F.count("good").alias("n_labelled"))
-    merged = materialize(merged_templates(materialize(counts)))
+    merged = materialize(merged_templates(materialize(counts), depth))
     mean = merged.agg(F.sum("n_good") / F.sum("n_labelled")).first()[0]
     smoothed = (F.sum("n_good") + PRIOR_PAGES * (1.0 if mean is None else mean)) / (F.sum("n_labelled") + PRIOR_PAGES)
     purity = merged.groupBy("host", "merged").agg(smoothed.alias("purity"))

@@ -223,6 +223,14 @@ def test_url_rules_and_templates(spark):
     assert (found[901]["host"], found[902]["path"], found[903]["rule"]) == ("", "", None)
 
 
+def test_small_and_deep_branches_are_judged_by_their_own_labels(spark):
+    urls = [(f"http://hot.example.net/s{s}x/{i}", s != 7) for s in range(100) for i in range(20)]
+    urls += [(f"http://deep.example.net/a/b/c/d/{kind}/{i}", kind == "news") for kind in ("ads", "news") for i in range(60)]
+    pages = spark.createDataFrame([(i, *x) for i, x in enumerate(urls)], "page_id long, url string, good boolean")
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(pages, {}).collect()}
+    assert found == {i: "allow" if good else "block" for i, (_, good) in enumerate(urls)}
+
+
 def test_archives_give_all_pages_back(spark, tmp_out):
     long = "<p>é</p>" * 500
     rows = [(3, "http://a/3", long), (1, None, long), (2, "http://a/\n2", "short"), (5, "u", "short"), (4, "u", None), (None, "u", "x" * 3_000_000)]
