@@ -54,7 +54,7 @@ def _from_steps(value: bytes, n: int) -> np.ndarray:
     return np.cumsum(np.append(np.frombuffer(value, dtype=np.uint64, count=1), steps.astype(np.uint64)), dtype=np.uint64)
 
 
-def text_chunks(rows: DataFrame) -> DataFrame:
+def text_chunks(rows: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Rows (doc_id, training, text) packed into chunks (chunk, body), compressed."""
 
     def body(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -71,7 +71,7 @@ def text_chunks(rows: DataFrame) -> DataFrame:
         for part in text_slices(batches, "text"):
             held.append(part)
             size += part.nbytes
-            if size >= CHUNK_BYTES:
+            if size >= chunk_bytes:
                 yield body(held)
                 held, size = [], 0
         if held:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.decontaminate import benchmark_leaks
@@ -12,6 +12,9 @@ from gridcast.llm.jaccard_join import Likeness, near_duplicate_classes
 from gridcast.llm.license_scan import scan_licenses
 from gridcast.llm.line_templates import drop_repeated_lines
 from gridcast.llm.merge_dropout import encode_documents
+from gridcast.llm.periodic_runs import collapse_runs
+from gridcast.llm.repeated_passages import without_repeated_passages
+from gridcast.llm.shared_search import search_all
 from gridcast.llm.url_templates import judge_urls
 from gridcast.llm.web_archives import archive_pages
 from gridcast.sources.tables import read_table
@@ -79,3 +82,37 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record, as read back from the archives that hold all pages."""
     return archive_pages(read_table(spark, folder, "pages"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return search_all(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def single_spaced_digest(text: Column) -> Column:
+    """SHA-256 of a text's words joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")), 256)
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in earlier ones, and a digest of the rest."""
+    found = without_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", single_spaced_digest(F.col("text")).alias("kept_sha256"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one with the most periods (then the first,
+    then the shortest period), and digests of all runs and of the text without repetitions."""
+    found = collapse_runs(docs)
+    most = F.array_max(F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        single_spaced_digest(F.col("text")).alias("collapsed_sha256"),
+    )

@@ -137,6 +137,11 @@ def rolling(hashes: np.ndarray, k: int) -> np.ndarray:
     return _mixed(out)
 
 
+def named_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of hashes, in their order."""
+    return _mixed(a * np.uint64(_BASE) + b)
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's k-word shingles in order, and each text's first shingle.
 
@@ -194,3 +199,16 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_col: str, limit: int = S
 def listed(values: pa.Array, first: np.ndarray) -> pa.Array:
     """One list per text of its part of `values`."""
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), values)
+
+
+def kept_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """The texts without the words where `keep` is false and the separators behind those."""
+    after = np.append(words.starts[1:], len(words.data))
+    last = words.first[1:][words.per_text > 0] - 1
+    after[last] = words.offsets[1:][words.per_text > 0]
+    edges = np.zeros(len(words.data) + 1, dtype=np.int32)
+    edges[words.starts[~keep]] += 1
+    edges[after[~keep]] -= 1
+    held = np.cumsum(edges[:-1]) == 0
+    offsets = np.concatenate([[0], np.cumsum(held)])[words.offsets].astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(words.offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(words.data[held])])
