@@ -20,6 +20,18 @@ def join_small(left: DataFrame, right: DataFrame, on: Column | str | list[str],
     return left.join(F.broadcast(right) if small else right, on, how)
 
 
+def stored_by(rows: DataFrame, column: str) -> DataFrame:
+    """Store rows dealt by a column, so that joins on it move only their other side."""
+    spark = rows.sparkSession
+    n, adaptive = (spark.conf.get(f"spark.sql.{name}") for name in ("shuffle.partitions", "adaptive.enabled"))
+    # an adaptive plan doesn't tell the stored table how its rows are dealt
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return materialize(rows.repartition(int(n), column))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def linked_classes(links: DataFrame) -> DataFrame:
     """Classes of ids connected by links.
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.interpolated_lm import CHUNK_BYTES, text_chunks
+from gridcast.llm.joins import stored_by
 from gridcast.llm.words import Words, kept_words, listed, rolling, split_words
 from gridcast.session import materialize
 
@@ -137,12 +138,16 @@ class Windows:
 def anchor_entries(windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's distinct anchors, each window's anchor among them, and whether several texts
     have it."""
-    keys, inverse = np.unique(windows.anchors(), return_inverse=True)
-    text = windows.text[windows.at]
-    low, high = np.full(len(keys), len(windows.doc_ids)), np.zeros(len(keys), dtype=np.int64)
-    np.minimum.at(low, inverse, text)
-    np.maximum.at(high, inverse, text)
-    return keys, inverse, (low < high).astype(np.uint8)
+    anchors = windows.anchors()
+    order = np.argsort(anchors, kind="stable")
+    sorted_anchors, text = anchors[order], windows.text[windows.at][order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = sorted_anchors[1:] != sorted_anchors[:-1]
+    inverse = np.empty(len(order), dtype=np.int64)
+    inverse[order] = np.cumsum(new) - 1
+    heads = np.flatnonzero(new)
+    lasts = np.append(heads[1:], len(order))[: len(heads)] - 1
+    return sorted_anchors[heads], inverse, (text[heads] < text[lasts]).astype(np.uint8)
 
 
 def in_several(number: np.ndarray, columns: list[np.ndarray]) -> list[np.ndarray]:
@@ -194,9 +199,7 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_co
     Ids are whole numbers.  Rows with equal ids take nothing from each other, and a null id
     comes after all others.  Null and empty texts have no words and an empty text."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # stored by chunk, so that answers join the texts without moving them again
-    chunks = materialize(text_chunks(rows, CHUNK_BYTES).repartition(n_partitions, "chunk"))
+    chunks = stored_by(text_chunks(rows, CHUNK_BYTES), "chunk")
     n_parts = chunks.count() // _PART_CHUNKS + 1
 
     def seeds(held: dict) -> tuple[np.ndarray, list[np.ndarray]]:
