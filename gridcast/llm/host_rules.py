@@ -110,17 +110,18 @@ def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def host_verdicts(stats: DataFrame, max_failed_share: float = MAX_FAILED_SHARE) -> DataFrame:
     """One row per host: (host, n_docs, n_failed, failed_share, host_failed).
 
-    The beta prior has the mean and variance of the hosts' own shares (method of moments,
-    hosts weighing by their documents); with hosts that hardly differ it grows strong,
-    with a single host it adds next to nothing.  Documents without a host share the null
-    host, which is never rejected."""
+    The beta prior has the mean of the hosts' shares and the variance that is left of them
+    once the noise of drawing so few documents is taken off (method of moments for the
+    beta-binomial, hosts weighing by their documents).  So it grows strong where hosts hardly
+    differ.  Documents without a host share the null host, which is never rejected."""
     hosts = materialize(stats.groupBy("host").agg(F.count("*").alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")))
     share = F.col("n_failed") / F.col("n_docs")
     n = F.sum("n_docs")
-    mean, square = hosts.agg(F.sum("n_failed") / n, F.sum(F.col("n_docs") * share * share) / n).first()
-    mean = mean or 0.0
-    spread = max((square or 0.0) - mean * mean, 1e-9)
-    strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0)
+    sums = F.sum("n_failed") / n, F.sum(F.col("n_docs") * share * share) / n, (F.count("*") - 1) / n, F.sum(F.col("n_docs") * F.col("n_docs")) / (n * n)
+    mean, square, noise, crowding = (x or 0.0 for x in hosts.agg(*sums).first())
+    chance, room = mean * (1 - mean), 1 - crowding - noise
+    alike = ((square - mean * mean) / chance - noise) / room if chance > 0 and room > 1e-9 else 0.0
+    strength = min(max(1 / max(alike, 1e-9) - 1, 1.0), 1000.0)
     shrunk = (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)
     return hosts.withColumn("failed_share", shrunk).withColumn("host_failed", F.col("host").isNotNull() & (F.col("failed_share") > max_failed_share))
 
