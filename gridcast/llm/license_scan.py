@@ -2,8 +2,9 @@
 
 Rolling word k-grams of a text are joined to the positions of the same k-grams in known
 notices.  Hits of one passage share the diagonal text position minus notice position, so
-hits are counted by diagonal; neighbouring diagonals, which arise where words were added
-or left out, are merged; a merged span counts if it covers enough of the notice.
+hits vote for their diagonal; neighbouring diagonals, which arise where words were added
+or left out, are merged; a merged span counts if enough of the notice's own positions, each
+taken once, stand in it.
 """
 
 from __future__ import annotations
@@ -74,17 +75,15 @@ def license_passages(spark: SparkSession, grams: DataFrame, table: list[tuple],
     """Verified passages (row_id, notice, label, base, start, coverage) of rows (row_id, grams)."""
     notices = spark.createDataFrame(table, "gram long, notice int, label string, base boolean, notice_at int, notice_grams int")
     hits = grams.select("row_id", F.inline("grams")).join(F.broadcast(notices), "gram")
-    diagonals = hits.groupBy("row_id", "notice", "label", "base", "notice_grams", (F.col("at") - F.col("notice_at")).alias("diagonal")).agg(
-        F.count("*").alias("hits"), F.min("at").alias("start")
-    )
+    diagonals = hits.withColumn("diagonal", F.col("at") - F.col("notice_at"))
     # a base phrase counts only word by word, so its diagonals stay apart
-    near = Window.partitionBy("row_id", "notice").orderBy("diagonal")
-    apart = F.when(F.col("base"), True).otherwise(F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > MAX_SHIFT, F.lit(True)))
+    near = Window.partitionBy("row_id", "notice").orderBy("diagonal", "at")
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > F.when(F.col("base"), 0).otherwise(MAX_SHIFT), F.lit(True))
     merged = (
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("passage", F.sum("apart").over(near.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("row_id", "notice", "label", "base", "notice_grams", "passage")
-        .agg(F.sum("hits").alias("hits"), F.min("start").alias("start"))
+        .agg(F.count_distinct("notice_at").alias("hits"), F.min("at").alias("start"))
     )
     coverage = F.least(F.lit(1.0), F.col("hits") / F.col("notice_grams"))
     return merged.withColumn("coverage", coverage).where(F.col("coverage") >= F.when(F.col("base"), 1.0).otherwise(min_coverage)).drop("passage", "hits", "notice_grams")
