@@ -120,8 +120,9 @@ class Inflated(io.RawIOBase):
                 return len(found)
 
 
-def read_headers(stream) -> dict[str, str] | None:
-    """The next record's headers by lower-case name; None at the end of the file."""
+def read_headers(stream) -> tuple[bytes, dict[str, str]] | None:
+    """The next record's header block as it stands, and its headers by lower-case name (the
+    last one of those that repeat); None at the end of the file."""
     line = stream.readline()
     while line in (b"\r\n", b"\n"):
         line = stream.readline()
@@ -129,15 +130,13 @@ def read_headers(stream) -> dict[str, str] | None:
         return None
     if not line.startswith(b"WARC/"):
         raise ValueError(f"no WARC record begins with {line[:40]!r}")
-    headers = {"": line.decode().strip()}
-    while (line := stream.readline()).strip():
-        name, _, value = line.decode().partition(":")
+    block, headers = [line], {}
+    while line.strip():
+        line = stream.readline()
+        block.append(line)
+        name, _, value = line.decode(errors="replace").partition(":")
         headers[name.strip().lower()] = value.strip()
-    return headers
-
-
-def _head(headers: dict[str, str]) -> bytes:
-    return "\r\n".join([headers[""], *(f"{k}: {v}" for k, v in headers.items() if k), "", ""]).encode()
+    return b"".join(block), headers
 
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
@@ -154,9 +153,10 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                 new, rows, offset = f"members-{uuid.uuid4().hex}.warc.gz", [], 0
                 with files.open_input_stream(f"{root}/{name}", compression=None) as source, files.open_output_stream(f"{root}/{new}", compression=None) as out:
                     stream = io.BufferedReader(Inflated(source), _PIECE)
-                    while headers := read_headers(stream):
+                    while record := read_headers(stream):
+                        block, headers = record
                         packer = zlib.compressobj(4, zlib.DEFLATED, 31)
-                        length = out.write(packer.compress(_head(headers)))
+                        length = out.write(packer.compress(block))
                         left = int(headers["content-length"])
                         while left:
                             piece = stream.read(min(left, _PIECE))
@@ -180,8 +180,9 @@ def read_records(archives: DataFrame, folder: str) -> DataFrame:
     """Read normalised archives record by record through their indexes: (record_id,
     record_type, refers_to, url, payload_bytes, payload_digest).
 
-    A stored payload is hashed anew and must fit its digest; a revisit names the size and
-    digest of the payload that it refers to."""
+    The payload of an HTTP record is what follows the HTTP headers, that of any other record
+    its whole block.  A stored payload is hashed anew and must fit a stated SHA-256 digest; a
+    revisit names the size and digest of the payload that it refers to."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(folder)
@@ -194,15 +195,24 @@ def read_records(archives: DataFrame, folder: str) -> DataFrame:
                     for offset, length, *_ in members:
                         archive.seek(int(offset))
                         stream = io.BufferedReader(Inflated(io.BytesIO(archive.read(int(length)))))
-                        headers = read_headers(stream)
+                        _, headers = read_headers(stream)
+                        block = io.BytesIO(stream.read(int(headers["content-length"])))
                         http = {}
-                        while (line := stream.readline()).strip():
-                            key, _, value = line.decode().partition(":")
-                            http[key.lower()] = value.strip()
-                        size, digest = int(http["content-length"]), headers["warc-payload-digest"].partition(":")[2]
-                        if headers["warc-type"] == "response" and hashlib.sha256(stream.read(size)).hexdigest() != digest:
-                            raise ValueError(f"{headers['warc-record-id']} in {name} doesn't fit its digest")
-                        rows.append((headers["warc-record-id"], headers["warc-type"], headers.get("warc-refers-to"), headers["warc-target-uri"], size, digest))
+                        if headers.get("content-type", "").startswith("application/http"):
+                            while (line := block.readline()).strip():
+                                key, _, value = line.decode(errors="replace").partition(":")
+                                http[key.lower()] = value.strip()
+                        payload = block.read()
+                        kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
+                        size = len(payload)
+                        if headers["warc-type"] == "revisit":
+                            size = int(http.get("content-length", size))
+                        else:
+                            own = hashlib.sha256(payload).hexdigest()
+                            if kind.lower() == "sha256" and digest.lower() != own:
+                                raise ValueError(f"{headers['warc-record-id']} in {name} doesn't fit its digest")
+                            digest = own
+                        rows.append((headers["warc-record-id"], headers["warc-type"], headers.get("warc-refers-to"), headers.get("warc-target-uri"), size, digest))
                 columns = list(zip(*rows, strict=True)) or [[]] * 6
                 kinds = (pa.string(),) * 4 + (pa.int64(), pa.string())
                 yield pa.RecordBatch.from_arrays(
