@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from gridcast.session import materialize
 
 _MARKS = r"^(?:\s*>)+ ?"
-#: Lines that introduce a quotation belong neither to the words before nor to the quotation.
-_ATTRIBUTION = r"(?m)^On .{1,200} wrote:\s*$"
+#: Lines that introduce a quotation, with at most an empty line between, belong neither to the
+#: words before nor to the quotation.
+_ATTRIBUTION = r"(?m)^On .{1,200} wrote:[ \t\r]*$(?=\n(?:[ \t\r]*\n)?[ \t]*>)"
 #: Share of what a message quotes that must stand in its parent.  Passages, paragraphs and lines
 #: all count, so a quotation of parts of paragraphs reaches a third; a stray greeting doesn't.
 _MIN_QUOTED = 0.25
