@@ -214,12 +214,13 @@ def verified_pairs(rows: DataFrame, pairs: DataFrame, nodes: DataFrame, likeness
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: (doc_id, doc_key, n_shingles, component_id).
+    """One row per document: (doc_id, doc_key, n_shingles, component_id, class_id).
 
     component_id is the smallest id that links lead to from the document, itself included.
     A text without words links with nothing, not even its like.  A document with fewer words
     than an n-gram has one shingle, its whole text.  Null ids stay null and never name a
-    class that has another id.  doc_key is ``xxhash64`` of id and text."""
+    class that has another id.  doc_key is ``xxhash64`` of id and text; class_id names the
+    class whatever its ids are, and is null without words."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("doc_key"), F.col(text_col).alias("text"))
     documents = materialize(document_nodes(rows, likeness))
     nodes = materialize(
@@ -264,14 +265,20 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), id_
     named = materialize(named.select("doc_id", "doc_key", "n_shingles", alone.alias("class_id")))
     smallest = named.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n")).where("n > 1")
     found = join_small(named, smallest, "class_id")
-    return found.select("doc_id", "doc_key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    return found.select("doc_id", "doc_key", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "class_id")
 
 
 def keep_one_of_each(docs: DataFrame, likeness: Likeness = Likeness(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each class, the one with the smallest id
-    (and smallest text key among equal ids) stays.  Texts without words all stay."""
-    found = materialize(near_duplicate_classes(docs, likeness, id_col, text_col))
-    first = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("first"))
-    goes = found.where("n_shingles > 0").join(first, "component_id").where(~F.col("doc_key").eqNullSafe(F.col("first.doc_key")))
-    key = F.xxhash64(id_col, text_col)
-    return join_small(docs, goes.select(F.col("doc_key").alias("_goes")).distinct(), key == F.col("_goes"), "left_anti")
+    (and smallest text key among equal ids) stays, and of rows that repeat its id and text,
+    any one.  Texts without words all stay."""
+    found = materialize(near_duplicate_classes(docs, likeness, id_col, text_col).where("class_id is not null"))
+    first = found.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("first"))
+    goes = found.join(first, "class_id").where("doc_key <> first.doc_key").select("doc_key").distinct()
+    repeated = materialize(found.groupBy("doc_key").count().where("count > 1").join(goes, "doc_key", "left_anti").select("doc_key"))
+    doc_key = F.xxhash64(id_col, text_col)
+    kept = join_small(docs, goes, doc_key == goes["doc_key"], "left_anti")
+    if not repeated.limit(1).count():
+        return kept
+    once = join_small(docs, repeated, doc_key == repeated["doc_key"], "left_semi").dropDuplicates([id_col, text_col])
+    return join_small(kept, repeated, doc_key == repeated["doc_key"], "left_anti").unionByName(once)
