@@ -1,9 +1,12 @@
 """URL filter with path templates.
 
 The paths of each host form a tree.  Segments that vary, such as ids, become wildcards;
-sibling branches whose labelled pages are alike are merged; a template is blocked when too
-few of its labelled pages are good, judged with a prior so that a few labels don't decide.
-Listed rules for hosts and paths come first.  All of it is DataFrame operations.
+branches whose labelled pages are like those of all branches beside them are merged; a
+template is blocked when too few of its labelled pages are good, judged with a prior so that
+a few labels don't decide.  Listed rules for hosts and paths come first.
+
+All levels of all paths are handled at once, as rows of their own, so the number of steps
+doesn't depend on how deep the deepest path is.  All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -14,8 +17,8 @@ from pyspark.sql import functions as F
 from gridcast.llm.joins import join_small
 from gridcast.session import materialize
 
-#: A segment keeps its name if this share of its parent's pages has it, or if it has enough
-#: labelled pages of its own to be judged.
+#: A segment keeps its name if this share of its host's pages has it at its level, or if it
+#: has enough labelled pages of its own to be judged.
 MIN_SHARE = 0.02
 MIN_LABELS = 10
 #: Standard errors by which a branch must differ from its siblings to stay apart.
@@ -36,7 +39,8 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column, Column]:
     """The longest rule that fits, and its verdict; null without one.
 
-    A rule is a host, which stands for its subdomains too, and the start of a path."""
+    A rule is a host, which stands for its subdomains too, and the start of a path; the path
+    of ``http://a.org`` is empty and starts with no slash."""
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for text in sorted(rules, key=len):
         name, slash, start = text.partition("/")
@@ -45,43 +49,36 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return rule, verdict
 
 
-def path_templates(pages: DataFrame, depth: int) -> DataFrame:
-    """`pages` (with host, good and up to `depth` segments) with a column template, an array of
-    segments: names that many of the parent's pages share or that have labels enough, and
-    wildcards for the rest."""
-    pages = pages.withColumn("template", F.array().cast("array<string>"))
-    for level in range(depth):
-        segment = F.get("segments", F.lit(level))
-        counts = pages.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(F.count("*").alias("n"), F.count("good").alias("labels"))
-        counts = materialize(counts)
-        parents = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        names = join_small(counts, parents, ["host", "template"], "inner")
-        names = names.where((F.col("n") > 1) & ((F.col("n") >= MIN_SHARE * F.col("total")) | (F.col("labels") >= MIN_LABELS)))
-        names = names.select("host", "template", "segment", F.lit(True).alias("named"))
-        pages = join_small(pages.withColumn("segment", segment), names, ["host", "template", "segment"])
-        step = F.when(F.col("named"), F.col("segment")).otherwise(WILDCARD)
-        pages = pages.withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.array(step)))).drop("segment", "named")
-        pages = materialize(pages)  # so that plans don't grow with the depth of paths
-    return pages
-
-
-def merged_templates(templates: DataFrame, depth: int) -> DataFrame:
-    """Merge similar branches of (host, template, n_good, n_labelled), from the deepest level
-    up: a named segment becomes a wildcard unless its share of good pages differs clearly
-    from that of all branches beside it.  Adds the column merged."""
-    out = templates.withColumn("merged", F.col("template"))
-    for level in reversed(range(depth)):
-        parent = F.transform("merged", lambda x, i: F.when(i == level, F.lit(WILDCARD)).otherwise(x))
-        own = out.groupBy("host", "merged").agg(F.sum("n_good").alias("good"), F.sum("n_labelled").alias("labelled")).withColumn("parent", parent)
-        own = materialize(own)
-        beside = own.groupBy("host", "parent").agg(F.sum("good").alias("all_good"), F.sum("labelled").alias("all_labelled"))
-        # one page of each kind is added, so that a share of 0 or 1 has an error too
-        share = (F.col("all_good") + 1) / (F.col("all_labelled") + 2)
-        gap = F.abs((F.col("good") + share) / (F.col("labelled") + 1) - share)
-        alike = gap <= APART * F.sqrt(share * (1 - share) / (F.col("labelled") + 1))
-        step = join_small(own, beside, ["host", "parent"], "inner").select("host", "merged", F.when(alike, F.col("parent")).otherwise(F.col("merged")).alias("next"))
-        out = materialize(join_small(out, step, ["host", "merged"], "inner").withColumn("merged", F.col("next")).drop("next"))
-    return out
+def path_templates(paths: DataFrame) -> DataFrame:
+    """Templates of distinct paths (host, segments, n, n_good, n_labelled): the same rows with
+    a column template, an array of the segments that stay and wildcards for the rest."""
+    levels = paths.select("host", "segments", "n", "n_labelled", F.posexplode("segments").alias("level", "segment"))
+    counts = materialize(levels.groupBy("host", "level", "segment").agg(F.sum("n").alias("n"), F.sum("n_labelled").alias("labels")))
+    totals = counts.groupBy("host", "level").agg(F.sum("n").alias("total"))
+    named = join_small(counts, totals, ["host", "level"], "inner")
+    named = named.where((F.col("n") > 1) & ((F.col("n") >= MIN_SHARE * F.col("total")) | (F.col("labels") >= MIN_LABELS)))
+    kept = join_small(levels.select("host", "segments", "level", "segment"), named.select("host", "level", "segment"), ["host", "level", "segment"], "inner")
+    kept = kept.groupBy("host", "segments").agg(F.collect_set("level").alias("kept"))
+    template = F.transform("segments", lambda x, i: F.when(F.array_contains("kept", i), x).otherwise(WILDCARD))
+    return paths.join(kept, ["host", "segments"], "left").withColumn("template", F.coalesce(template, F.transform("segments", lambda _: F.lit(WILDCARD)))).drop("kept")
+
+
+def merged_templates(templates: DataFrame) -> DataFrame:
+    """Merge similar branches of (host, template, n_good, n_labelled): a named segment becomes
+    a wildcard unless the share of good pages below it differs clearly from that of all
+    branches beside it.  Adds the column merged."""
+    above = F.xxhash64(F.slice("template", 1, F.col("level")))  # the branch that the segment hangs on
+    steps = templates.select("host", "template", "n_good", "n_labelled", F.posexplode("template").alias("level", "segment")).withColumn("above", above)
+    branches = materialize(steps.groupBy("host", "above", "level", "segment").agg(F.sum("n_good").alias("good"), F.sum("n_labelled").alias("labelled")))
+    beside = branches.groupBy("host", "above", "level").agg(F.sum("good").alias("all_good"), F.sum("labelled").alias("all_labelled"))
+    # one page of each kind is added, so that a share of 0 or 1 has an error too
+    share = (F.col("all_good") + 1) / (F.col("all_labelled") + 2)
+    gap = F.abs((F.col("good") + share) / (F.col("labelled") + 1) - share)
+    apart = join_small(branches, beside, ["host", "above", "level"], "inner").where(gap > APART * F.sqrt(share * (1 - share) / (F.col("labelled") + 1)))
+    kept = join_small(steps.select("host", "template", "above", "level", "segment"), apart.select("host", "above", "level", "segment"), ["host", "above", "level", "segment"], "inner")
+    kept = kept.groupBy("host", "template").agg(F.collect_set("level").alias("kept"))
+    merged = F.transform("template", lambda x, i: F.when(F.array_contains("kept", i), x).otherwise(WILDCARD))
+    return templates.join(kept, ["host", "template"], "left").withColumn("merged", F.coalesce(merged, F.transform("template", lambda _: F.lit(WILDCARD)))).drop("kept")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url", good_col: str = "good") -> DataFrame:
@@ -89,21 +86,24 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
 
     `rules` maps host and path starts to ``allow`` or ``block``; `good_col` is a boolean
     label, null for pages without one.  purity is the smoothed share of good pages under the
-    page's template.  A null URL has an empty host and path and is judged with its like."""
+    page's template; without labels there, it is never low enough to block.  A null URL has
+    an empty host and path and is judged with its like."""
     host, path = url_parts(F.col(url_col))
-    segments = F.filter(F.split("path", "/"), lambda x: x != "")
     rows = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"), F.col(good_col).cast("boolean").alias("good"))
-    rows = rows.withColumn("segments", segments)
-    depth = rows.agg(F.max(F.size("segments"))).first()[0] or 0
-    rows = path_templates(rows, depth)
-    counts = rows.groupBy("host", "template").agg(F.count(F.when(F.col("good"), 1)).alias("n_good"), F.count("good").alias("n_labelled"))
-    merged = materialize(merged_templates(materialize(counts), depth))
-    mean = merged.agg(F.sum("n_good") / F.sum("n_labelled")).first()[0]
-    smoothed = (F.sum("n_good") + PRIOR_PAGES * (1.0 if mean is None else mean)) / (F.sum("n_labelled") + PRIOR_PAGES)
-    purity = merged.groupBy("host", "merged").agg(smoothed.alias("purity"))
+    rows = rows.withColumn("segments", F.filter(F.split("path", "/"), lambda x: x != ""))
+    good, labelled = F.count(F.when(F.col("good"), 1)).alias("n_good"), F.count("good").alias("n_labelled")
+    paths = materialize(rows.groupBy("host", "segments").agg(F.count("*").alias("n"), good, labelled))
+    paths = materialize(path_templates(paths))
+    templates = materialize(paths.groupBy("host", "template").agg(F.sum("n_good").alias("n_good"), F.sum("n_labelled").alias("n_labelled")))
+    merged = materialize(merged_templates(templates))
+    mean = merged.agg(F.try_divide(F.sum("n_good"), F.sum("n_labelled"))).first()[0]
+    # a template without labels is no worse than one that just passes
+    prior = max(MIN_PURITY, 1.0 if mean is None else mean)
+    purity = merged.groupBy("host", "merged").agg(((F.sum("n_good") + PRIOR_PAGES * prior) / (F.sum("n_labelled") + PRIOR_PAGES)).alias("purity"))
     verdicts = join_small(merged, purity, ["host", "merged"], "inner").select("host", "template", "merged", "purity")
+    verdicts = join_small(paths.select("host", "segments", "template"), verdicts, ["host", "template"], "inner").drop("template")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")
-    return join_small(rows, verdicts, ["host", "template"]).select(
+    return join_small(rows, verdicts, ["host", "segments"]).select(
         "page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"), F.concat(F.lit("/"), F.array_join("merged", "/")).alias("template"), "purity"
     )
