@@ -1,11 +1,13 @@
 """Branch fusion: the forecast as a matrix product along longitude of each branch map.
 
 ``out[lead, r, c] = sum over branches b and columns k of x_b[lead, r, k] * W_b[k, c]``,
-one W x W matrix per branch shared by all leads and rows.  Applying it is a broadcast
-join of the branch cells to the (bounded, grid-sized) weight table followed by a sum per
-output cell.  Learning it is multi-output least squares: each partition adds up its rows'
-X'X and X'Y with NumPy, Spark sums the partials per run, and the driver solves the small
-system (its size is set by the grid width, not the data).
+one matrix per branch, shared by all leads and rows of a run.  Forecasts are taken in groups
+of one run and day.  Learning is least squares: each group adds up the products of its rows
+in blocks, Spark adds the blocks up over all groups, and each run's system is solved in a task
+of its own.  Applying the matrices sends each group its run's matrices.
+
+Maps may lack longitudes.  A branch value that is missing adds nothing, in learning as in
+applying; a missing target takes its row out of that column's equations alone.
 """
 
 from __future__ import annotations
@@ -17,97 +19,96 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions.arrays import sum_arrays
+from gridcast.functions.grid import grid_col
 from gridcast.session import ship_by_value
+from gridcast.specs import DEFAULT_GRID, GridSpec
 
 BRANCHES = ("close", "period", "trend")
+_ROW = ["origin", "lead", "lat"]
 
 ship_by_value(sys.modules[__name__])
 
 
-def branch_cells(forecasts: DataFrame) -> DataFrame:
-    """Long form of the stored branch outputs: (run, origin, lead, lat, lon, branch, x)."""
-    arr = F.array(*[F.struct(F.lit(b).alias("branch"), F.col(b).alias("x")) for b in BRANCHES])
-    e = forecasts.select("run_name", "origin", "lead", "lat", "lon", F.inline(arr))
-    return e.where(F.col("x").isNotNull())
-
-
-def fuse(branches: DataFrame, weights: DataFrame) -> DataFrame:
-    """Apply per-branch longitude matrices: weights (run_name, branch, k_lon, c_lon, w)."""
-    j = branches.join(F.broadcast(weights), (branches.run_name == weights.run_name) & (branches.branch == weights.branch)
-                      & (branches.lon == weights.k_lon))
-    return j.groupBy(branches.run_name, "origin", "lead", "lat", F.col("c_lon").alias("lon")).agg(
-        F.sum(F.col("x") * F.col("w")).alias("fused")
-    )
-
-
-def _partial_normal_equations(batches, layout: dict):
-    """Per partition and run: sums of x x' and x y' over the rows seen."""
-    acc = {}
-    for pdf in batches:
-        for run, b_idx, lons, xs, ys in zip(pdf["run_name"], pdf["branch_idx"], pdf["lons"], pdf["xs"], pdf["ys"]):
-            cols = layout[run]
-            nb, nc = len(BRANCHES), len(cols)
-            x = np.zeros(nb * nc)
-            y = np.full(nc, np.nan)
-            for bi, lo, xv, yv in zip(b_idx, lons, xs, ys):
-                c = cols.get(float(lo))
-                if c is None:
-                    continue
-                x[bi * nc + c] = xv
-                y[c] = yv
-            if np.isnan(y).any():
-                continue
-            g, h = acc.get(run, (np.zeros((nb * nc, nb * nc)), np.zeros((nb * nc, nc))))
-            acc[run] = (g + np.outer(x, x), h + np.outer(x, y))
-    out = [(run, "g", g.ravel().tolist()) for run, (g, _) in acc.items()]
-    out += [(run, "h", h.ravel().tolist()) for run, (_, h) in acc.items()]
-    yield pd.DataFrame(out, columns=["run_name", "part", "v"])
-
-
-def fit_fusion(forecasts: DataFrame, target: str = "pred", ridge: float = 1e-6) -> DataFrame:
-    """Least-squares branch matrices per run that best rebuild `target` from the branches.
-
-    Returns the weight table (run_name, branch, k_lon, c_lon, w).
-    """
-    spark = forecasts.sparkSession
-    # Longitudes per run: bounded by the grid width, so they travel to the driver as layout.
-    lon_rows = forecasts.select("run_name", "lon").distinct().collect()
-    layout: dict = {}
-    for r in lon_rows:
-        layout.setdefault(r["run_name"], set()).add(float(r["lon"]))
-    layout = {run: {lo: i for i, lo in enumerate(sorted(lons))} for run, lons in layout.items()}
-    bc = branch_cells(forecasts).join(
-        forecasts.select("run_name", "origin", "lead", "lat", "lon", F.col(target).alias("_y")),
-        ["run_name", "origin", "lead", "lat", "lon"],
-    )
-    b_idx = F.when(F.col("branch") == "close", 0).when(F.col("branch") == "period", 1).otherwise(2)
-    rows = bc.groupBy("run_name", "origin", "lead", "lat").agg(
-        F.collect_list(b_idx).alias("branch_idx"), F.collect_list("lon").alias("lons"),
-        F.collect_list("x").alias("xs"), F.collect_list("_y").alias("ys"),
-    )
-    parts = rows.mapInPandas(lambda it: _partial_normal_equations(it, layout), "run_name string, part string, v array<double>")
-    summed = (
-        parts.select("run_name", "part", F.posexplode("v").alias("i", "x"))
-        .groupBy("run_name", "part", "i").agg(F.sum("x").alias("x"))
-        .collect()
-    )
-    mats: dict = {}
-    for r in summed:
-        mats.setdefault((r["run_name"], r["part"]), {})[r["i"]] = r["x"]
-    out = []
-    for run, cols in layout.items():
-        if (run, "g") not in mats:
-            continue
-        nc = len(cols)
-        nf = len(BRANCHES) * nc
-        g = np.array([mats[(run, "g")].get(i, 0.0) for i in range(nf * nf)]).reshape(nf, nf)
-        h = np.array([mats[(run, "h")].get(i, 0.0) for i in range(nf * nc)]).reshape(nf, nc)
-        w = np.linalg.solve(g + ridge * np.eye(nf), h)
-        lons = sorted(cols, key=cols.get)
-        for bi, b in enumerate(BRANCHES):
-            for k, kl in enumerate(lons):
-                for c, cl in enumerate(lons):
-                    val = float(w[bi * nc + k, c])
-                    if val != 0.0:
-                        out.append((run, b, kl, cl, val))
-    return spark.createDataFrame(out, "run_name string, branch string, k_lon double, c_lon double, w double")
+def map_rows(cells: pd.DataFrame, columns: list[str], n_lon: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """The map rows (origin, lead, lat) of a group, and their values by column and longitude,
+    not a number where there is none."""
+    rows = cells.groupby(_ROW, sort=False)
+    values = np.full((rows.ngroups, len(columns), n_lon), np.nan)
+    values[rows.ngroup().to_numpy(), :, cells["col"].to_numpy()] = cells[columns].to_numpy(dtype=np.float64)
+    return cells.drop_duplicates(_ROW)[_ROW], values
+
+
+def row_products(x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+    """Products of inputs with each other and with targets, and, for each target column with
+    gaps, the inputs' products over just the rows that lack it."""
+    gaps = np.isnan(y)
+    out = {"inputs": x.T @ x, "targets": x.T @ np.where(gaps, 0.0, y)}
+    for column in np.flatnonzero(gaps.any(axis=0)).tolist():
+        lacking = x[gaps[:, column]]
+        out[f"gap {column}"] = lacking.T @ lacking
+    return out
+
+
+def solve_columns(sums: dict[str, np.ndarray], n_lon: int, ridge: float) -> np.ndarray:
+    """(inputs, n_lon) weights; columns with the same equations are solved together."""
+    size = len(BRANCHES) * n_lon
+    inputs, targets = sums["inputs"].reshape(size, size), sums["targets"].reshape(size, n_lon)
+    small = ridge * max(np.trace(inputs) / size, 1e-12) * np.eye(size)
+    gaps = {int(part.split()[1]): s.reshape(size, size) for part, s in sums.items() if part.startswith("gap")}
+    whole = [c for c in range(n_lon) if c not in gaps]
+    out = np.zeros((size, n_lon))
+    out[:, whole] = np.linalg.solve(inputs + small, targets[:, whole])
+    for column, lacking in gaps.items():
+        out[:, column] = np.linalg.solve(inputs - lacking + small, targets[:, column])
+    return out
+
+
+def _dealt(forecasts: DataFrame, columns: list[str], grid: GridSpec) -> DataFrame:
+    col = grid_col(F.col("lon"), grid)
+    rows = forecasts.select("run_name", F.to_date("origin").alias("day"), *_ROW, "lon", col.alias("col"), *columns)
+    return rows.where(F.col("col").between(0, grid.n_lon - 1))
+
+
+def fit_fusion(forecasts: DataFrame, target: str = "pred", ridge: float = 1e-9, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """Each run's branch matrices that best rebuild `target` from the branch maps:
+    (run_name, matrices), by branch, then from-longitude, then to-longitude.
+
+    The ridge, a share of the inputs' mean square, settles branches that a run doesn't have."""
+
+    def add_up(cells: pd.DataFrame) -> pd.DataFrame:
+        _, values = map_rows(cells, [*BRANCHES, target], grid.n_lon)
+        x = np.nan_to_num(values[:, :-1]).reshape(len(values), -1)
+        parts = row_products(x, values[:, -1])
+        return pd.DataFrame({"run_name": cells["run_name"].iloc[0], "part": list(parts), "sums": [p.ravel() for p in parts.values()]})
+
+    def solve(sums: pd.DataFrame) -> pd.DataFrame:
+        found = solve_columns(dict(zip(sums["part"], sums["sums"], strict=True)), grid.n_lon, ridge)
+        return pd.DataFrame({"run_name": sums["run_name"].iloc[:1], "matrices": [found.ravel()]})
+
+    groups = _dealt(forecasts, [*BRANCHES, target], grid).groupBy("run_name", "day")
+    sums = sum_arrays(groups.applyInPandas(add_up, "run_name string, part string, sums array<double>"), ["run_name", "part"], "sums")
+    return sums.groupBy("run_name").applyInPandas(solve, "run_name string, matrices array<double>")
+
+
+def fuse(forecasts: DataFrame, matrices: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """The forecast cells with their branch maps fused: (run_name, origin, lead, lat, lon, fused).
+
+    A run without matrices, and a cell without any branch value in its row, has none."""
+
+    def apply(cells: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        if cells.empty or found.empty:
+            return pd.DataFrame(columns=["run_name", *_ROW, "lon", "fused"])
+        _, values = map_rows(cells, list(BRANCHES), grid.n_lon)
+        weights = np.asarray(found["matrices"].iloc[0]).reshape(-1, grid.n_lon)
+        fused = np.nan_to_num(values).reshape(len(values), -1) @ weights
+        fused[np.isnan(values).all(axis=(1, 2))] = np.nan
+        row = cells.groupby(_ROW, sort=False).ngroup().to_numpy()
+        return cells[["run_name", *_ROW, "lon"]].assign(fused=fused[row, cells["col"].to_numpy()])
+
+    cells = _dealt(forecasts, list(BRANCHES), grid)
+    days = cells.select("run_name", "day").distinct().join(matrices, "run_name").select(F.col("run_name").alias("of_run"), F.col("day").alias("of_day"), "matrices")
+    kinds = {f.name: f.dataType.simpleString() for f in forecasts.schema}
+    schema = ", ".join(f"{c} {kinds[c]}" for c in ("run_name", *_ROW, "lon"))
+    fused = cells.groupBy("run_name", "day").cogroup(days.groupBy("of_run", "of_day")).applyInPandas(apply, schema + ", fused double")
+    return fused.withColumn("fused", F.nanvl("fused", F.lit(None).cast("double")))

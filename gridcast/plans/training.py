@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.grid import grid_cells, grid_index
 from gridcast.functions.time import add_minutes, ts_lit
-from gridcast.models import fusion, linear
+from gridcast.models import fusion, kernels, linear
 from gridcast.operators import drivers as drv
 from gridcast.operators import frames as frame_ops
 from gridcast.operators import masks as mask_ops
@@ -116,6 +116,20 @@ def input_ablation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(linear.input_ablation(rows, leads), schema)
 
 
+@job
+def learn_map_kernels(spark: SparkSession, folder: str, run_name: str = "kernels", root: str | None = None) -> DataFrame:
+    """How each cell's surroundings forecast it: per lead, the best kernels on the latest map
+    and on that of the day before, with their losses on held-out origins.  The kernels are
+    stored as a run artifact under `root`."""
+    root = root or work_dir(spark, "kernels")
+    origins = smp.sample_origins(inputs.observed_bounds(spark, folder))
+    origins = origins.join(F.broadcast(smp.chronological_split(origins)), "batch_id")
+    weights = [r["weight"] for r in mask_ops.region_weights(spark).orderBy("lat", "lon").collect()]  # one per grid cell
+    products = kernels.neighbour_products(inputs.frames(spark, folder), origins, weights, DEFAULT_SAMPLES.target.length)
+    artifacts.save_artifact(kernels.learn_kernels(products), root, run_name, "map_kernels")
+    return artifacts.load_artifact(spark, root, run_name, "map_kernels")
+
+
 @job
 def issue_forecast(spark: SparkSession, folder: str, origin=None, run_name: str = "linear", root: str | None = None,
                    epochs: int = 8) -> DataFrame:
@@ -163,8 +177,7 @@ def fuse_branches(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's forecast rebuilt from its stored branch maps by learned longitude
     matrices (least squares per run), beside the stored fused forecast."""
     fc = inputs.forecasts(spark, folder)
-    weights = fusion.fit_fusion(fc)
-    fused = fusion.fuse(fusion.branch_cells(fc), weights)
+    fused = fusion.fuse(fc, materialize(fusion.fit_fusion(fc)))
     return fc.select("run_name", "origin", "lead", "lat", "lon", "pred").join(
         fused, ["run_name", "origin", "lead", "lat", "lon"], "left"
     )
