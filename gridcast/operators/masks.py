@@ -19,8 +19,13 @@ def cell_coverage(cells: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
         .groupBy("lat", "lon")
         .agg(F.count("*").alias("n_obs"))
     )
-    best = n.agg(F.max("n_obs")).scalar()
-    return n.select("lat", "lon", "n_obs", (F.col("n_obs") * 100.0 / best).alias("pct"))
+    return coverage_shares(n)
+
+
+def coverage_shares(counts: DataFrame) -> DataFrame:
+    """Counts (lat, lon, n_obs) with each as a percentage of the largest."""
+    best = counts.agg(F.max("n_obs")).scalar()
+    return counts.select("lat", "lon", "n_obs", (F.col("n_obs") * 100.0 / best).alias("pct"))
 
 
 def approx_cell_coverage(parsed: DataFrame, grid: GridSpec = DEFAULT_GRID, rsd: float = 0.005) -> DataFrame:
