@@ -10,6 +10,7 @@ into one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,7 @@ from gridcast.functions.runs import run_int_token
 from gridcast.functions.time import ts_lit
 from gridcast.operators.frames import with_filled_value
 from gridcast.operators.masks import apply_mask
+from gridcast.session import materialize
 from gridcast.specs import DEFAULT_TIME, TimeSpec
 
 
@@ -162,34 +164,53 @@ def error_quantiles(rows: DataFrame, keys: Sequence[str] = ("run_name",)) -> Dat
     return q.select(*keys, "measure", "p10", "p50", "p90", F.col("_n").alias("n"))
 
 
-def error_quantiles_approx(rows: DataFrame, keys: Sequence[str], accuracy: int = 10000) -> DataFrame:
-    """Sketch-based percentiles: rank error at most n / accuracy, fixed memory per group."""
-    keys = list(keys)
-    g = rows.groupBy(*keys).agg(
-        F.percentile_approx("rel_err", [0.1, 0.5, 0.9], accuracy).alias("_q"), F.count("*").alias("n")
-    )
-    return g.select(*keys, F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"), "n")
+def error_sketches(rows: DataFrame, keys: Sequence[str], size: int = 2000) -> DataFrame:
+    """Sketches of relative error per group and day of the valid time: (keys, day, sketch, n).
+
+    A sketch has a fixed greatest size, and those of any days can be merged, so stored
+    sketches answer for any period without the rows."""
+    return rows.groupBy(*keys, F.to_date("valid_ts").alias("day")).agg(F.kll_sketch_agg_double("rel_err", size).alias("sketch"), F.count("*").alias("n"))
+
+
+def sketched_quantiles(sketches: DataFrame, keys: Sequence[str], size: int = 2000) -> DataFrame:
+    """10th, 50th and 90th percentiles per group from its days' sketches: (keys, p10, p50, p90,
+    n).  Each is a value of the group; with the default size its rank is off by a quarter of
+    a percent of n, and by more than 1 percent practically never."""
+    merged = sketches.groupBy(*keys).agg(F.kll_merge_agg_double("sketch", size).alias("_all"), F.sum("n").alias("n"))
+    names = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    return merged.select(*keys, *(F.kll_sketch_get_quantile_double("_all", F.lit(p)).alias(c) for c, p in names.items()), "n")
+
+
+#: Terms of the series that stands for the rows of one box in a kernel density.
+_TERMS = 16
+#: Bandwidths beyond which a Gaussian kernel is 0 in double precision.
+_REACH = 9
 
 
 def error_density(rows: DataFrame, keys: Sequence[str] = ("run_name",), points: int = 100) -> DataFrame:
     """Gaussian kernel density of relative error at `points` points on [0, 1] with Scott's
-    bandwidth h = s * n^(-1/5); groups need n >= 2 and s > 0.  Each row meets each point
-    once and the sums combine map-side."""
+    bandwidth h = s * n^(-1/5); groups need n >= 2 and s > 0.
+
+    A fast Gauss transform: rows are put into boxes as wide as the bandwidth, and each adds
+    a few terms of a series around its box's centre, in one aggregation that combines
+    map-side.  The points are then computed from the boxes alone.  The series is off by less than
+    1e-10 of a kernel's peak."""
     keys = list(keys)
     st = rows.groupBy(*keys).agg(F.count("rel_err").alias("_n"), F.stddev_samp("rel_err").alias("_s"))
-    st = st.where((F.col("_n") >= 2) & (F.col("_s") > 0)).select(
-        *keys, (F.col("_s") * F.pow(F.col("_n"), -0.2)).alias("_h")
-    )
-    j = rows.where(F.col("rel_err").isNotNull()).join(F.broadcast(st), keys)
-    j = j.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    z = (F.col("j") / (points - 1) - F.col("rel_err")) / F.col("_h")
-    g = j.groupBy(*keys, "j").agg(F.avg(F.exp(-0.5 * z * z)).alias("_k"), F.first("_h").alias("_h"))
-    return g.select(
-        *keys,
-        F.col("j").cast("int").alias("j"),
-        (F.col("j") / (points - 1)).alias("x"),
-        (F.col("_k") / (F.col("_h") * F.sqrt(F.lit(2 * 3.141592653589793)))).alias("density"),
-    )
+    st = materialize(st.where((F.col("_n") >= 2) & (F.col("_s") > 0)).select(*keys, "_n", (F.col("_s") * F.pow(F.col("_n"), -0.2)).alias("_h")))
+    near = rows.select(*keys, "rel_err").join(st, keys).where(F.col("rel_err").between(-_REACH * F.col("_h"), 1 + _REACH * F.col("_h")))
+    near = near.withColumn("_box", F.floor(F.col("rel_err") / F.col("_h"))).withColumn("_u", F.col("rel_err") / F.col("_h") - F.col("_box") - 0.5)
+    terms = F.array(*[F.sum(F.exp(-0.5 * F.col("_u") * F.col("_u")) * F.pow("_u", F.lit(k))) / math.factorial(k) for k in range(_TERMS)])
+    boxes = near.groupBy(*keys, "_n", "_h", "_box").agg(terms.alias("_terms"))
+
+    centre, last = (F.col("_box") + 0.5) * F.col("_h"), points - 1
+    low, high = (F.least(F.greatest(f((centre + way * _REACH * F.col("_h")) * last), F.lit(0)), F.lit(last)) for f, way in ((F.floor, -1), (F.ceil, 1)))
+    met = boxes.withColumn("j", F.explode(F.sequence(low, high))).withColumn("_v", (F.col("j") / last - centre) / F.col("_h"))
+    series = F.aggregate(F.reverse("_terms"), F.lit(0.0), lambda total, term: total * F.col("_v") + term)
+    sums = met.groupBy(*keys, "j").agg(F.sum(F.exp(-0.5 * F.col("_v") * F.col("_v")) * series).alias("_k"))
+    spine = st.withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))))
+    density = F.greatest(F.coalesce("_k", F.lit(0.0)), F.lit(0.0)) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
+    return spine.join(sums, [*keys, "j"], "left").select(*keys, F.col("j").cast("int").alias("j"), (F.col("j") / last).alias("x"), density.alias("density"))
 
 
 def error_by_frame(aligned: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ from gridcast.operators import verify as v
 from gridcast.plans import inputs
 from gridcast.plans.inputs import job
 from gridcast.sources.forecasts import merge_forecasts
+from gridcast.session import work_dir
 from gridcast.sinks import write_error_stats
+from gridcast.sources.tables import write_partitioned
 
 
 @job
@@ -104,9 +106,23 @@ def error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def error_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
-    """Sketch percentiles of relative error per run and lead."""
-    return v.error_quantiles_approx(inputs.kept_rows(spark, folder), ["run_name", "pred_minute"], accuracy)
+def error_quantiles_approx(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Approximate percentiles of relative error per run and lead, from sketches by day.
+
+    The sketches are stored under `out` (by default a fresh folder of the session's
+    checkpoint folder), where `stored_error_quantiles` answers for any period."""
+    out = out or work_dir(spark, "error-sketches")
+    write_partitioned(v.error_sketches(inputs.kept_rows(spark, folder), ["run_name", "pred_minute"]), out, ["day"])
+    return stored_error_quantiles(spark, out)
+
+
+def stored_error_quantiles(spark: SparkSession, path: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Percentiles per run and lead over the days from `first_day` to `last_day`, from the
+    sketches stored at `path`; forecasts and observations are not read."""
+    sketches = spark.read.parquet(path)
+    for day, keeps in ((first_day, F.col("day") >= F.lit(first_day)), (last_day, F.col("day") <= F.lit(last_day))):
+        sketches = sketches.where(keeps) if day else sketches
+    return v.sketched_quantiles(sketches, ["run_name", "pred_minute"])
 
 
 @job

@@ -95,6 +95,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under `path` on its (Hadoop) file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return [x.getPath().toString() for x in found if x.isDirectory()]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when `path` is a folder on its (Hadoop) file system."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

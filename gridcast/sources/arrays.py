@@ -9,7 +9,10 @@ decoded with NumPy inside each task; pickled objects are refused.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
+import os
+import re
 import sys
 
 import numpy as np
@@ -18,7 +21,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.session import ship_by_value
+from gridcast.functions.time import ts_lit
+from gridcast.session import ship_by_value, subfolders
 
 ARRAY_SCHEMA = "path string, ts timestamp, kind string, shape array<int>, values array<double>"
 
@@ -35,20 +39,36 @@ def _decode(batches):
         yield pd.DataFrame({"path": pdf["path"], "shape": shapes, "values": values})
 
 
-def read_array_files(spark: SparkSession, path: str) -> DataFrame:
+def day_folders(spark: SparkSession, path: str, first: str, last: str) -> list[str]:
+    """Folders directly under `path` that are named by a day from `first` to `last` (YYYYMMDD)."""
+    found = (os.path.basename(p) for p in subfolders(spark, path))
+    return sorted(os.path.join(path, day) for day in found if re.fullmatch("[0-9]{8}", day) and first <= day <= last)
+
+
+def read_array_files(spark: SparkSession, path: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
     """One row per ``.npy`` file under `path`: its time and kind from the name, its shape
-    and its elements in row-major order (NaN elements become null)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.npy").option("recursiveFileLookup", "true").load(path)
+    and its elements in row-major order (NaN elements become null).
+
+    With `start` or `end` (UTC, both included), only arrays with a time in between are read, and
+    only the folders of these days are looked into; `path` then holds one folder per day."""
+    folders = [path]
+    if start or end:
+        folders = day_folders(spark, path, f"{start or dt.datetime.min:%Y%m%d}".zfill(8), f"{end or dt.datetime.max:%Y%m%d}")
+        if not folders:
+            return spark.createDataFrame([], ARRAY_SCHEMA)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.npy").option("recursiveFileLookup", "true").load(folders)
     dec = files.select("path", "content").mapInPandas(_decode, "path string, shape array<int>, values array<double>")
     name = F.regexp_extract("path", r"([^/]+)\.npy$", 1)
     stamp = F.regexp_extract(name, r"^([0-9]{8}\.[0-9]{4})", 1)
     kind = F.regexp_extract(name, r"^[0-9]{8}\.[0-9]{4}_([A-Za-z]+)$", 1)
     ts = F.when(stamp != "", F.to_timestamp(stamp, "yyyyMMdd.HHmm"))
     kind = F.when(stamp == "", name).when(kind == "", F.lit("frame")).otherwise(kind)
-    return dec.select(
+    out = dec.select(
         "path", ts.alias("ts"), kind.alias("kind"), "shape",
         F.transform("values", lambda x: F.when(~F.isnan(x), x)).alias("values"),
     )
+    out = out.where(F.col("ts") >= ts_lit(start)) if start else out
+    return out.where(F.col("ts") <= ts_lit(end)) if end else out
 
 
 def _write_partition(rows, folder: str, n_lat: int, n_lon: int, kind: str | None):
