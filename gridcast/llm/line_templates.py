@@ -66,18 +66,21 @@ class ParsedLines:
 
 
 def frequent_leaves(docs: DataFrame, min_docs: int, min_words: int) -> DataFrame:
-    """The leaves (leaf, n_lines) that at least `min_docs` lines of the corpus fall into, or
-    two long lines."""
+    """The leaves (leaf, n_docs) that at least `min_docs` documents have lines in, or two
+    documents long lines."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             lines = ParsedLines(part.column("text"), min_words, LEADING_WORDS)
-            leaf, at, n = np.unique(lines.leaf, return_index=True, return_counts=True)
+            # each document counts once, however many lines it has in a leaf
+            once = np.unique(lines.leaf ^ _mixed(lines.text.astype(np.uint64)), return_index=True)[1]
+            leaf, at, n = np.unique(lines.leaf[once], return_index=True, return_counts=True)
+            at = once[at]
             long = lines.size[at] > LONG_WORDS
             yield pa.RecordBatch.from_arrays([pa.array(leaf.view(np.int64)), pa.array(long), pa.array(n.astype(np.int64))], names=["leaf", "long", "n"])
 
-    counts = docs.mapInArrow(count, "leaf long, long boolean, n long").groupBy("leaf", "long").agg(F.sum("n").alias("n_lines"))
-    return counts.where((F.col("n_lines") >= min_docs) | (F.col("long") & (F.col("n_lines") > 1))).drop("long")
+    counts = docs.mapInArrow(count, "leaf long, long boolean, n long").groupBy("leaf", "long").agg(F.sum("n").alias("n_docs"))
+    return counts.where((F.col("n_docs") >= min_docs) | (F.col("long") & (F.col("n_docs") > 1))).drop("long")
 
 
 def _shared_lines(docs: DataFrame, leaves: DataFrame, n_leaves: int, min_words: int) -> DataFrame:
@@ -116,22 +119,33 @@ def _shared_lines(docs: DataFrame, leaves: DataFrame, n_leaves: int, min_words:
 
 
 def line_templates(lines: DataFrame, min_docs: int, min_fixed: float) -> DataFrame:
-    """The template of each distinct line that has one: (leaf, line, template).
+    """The template of each distinct line that has one: (row, template), where row is
+    ``xxhash64`` of leaf and line.
 
     Words are counted at their places over the whole leaf.  The least count among the most
     frequent `min_fixed` of a line's words tells how many lines can share its template; words
     with less than `FIXED_SHARE` of that are fields.  So neither a larger template in the same
-    leaf nor a line with very many copies hides a template."""
+    leaf nor a line with very many copies hides a template.
+
+    The leading words are those of the leaf, so they are counted together, as one word.  A line that has its leaf for itself is its own template."""
     distinct = materialize(lines.groupBy("leaf", "line").agg(F.sum("fresh").alias("n_docs"), F.first("tokens").alias("tokens")))
-    words = distinct.select("leaf", "line", "n_docs", F.size("tokens").alias("n_words"), F.posexplode("tokens").alias("place", "word")).where(F.col("word") != int(_VARIABLE))
-    counts = words.groupBy("leaf", "place", "word").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= min_docs)
-    frequent = join_small(words.drop("n_docs"), counts, ["leaf", "place", "word"], "inner")
-    per_line = frequent.groupBy("leaf", "line", "n_words").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("words"))
-    needed = F.greatest(F.ceil(F.col("n_words") * min_fixed), F.lit(1)).cast("int")
-    support = F.get(F.sort_array(F.transform("words", lambda x: x["n"]), asc=False), needed - 1)
+    varied = materialize(distinct.groupBy("leaf").agg(F.count("*").alias("n_lines")).where("n_lines > 1").select("leaf"))
+    alone = join_small(distinct, varied, "leaf", "left_anti").where(F.col("n_docs") >= min_docs).select(F.xxhash64("leaf", "line").alias("row"), F.xxhash64("leaf", "line").alias("template"))
+    variable = F.lit(int(_VARIABLE)).cast("long")
+    n_leading = F.size(F.filter(F.slice("tokens", 1, LEADING_WORDS), lambda x: x != variable))
+    later = F.transform(F.slice("tokens", LEADING_WORDS + 1, F.size("tokens")), lambda x, i: F.when(x != variable, F.xxhash64("leaf", i, x)))
+    needed = F.greatest(F.ceil(F.size("tokens") * min_fixed), F.lit(1)).cast("int") - n_leading
+    lines_of_words = join_small(distinct, varied, "leaf", "left_semi").withColumn("spot", F.explode(F.concat(F.array("leaf"), F.array_compact(later))))
+    # words at their places, and lines, go by one hash each: these are the most rows of all
+    words = lines_of_words.select(F.xxhash64("leaf", "line").alias("row"), "n_docs", needed.alias("needed"), "spot")
+    counts = words.groupBy("spot").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= min_docs)
+    frequent = join_small(words.drop("n_docs"), counts, "spot", "inner")
+    per_line = frequent.groupBy("row", "needed").agg(F.sort_array(F.collect_list(F.struct("spot", "n"))).alias("words"))
+    # no word is more frequent than those of the leaf
+    support = F.get(F.sort_array(F.transform("words", lambda x: x["n"]), asc=False), F.greatest("needed", F.lit(0)))
     fixed = F.filter("words", lambda x: x["n"] >= FIXED_SHARE * F.col("support"))
-    template = F.xxhash64("leaf", F.transform(fixed, lambda x: F.struct(x["place"], x["word"])))
-    return per_line.withColumn("support", support).where("support is not null").select("leaf", "line", template.alias("template"))
+    template = F.xxhash64(F.transform(fixed, lambda x: x["spot"]))
+    return per_line.withColumn("support", support).where("support is not null").select("row", template.alias("template")).union(alone)
 
 
 def repeated_lines(
@@ -146,7 +160,7 @@ def repeated_lines(
     lines = materialize(_shared_lines(rows, leaves, leaves.count(), min_words))
     templates = line_templates(lines, min_docs, min_fixed).withColumn("least", F.lit(min_docs))
     place = ["doc_id", "doc_key", "line_no"]
-    alike = join_small(lines.select(*place, "leaf", "line"), templates, ["leaf", "line"], "inner").select(*place, "template", "least")
+    alike = join_small(lines.select(*place, F.xxhash64("leaf", "line").alias("row")), templates, "row", "inner").select(*place, "template", "least")
     same = lines.where(F.size("tokens") > LONG_WORDS).select(*place, F.xxhash64("leaf", "line").alias("template"), F.lit(2).alias("least"))
     held = materialize(alike.union(same))
     per_doc = held.groupBy("template", "least", "doc_key").agg(F.min("doc_id").alias("doc_id"))
