@@ -119,14 +119,14 @@ def document_windows(docs: DataFrame, filters: dict[int, list[np.ndarray]]) -> D
     packed = {w: [np.packbits(t) for t in tables] for w, tables in filters.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {w: [np.unpackbits(t).view(bool) for t in ts] for w, ts in packed.items()}
         for part in text_slices(batches, "text"):
             words = split_words(part.column("text"), PLAIN_WORDS)
             hashes, text = words.hashes(), words.text_of()
-            for w, prints in window_prints(hashes, list(tables)):
+            for w, prints in window_prints(hashes, list(packed)):
                 hit = np.zeros(len(prints), dtype=bool)
-                for i, table in enumerate(tables[w]):
-                    hit |= table[_block(prints, i)]
+                for i, table in enumerate(packed[w]):
+                    spot = _block(prints, i)
+                    hit |= (table[spot >> np.uint64(3)] << (spot & np.uint64(7)).astype(np.uint8)) & 0x80 > 0
                 at = np.flatnonzero(hit)
                 at = at[text[at] == text[at + w - 1]]
                 own = text[at]

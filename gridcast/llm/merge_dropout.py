@@ -29,7 +29,7 @@ _SHIFT = np.int64(21)
 _NONE = np.int64(1 << 40)
 _SLOT_BITS = 18
 _FREE = np.int64(-1)
-_UNIT_BYTES = 2 << 20
+_UNIT_BYTES = 1 << 20
 #: Bytes of the units that are segmented together, unless one is longer.
 _SEGMENT_BYTES = 256 << 10
 

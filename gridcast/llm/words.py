@@ -8,6 +8,7 @@ memory of a task whatever the batch holds; one text is never cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -183,6 +184,15 @@ def distinct_per_text(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray
     return h[new], np.concatenate([[0], np.cumsum(new)])[first]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.  Python workers serve one task after another, and
+    what each leaves in its allocators would add up over the steps of a job."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text_col: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of a slice stay under `limit` bytes, or are one text."""
     for batch in batches:
@@ -194,6 +204,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], text_col: str, limit: int = S
             j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + limit, "right")) - 1)
             yield batch.slice(i, j - i)
             i = j
+        del batch
+        release_memory()
 
 
 def listed(values: pa.Array, first: np.ndarray) -> pa.Array:
