@@ -7,6 +7,9 @@ columns of the documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +22,27 @@ from gridcast.session import work_dir
 from gridcast.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Send few documents at once to Python workers, as texts take much memory on both sides."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, folder)
+
+    return run_stage
+
+
+@in_small_batches
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the text rules and come from sources that mostly do."""
     return keep_good_documents(docs)
 
 
+@in_small_batches
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that recur across documents; those left without any word
     of their own go, as all of their lines stand in an earlier document."""
@@ -33,16 +52,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return cleaned.where((F.col("_dropped") == 0) | text.rlike(r"\S")).withColumn("n_chars", n_chars.cast("long")).select(docs.columns)
 
 
+@in_small_batches
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
     return keep_one_of_each(docs)
 
 
+@in_small_batches
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     return drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
+@in_small_batches
 def piece_encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as subword pieces."""
     return encode_documents(docs, dropout=0.1, seed=1)
