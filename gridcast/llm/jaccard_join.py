@@ -30,7 +30,7 @@ _SKETCH_BITS = 1024
 #: Nodes of one prefix n-gram that meet in one group; more are dealt over pairs of parts.
 _BUCKET_NODES = 20_000
 #: Rows of prefix n-grams that one group takes on average.
-_GROUP_ROWS = 50_000
+_GROUP_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -120,41 +120,9 @@ def document_nodes(rows: DataFrame, likeness: Likeness) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, doc_key long, n_shingles long, node long, prefix array<long>, sketch binary")
 
 
-def connected(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the pairs of labels are needed to connect what all of them connect, and the
-    labels after that."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while (up := parent.get(x, x)) != x:
-            parent[x] = parent.get(up, up)
-            x = up
-        return x
-
-    needed = []
-    for i, (x, y) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
-        x, y = root(x), root(y)
-        if x != y:
-            parent[max(x, y)] = min(x, y)
-            needed.append(i)
-    new = np.arange(len(label))
-    for x in list(parent):
-        new[x] = root(x)
-    return np.array(needed, dtype=np.int64), new[label]
-
-
-def close_pairs(
-    bucket: np.ndarray, node: np.ndarray, size: np.ndarray, place: np.ndarray, sketch: list[bytes], likeness: Likeness, classes: np.ndarray | None = None
-) -> np.ndarray:
-    """Pairs (smaller node, larger node) inside buckets that pass every filter.
-
-    With `classes`, all pairs between different ones; without, just enough pairs to connect
-    what all of them connect.  Nodes that are connected already are not compared again, so a
-    crowd of near copies leaves one pair for each of them."""
-    names, first, own = np.unique(node, return_index=True, return_inverse=True)
-    label = np.arange(len(names)) if classes is None else np.unique(classes[first], return_inverse=True)[1]
+def close_pairs(bucket: np.ndarray, node: np.ndarray, size: np.ndarray, place: np.ndarray, sketch: list[bytes], likeness: Likeness) -> np.ndarray:
+    """Pairs (smaller node, larger node) inside buckets that pass every filter."""
     order = np.lexsort((size, bucket))
-    own = own[order]
     bucket, node, size, place = bucket[order], node[order], size[order], place[order]
     lengths = np.array([len(s) for s in sketch])[order]
     sketch = [sketch[i] for i in order.tolist()]
@@ -177,21 +145,36 @@ def close_pairs(
         total = size[left] + size[right]
         most = likeness.most_different(total)
         after = np.minimum(size[left] - place[left], size[right] - place[right])
-        can = (total - 2 * after <= most) & (label[own[left]] != label[own[right]])
-        a, b, most, hits = left[can], right[can], most[can], []
+        can = (total - 2 * after <= most) & (node[left] != node[right])
+        a, b, most = left[can], right[can], most[can]
         for n, (row, table) in tables.items():
-            same = np.flatnonzero(lengths[a] == n)
-            for at in np.array_split(same, len(same) * n // (1 << 22) + 1):
+            own = np.flatnonzero(lengths[a] == n)
+            for at in np.array_split(own, len(own) * n // (1 << 24) + 1):
                 apart = np.bitwise_count(table[row[a[at]]] ^ table[row[b[at]]]).sum(axis=1, dtype=np.int64)
-                hits.append(at[apart <= most[at]])
-        hit = np.concatenate(hits) if hits else np.zeros(0, dtype=np.int64)
-        if classes is None and len(hit):
-            needed, label = connected(label, label[own[a[hit]]], label[own[b[hit]]])
-            hit = hit[needed]
-        found.append(np.stack([np.minimum(node[a[hit]], node[b[hit]]), np.maximum(node[a[hit]], node[b[hit]])], axis=1))
+                hit = at[apart <= most[at]]
+                found.append(np.stack([np.minimum(node[a[hit]], node[b[hit]]), np.maximum(node[a[hit]], node[b[hit]])], axis=1))
     return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), dtype=np.int64)
 
 
+def _spanning(pairs: np.ndarray) -> np.ndarray:
+    """Just enough of the pairs to connect what all of them connect."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := parent.get(x, x)) != x:
+            parent[x] = parent.get(up, up)
+            x = up
+        return x
+
+    keep = []
+    for i, (a, b) in enumerate(pairs.tolist()):
+        a, b = root(a), root(b)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+            keep.append(i)
+    return pairs[keep]
+
+
 def _pairs_to_verify(meetings: DataFrame, nodes: DataFrame, likeness: Likeness, groups: int) -> DataFrame:
     """Candidate pairs (a, b).  Without a column class_id in `nodes`, a spanning part of them;
     with it, all whose classes differ."""
@@ -201,8 +184,13 @@ def _pairs_to_verify(meetings: DataFrame, nodes: DataFrame, likeness: Likeness,
 
     def meet(table: pa.Table) -> pa.Table:
         bucket, node, size, place = (table.column(c).to_numpy() for c in ("bucket", "node", "n_shingles", "place"))
-        classes = table.column("class_id").to_numpy() if by_class else None
-        pairs = close_pairs(bucket, node, size, place, table.column("sketch").to_pylist(), likeness, classes)
+        pairs = close_pairs(bucket, node, size, place, table.column("sketch").to_pylist(), likeness)
+        if by_class:
+            names, at = np.unique(node, return_index=True)
+            own = table.column("class_id").to_numpy()[at][np.searchsorted(names, pairs)]
+            pairs = pairs[own[:, 0] != own[:, 1]]
+        else:
+            pairs = _spanning(pairs)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return rows.groupBy("group").applyInArrow(meet, "a long, b long").distinct()

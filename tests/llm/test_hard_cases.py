@@ -68,17 +68,3 @@ def test_archives_of_others_keep_their_headers(spark, tmp_out):
     found = read_records(index.select("archive").distinct(), tmp_out).orderBy("record_id").select("record_id", "url", "payload_bytes")
     assert [tuple(r) for r in found.collect()] == [("<urn:1>", None, len(info)), ("<urn:2>", None, 9)]
     assert index.where(F.col("length") > 0).count() == 2
-
-
-def test_a_crowd_of_near_copies_leaves_few_pairs():
-    import numpy as np
-
-    from gridcast.llm.jaccard_join import Likeness, close_pairs, parity_sketches
-
-    rng = np.random.default_rng(1)
-    n, shared = 3000, rng.integers(0, 2**63, 200, dtype=np.uint64)
-    grams = np.concatenate([np.append(shared, rng.integers(0, 2**63, 3, dtype=np.uint64)) for _ in range(n)])
-    sketches = parity_sketches(grams, np.arange(n + 1) * 203)
-    zero = np.zeros(n, dtype=np.int64)
-    pairs = close_pairs(zero, np.arange(n), zero + 203, zero, sketches, Likeness())
-    assert len(pairs) == n - 1 and len(np.unique(pairs)) == n
