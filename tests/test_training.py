@@ -1,12 +1,15 @@
 """The forecaster: exact fit, use of past values, and one run's forecasts at a time."""
 
+import datetime as dt
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast.models import linear
 from gridcast.plans import inputs, prepare, training
+from gridcast.specs import GridSpec
 
 
 def test_solves_known_parameters():
@@ -20,6 +23,58 @@ def test_solves_known_parameters():
     assert abs(linear.squared_error(sums, found)) < 1e-6
 
 
+def test_surroundings_of_a_map_with_gaps():
+    frame = np.array([[1.0, 2.0, -1.0], [4.0, -1.0, 6.0]])
+    around, filled = linear.surroundings(frame)
+    assert np.allclose(filled, [1, 2, 13 / 4, 4, 13 / 4, 6])  # all cells lie within two steps
+    right, below = linear._AROUND.index((0, 1)), linear._AROUND.index((1, 0))
+    assert around[right].tolist() == [1, 0, 0, 0, 0, 0] and around[below].tolist() == [3, 0, 0, 0, 0, 0]
+    assert (linear.surroundings(np.full((2, 3), -1.0))[1] == -1).all()
+
+
+def test_planted_parameters_are_recovered_and_forecast_the_truth(spark):
+    """Maps of the second day follow from those before by planted weights, the cells around included."""
+    grid, rng, step, leads = GridSpec(n_lat=9, n_lon=8), np.random.default_rng(5), 600, 2
+    start = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    zero = int(start.timestamp())
+    planted = np.zeros(len(linear.FEATURES) + 1)
+    for name, weight in {"x_now": 0.5, "now+0+1": 0.2, "now-1+0": 0.1, "x_same": 0.3, "same+2-2": 0.05, "x_trend": 0.1, "b_z_last": 0.5}.items():
+        planted[linear.FEATURES.index(name)] = weight
+    planted[-1] = 2.0
+    maps = {zero + i * step: rng.uniform(5, 30, (9, 8)) for i in range(145)}
+    drivers = {t: rng.normal(size=4).tolist() for t in range(zero + 144 * step, zero + 200 * step, step)}
+    for at, values in drivers.items():
+        [(_, _, x, _)] = linear.map_inputs(maps, [(at, values)], 1, step)
+        maps[at + step] = (planted @ x).reshape(9, 8)
+    frames = spark.createDataFrame([(dt.datetime.fromtimestamp(t, dt.timezone.utc), m.ravel().tolist()) for t, m in maps.items()], "ts timestamp, values array<double>")
+    origins = [(dt.datetime.fromtimestamp(t, dt.timezone.utc), 7, v, "train" if i < 45 else "validation") for i, (t, v) in enumerate(drivers.items())]
+    origins = spark.createDataFrame(origins, "origin timestamp, batch_id long, drivers array<double>, split string")
+    weights = rng.uniform(1, 2, 72)
+    products = linear.map_products(frames, origins, weights, leads, grid)
+    assert products["train"][0] == 45 * 2 and products["validation"][0] == 11 * 2 - 1  # the last map has no second lead
+    theta = linear.solve(products["train"][2], ridge=1e-13)
+    assert np.allclose(theta[0], planted, atol=1e-4)
+
+    cells = [3, 40, 71]
+    found = linear.forecast(frames, origins, (theta, ["close", "period", "drivers"]), weights, cells, grid)
+    rows = linear.forecast_cells(found, "origin", "lead", "valid_ts", grid=grid).where("lead = 1").collect()
+    assert len(rows) == 3 * len(drivers) and all(r["trend"] is None and r["close"] is not None for r in rows)
+    for r in rows:
+        at = int((r["lat"] - grid.lat_min) * grid.n_lon + (r["lon"] - grid.lon_min) / grid.lon_step)
+        assert at in cells and abs(maps[int(r["valid_ts"].replace(tzinfo=dt.timezone.utc).timestamp())].ravel()[at] - r["pred"]) < 1e-2
+
+
+def test_inputs_that_are_off_have_no_weight():
+    rng = np.random.default_rng(1)
+    rows = rng.normal(size=(300, len(linear.FEATURES) + 2))
+    rows[:, -2] = 1
+    [theta] = linear.solve((rows.T @ rows)[None], inputs=["close", "trend"])
+    on = linear.places(["close", "trend"])
+    assert all(theta[on]) and not any(np.delete(theta[:-1], on))
+    with pytest.raises(ValueError):
+        linear.places(["period"])
+
+
 def test_forecasts_beat_the_day_before_and_belong_to_the_run(spark, data_dir, tmp_out):
     folder = os.path.join(data_dir, "sf0.001")
     log = training.train_forecaster(spark, folder, "first", epochs=4, root=tmp_out)
@@ -31,9 +86,9 @@ def test_forecasts_beat_the_day_before_and_belong_to_the_run(spark, data_dir, tm
 
     scored = training.score_samples(spark, folder, "second", root=tmp_out, epochs=2)
     assert {r[0] for r in scored.select("run_name").distinct().collect()} == {"second"}
-    cells = training.training_cells(spark, folder)
-    assert scored.select("lat", "lon").distinct().count() == cells.select("lat", "lon").distinct().count()
+    assert scored.select("lat", "lon").distinct().count() == len(training.observed_cells(spark, folder))
 
+    cells = inputs.clean_cells(spark, folder)
     truth = cells.where("value > -1").select(F.col("ts").alias("valid_ts"), "lat", "lon", F.col("value").alias("truth"))
     before = cells.where("value > -1").select(F.expr("ts + interval 1 day").alias("valid_ts"), "lat", "lon", F.col("value").alias("before"))
     both = scored.join(truth, ["valid_ts", "lat", "lon"]).join(before, ["valid_ts", "lat", "lon"])
