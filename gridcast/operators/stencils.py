@@ -20,6 +20,7 @@ from gridcast.session import ship_by_value
 from gridcast.specs import DEFAULT_GRID, DEFAULT_TIME, Branch, GridSpec, TimeSpec
 
 _CHUNK = 32  # frames per NumPy step; bounds the k*k-fold window copy to tens of megabytes
+_SORTED = 9  # up to this size, sorting each window is faster than counting
 
 ship_by_value(sys.modules[__name__])
 
@@ -65,21 +66,71 @@ def _frame_batches(batches, n_lat: int, n_lon: int, fn, null_at_or_below: float
         yield pa.RecordBatch.from_arrays([ts, values], names=["ts", "values"])
 
 
+def sorted_medians(block: np.ndarray, size: int) -> np.ndarray:
+    """As `running_medians`, from a partly sorted copy of each window."""
+    mid = size * size // 2
+    return np.partition(_windows(block, size), mid, axis=-1)[..., mid]
+
+
+def running_medians(block: np.ndarray, size: int) -> np.ndarray:
+    """`size` x `size` medians of all cells of (B, H, W) frames, zero outside the grid.
+
+    Every row of every frame has a window that slides along the longitudes and counts the
+    values in it by rank.  A step takes one column of cells in and one out, so the work grows
+    with the window's side and not with its area; counts by range of ranks find the median
+    among them without a pass over all ranks."""
+    b, h, w = block.shape
+    r, mid = size // 2, size * size // 2
+    padded = np.pad(block, ((0, 0), (r, r), (r, r)))
+    flat = padded.reshape(b, -1)
+    order = np.argsort(flat, axis=1)
+    ordered = np.take_along_axis(flat, order, axis=1)
+    place = np.zeros(flat.shape, dtype=np.int64)  # equal values share a rank
+    np.cumsum(ordered[:, 1:] != ordered[:, :-1], axis=1, out=place[:, 1:])
+    ranks, values = np.empty_like(place), np.empty_like(flat)
+    np.put_along_axis(ranks, order, place, axis=1)
+    np.put_along_axis(values, place, ordered, axis=1)
+    ranks = ranks.reshape(padded.shape)
+
+    width = int(np.sqrt(place[:, -1].max())) + 1
+    rows = np.arange(b * h)
+    kind = np.min_scalar_type(-size * size)
+    ranges, counts = np.zeros((b * h, width), dtype=kind), np.zeros((b * h, width * width), dtype=kind)
+    by_range = counts.reshape(b * h, width, width)
+
+    def move(column: int, by: int) -> None:
+        for i in range(size):
+            rank = ranks[:, i : i + h, column].ravel()
+            ranges[rows, rank // width] += by
+            counts[rows, rank] += by
+
+    out = np.empty_like(block)
+    for column in range(w + 2 * r):
+        move(column, 1)
+        if column >= size:
+            move(column - size, -1)
+        if column < size - 1:
+            continue
+        up_to = np.cumsum(ranges, axis=1)
+        found = np.argmax(up_to > mid, axis=1)
+        before = up_to[rows, found] - ranges[rows, found]
+        inside = np.cumsum(by_range[rows, found], axis=1) + before[:, None]
+        rank = found * width + np.argmax(inside > mid, axis=1)
+        out[:, :, column - size + 1] = values[rows // h, rank].reshape(b, h)
+    return out
+
+
 def median_filter(frames: DataFrame, size: int = 7, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """`size` x `size` median of every cell; outside the grid counts as 0, -1 cells take
     part as -1, and a result <= -1 is hidden (null).  Frames keep their layout."""
     if size % 2 != 1:
         raise ValueError("size must be odd")
-    mid = size * size // 2
-
-    def med(block):
-        win = _windows(block, size)
-        return np.partition(win, mid, axis=-1)[..., mid]
 
+    medians = sorted_medians if size <= _SORTED else running_medians
     schema = "ts timestamp, values array<double>"
     n_lat, n_lon = grid.n_lat, grid.n_lon
     return _spread(frames).mapInArrow(
-        lambda it: _frame_batches(it, n_lat, n_lon, med, -1.0), schema
+        lambda it: _frame_batches(it, n_lat, n_lon, lambda block: medians(block, size), -1.0), schema
     )
 
 

@@ -114,3 +114,16 @@ def test_exported_arrays_are_read_back(spark, tmp_out, scheme):
     assert sorted(os.listdir(f"{tmp_out}/arrays")) == ["20150301", "20150302"]
     got = sorted(read_array_files(spark, f"{scheme}{tmp_out}/arrays").select("ts", "kind", "shape", "values").collect())
     assert [tuple(r) for r in got] == [(t, "pred", [2, 2], [1.5, None, -1.0, float(i)]) for i, t in enumerate(times)]
+
+
+@pytest.mark.parametrize("size", range(3, 32, 4))
+def test_running_medians_are_the_medians_of_each_window(size):
+    rng = np.random.default_rng(size)
+    block = np.round(rng.gamma(2, 5, (3, 12, 10)), 1)
+    block[rng.random(block.shape) < 0.3] = -1
+    block[2] = 4.0  # a map of equal values
+    r = size // 2
+    padded = np.pad(block, ((0, 0), (r, r), (r, r)))
+    want = [[[np.median(padded[f, i : i + size, j : j + size]) for j in range(10)] for i in range(12)] for f in range(3)]
+    assert np.array_equal(stencils.running_medians(block, size), want)
+    assert np.array_equal(stencils.sorted_medians(block, size), want)
