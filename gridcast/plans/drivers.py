@@ -10,18 +10,17 @@ from gridcast.operators import drivers as drv
 from gridcast.operators.samples import sample_origins
 from gridcast.plans import inputs
 from gridcast.plans.inputs import job
+from gridcast.session import work_dir
 from gridcast.sources import artifacts
-from gridcast.sources.tables import read_table, write_partitioned
+from gridcast.sources.tables import read_table, stored
 
 
 @job
 def prepare_drivers(spark: SparkSession, folder: str, start=None, end=None, out: str | None = None) -> DataFrame:
-    """One driver row per 5-minute slot, infinities cleaned and gaps filled forward;
-    `out` writes the regular table partitioned by day."""
+    """One driver row per 5-minute slot, infinities cleaned and gaps filled forward; stored by
+    day at `out`."""
     d = drv.prepare_drivers(inputs.raw_drivers(spark, folder), start, end)
-    if out is not None:
-        write_partitioned(d.withColumn("day", F.to_date("ts")), out, ["day"])
-    return d
+    return stored(d.withColumn("day", F.to_date("ts")), out or work_dir(spark, "drivers"), ["day"]).drop("day")
 
 
 @job
@@ -33,11 +32,10 @@ def driver_gaps(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def fit_scaler(spark: SparkSession, folder: str, start=None, end=None, out: str | None = None,
                run_name: str = "drivers") -> DataFrame:
-    """Mean and sample deviation per driver; `out` stores the scaler as a run artifact."""
-    s = drv.fit_scaler(inputs.drivers(spark, folder), start, end)
-    if out is not None:
-        artifacts.save_artifact(s, out, run_name, "scaler")
-    return s
+    """Mean and sample deviation per driver, stored under `out` as a run artifact."""
+    root = out or work_dir(spark, "scaler")
+    artifacts.save_artifact(drv.fit_scaler(inputs.drivers(spark, folder), start, end), root, run_name, "scaler")
+    return artifacts.load_artifact(spark, root, run_name, "scaler")
 
 
 @job

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import cells as cells_ops
 from gridcast.operators import frames as frame_ops
 from gridcast.operators import masks as mask_ops
-from gridcast.operators import stencils
+from gridcast.operators import reports, stencils
 from gridcast.operators.samples import sample_origins
 from gridcast.plans import inputs
 from gridcast.plans.inputs import job
@@ -23,35 +23,33 @@ from gridcast.sources import artifacts
 from gridcast.sources.cells import merge_cells, stored_cells
 from gridcast.sources.observations import quarantine_bad_lines as _quarantine
 from gridcast.sources.observations import write_quarantine
-from gridcast.sources.tables import write_partitioned
+from gridcast.sources.tables import stored
 from gridcast.specs import DEFAULT_SAMPLES
 
 
 @job
 def parse_observations(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Typed rows of every usable raw line; unusable lines go to `quarantine` if given."""
-    if quarantine is not None:
-        write_quarantine(inputs.lines(spark, folder), quarantine)
+    """Typed rows of every usable raw line; unusable lines go to `quarantine`."""
+    write_quarantine(inputs.lines(spark, folder), quarantine or work_dir(spark, "quarantine"))
     return inputs.parsed(spark, folder)
 
 
 @job
 def quarantine_bad_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Every unusable raw line with the reason it was set aside."""
-    if out is not None:
-        write_quarantine(inputs.lines(spark, folder), out)
-    return _quarantine(inputs.lines(spark, folder))
+    """Every unusable raw line with the reason it was set aside, stored at `out`."""
+    path, bad = out or work_dir(spark, "quarantine"), _quarantine(inputs.lines(spark, folder))
+    write_quarantine(inputs.lines(spark, folder), path)
+    return spark.read.schema(bad.schema).parquet(path).select(bad.columns)
 
 
 @job
 def obs_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean cells: one value per time and grid cell, repeats and late lines resolved.
 
-    `out` merges them by key into a stored table and returns all that it then holds."""
-    if out is None:
-        return inputs.clean_cells(spark, folder)
-    merge_cells(inputs.clean_cells(spark, folder), out)
-    return stored_cells(spark, out)
+    They are merged by key into the table at `out`, stored by day; returns all that it then holds."""
+    path = out or work_dir(spark, "cells")
+    merge_cells(inputs.clean_cells(spark, folder), path)
+    return stored_cells(spark, path)
 
 
 @job
@@ -78,13 +76,16 @@ def obs_frames(spark: SparkSession, folder: str) -> DataFrame:
     return frame_ops.obs_frames(inputs.clean_cells(spark, folder))
 
 
+@job
+def latitude_profiles(spark: SparkSession, folder: str, lats=None, times=None, lon_range=None) -> DataFrame:
+    """Observed values along latitudes from west to east, by default all of every observed map."""
+    return reports.latitude_profiles(inputs.frames_observed(spark, folder), lats, times, lon_range)
+
+
 @job
 def frame_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Every slot of the observed span with its presence flag and cell count."""
-    cat = inputs.catalog(spark, folder)
-    if out is not None:
-        write_partitioned(cat, out, ["day"])
-    return cat
+    """Every slot of the observed span with its presence flag and cell count, stored by day at `out`."""
+    return stored(inputs.catalog(spark, folder), out or work_dir(spark, "catalog"), ["day"])
 
 
 @job
@@ -93,26 +94,20 @@ def prepare_frames(spark: SparkSession, folder: str, out: str | None = None,
                    quarantine: str | None = None) -> DataFrame:
     """The whole preparation: raw text to a gap-free 5-minute frame series.
 
-    `cells_out` merges the clean cells into a stored table first, and all else then covers
+    Clean cells are merged into the table at `cells_out` first, and all else then covers
     every cell stored there: a file with late lines of an earlier day completes that day.
-    `out` and `catalog_out` write frames and catalog by day and need `cells_out`, as days
-    are replaced whole; `quarantine` keeps the rejected lines.
+    `out` and `catalog_out` get frames and catalog by day and need `cells_out`, as days
+    are replaced whole; `quarantine` keeps the rejected lines.  Whatever has no path goes to a
+    fresh folder.  Returns the stored frames, to be read before the next run replaces them.
     """
     if (out or catalog_out) and not cells_out:
         raise ValueError("frames and catalog are written from stored cells: give cells_out")
-    if quarantine is not None:
-        write_quarantine(inputs.lines(spark, folder), quarantine)
-    cells = obs_cells(spark, folder)
-    if cells_out is not None:
-        merge_cells(cells, cells_out)
-        cells = materialize(stored_cells(spark, cells_out))
-    cat = frame_ops.frame_catalog(cells)
+    root = work_dir(spark, "prepared")
+    write_quarantine(inputs.lines(spark, folder), quarantine or f"{root}/quarantine")
+    cells = obs_cells(spark, folder, cells_out or f"{root}/cells")
+    cat = stored(frame_ops.frame_catalog(cells), catalog_out or f"{root}/catalog", ["day"])
     frames = frame_ops.prepare_frames(cells, catalog=cat)
-    if catalog_out is not None:
-        write_partitioned(cat, catalog_out, ["day"])
-    if out is not None:
-        write_partitioned(frames.withColumn("day", F.to_date("ts")), out, ["day"])
-    return frames
+    return stored(frames.withColumn("day", F.to_date("ts")), out or f"{root}/frames", ["day"]).drop("day")
 
 
 @job
@@ -241,22 +236,22 @@ def approx_cell_coverage(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def coverage_mask(spark: SparkSession, folder: str, cutoff: float = 80.0, out: str | None = None,
                   run_name: str = "coverage") -> DataFrame:
-    """The 0/1 well-observed mask over the full grid; `out` stores it as a run artifact."""
-    m = inputs.mask(spark, folder, cutoff)
-    if out is not None:
-        artifacts.save_artifact(m, out, run_name, "mask")
-    return m
+    """The 0/1 well-observed mask over the full grid, stored under `out` as a run artifact."""
+    root = out or work_dir(spark, "mask")
+    artifacts.save_artifact(inputs.mask(spark, folder, cutoff), root, run_name, "mask")
+    return artifacts.load_artifact(spark, root, run_name, "mask")
 
 
 @job
 def region_weights(spark: SparkSession, folder: str, lat_rules=None, lon_rules=(),
                    out: str | None = None, run_name: str = "weights") -> DataFrame:
-    """The loss-weight grid, placed over the grid and the observed grid cells."""
+    """The loss-weight grid, placed over the grid and the observed grid cells; stored under `out`
+    as a run artifact."""
     from gridcast.specs import DEFAULT_LAT_WEIGHT_RULES
 
     rules = DEFAULT_LAT_WEIGHT_RULES if lat_rules is None else lat_rules
     template = inputs.clean_cells(spark, folder).select("lat", "lon").distinct()
     w = mask_ops.region_weights(spark, rules, lon_rules, template=template)
-    if out is not None:
-        artifacts.save_artifact(w, out, run_name, "weights")
-    return w
+    root = out or work_dir(spark, "weights")
+    artifacts.save_artifact(w, root, run_name, "weights")
+    return artifacts.load_artifact(spark, root, run_name, "weights")

@@ -9,6 +9,7 @@ from gridcast.functions.time import ts_lit
 from gridcast.operators import samples as smp
 from gridcast.plans import inputs
 from gridcast.plans.inputs import job
+from gridcast.session import work_dir
 from gridcast.specs import DEFAULT_SAMPLES, SampleSpec
 
 
@@ -37,12 +38,11 @@ def sample_schedule(spark: SparkSession, folder: str, spec: SampleSpec = DEFAULT
 @job
 def assemble_samples(spark: SparkSession, folder: str, spec: SampleSpec = DEFAULT_SAMPLES,
                      dropped_out: str | None = None) -> DataFrame:
-    """Training samples with complete frame stacks; `dropped_out` writes the origins
-    dropped for missing frames."""
+    """Training samples with complete frame stacks; the origins dropped for missing frames are
+    reported at `dropped_out`."""
     sched = sample_schedule(spark, folder, spec)
     frames = inputs.frames(spark, folder)
-    if dropped_out is not None:
-        smp.dropped_samples(sched, frames).write.mode("overwrite").parquet(dropped_out)
+    smp.dropped_samples(sched, frames).write.mode("overwrite").parquet(dropped_out or work_dir(spark, "dropped-samples"))
     return smp.assemble_samples(sched, frames, spec)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridcast.plans.reference_sql import _ACTIVITY, _ALIGNED, _CELLS, _DRIVERS, _with
+from gridcast.plans.reference_sql import _ACTIVITY, _ALIGNED, _CELLS, _DRIVERS, _FORECASTS, _GRID, _with
 
 _PAIRED = r""",
 paired AS (
@@ -117,6 +117,57 @@ g AS (
 SELECT *, CAST(sum(n_new) OVER (PARTITION BY day ORDER BY file_name) AS BIGINT) AS n_cells FROM g"""
 
 
+VERIFICATION_REPORT = _BANDED + "," + _ACTIVITY + r""",
+parts AS (
+  SELECT run_name, rel_err, base_rel_err, 'all' AS report, 0 AS part FROM paired
+  UNION ALL SELECT run_name, rel_err, base_rel_err, 'lead', pred_minute FROM paired
+  UNION ALL SELECT run_name, rel_err, base_rel_err, 'band', ceil(lat / 10) * 10 FROM paired
+  UNION ALL SELECT run_name, rel_err, base_rel_err, 'hour', ceil((hour(valid_ts) * 60 + minute(valid_ts)) / 60.0) - 1 FROM paired
+            WHERE ceil((hour(valid_ts) * 60 + minute(valid_ts)) / 60.0) - 1 IN (0, 2, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22)
+  UNION ALL SELECT run_name, rel_err, base_rel_err, 'activity', band_lo FROM paired
+            JOIN activity ON ts = date_trunc('hour', valid_ts) JOIN bands ON level >= band_lo AND level < band_hi
+)
+SELECT run_name, report, CAST(part AS INTEGER) AS part, median(rel_err) AS model_err, median(base_rel_err) AS base_err,
+       median(base_rel_err) / median(rel_err) AS skill, count(*) AS n
+FROM parts GROUP BY ALL"""
+
+LATITUDE_PROFILES = _with(_CELLS, _GRID) + r"""
+SELECT ts, g.lat, list(value ORDER BY g.lon) AS "values", CAST(count(value) AS INTEGER) AS n_cells, median(value) AS median,
+       min(g.lon) FILTER (WHERE value = top) AS peak_lon
+FROM (SELECT DISTINCT ts FROM cells) t CROSS JOIN grid g
+LEFT JOIN cells c USING (ts, lat, lon)
+LEFT JOIN (SELECT ts, lat, max(value) AS top FROM cells JOIN grid USING (lat, lon) GROUP BY ALL) m USING (ts, lat)
+GROUP BY ts, g.lat HAVING count(value) > 0"""
+
+BLEND_RUNS = _with(_CELLS, _FORECASTS) + r""",
+votes AS (
+  SELECT run_name, valid_ts, lat, lon, greatest(pred, 0) AS pred FROM fc WHERE pred > -0.5 AND NOT isnan(pred)
+  QUALIFY row_number() OVER (PARTITION BY run_name, valid_ts, lat, lon ORDER BY lead) = 1
+)
+SELECT valid_ts, votes.lat, votes.lon, CAST(count(*) AS INTEGER) AS n_runs, median(pred) AS pred, min(pred) AS low, max(pred) AS high, value AS truth,
+       CASE WHEN value <> 0 THEN abs(median(pred) - value) / abs(value) END AS rel_err,
+       avg(CASE WHEN value <> 0 THEN abs(pred - value) / abs(value) END) AS runs_err
+FROM votes LEFT JOIN cells ON ts = valid_ts AND cells.lat = votes.lat AND cells.lon = votes.lon
+GROUP BY valid_ts, votes.lat, votes.lon, value"""
+
+FORECAST_INTERVALS = _with(_ALIGNED) + r""",
+origins AS (
+  SELECT run_name, origin, row_number() OVER (PARTITION BY run_name ORDER BY origin) <= round_even(0.8 * count(*) OVER (PARTITION BY run_name), 0) AS fits
+  FROM (SELECT DISTINCT run_name, origin FROM fc)
+),
+ratios AS (
+  SELECT run_name, CAST((lead - 1) * 10 AS INTEGER) AS pred_minute, fits, truth / pred AS ratio
+  FROM masked JOIN origins USING (run_name, origin) WHERE pred > 0 AND truth > 0
+),
+ranges AS (
+  SELECT run_name, pred_minute, quantile_cont(ratio, 0.1) AS low, quantile_cont(ratio, 0.9) AS high, count(*) AS n_fit
+  FROM ratios WHERE fits GROUP BY ALL
+)
+SELECT g.run_name, g.pred_minute, low, high, n_fit, count(ratio) AS n_check,
+       avg(CASE WHEN ratio IS NOT NULL THEN CAST(ratio BETWEEN low AND high AS INTEGER) END) AS coverage
+FROM ranges g LEFT JOIN (SELECT * FROM ratios WHERE NOT fits) r USING (run_name, pred_minute) GROUP BY ALL"""
+
+
 def scorecard_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL that gives the same rows."""
     return {
@@ -127,4 +178,8 @@ def scorecard_sql() -> dict[str, str]:
         "frame_gap_fill_audit": FRAME_GAP_FILL_AUDIT,
         "driver_response": DRIVER_RESPONSE,
         "archive_updates": ARCHIVE_UPDATES,
+        "verification_report": VERIFICATION_REPORT,
+        "latitude_profiles": LATITUDE_PROFILES,
+        "blend_runs": BLEND_RUNS,
+        "forecast_intervals": FORECAST_INTERVALS,
     }

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridcast.operators import reports
 from gridcast.operators import scorecards as cards
 from gridcast.operators.activity import storm_events
 from gridcast.plans import inputs
 from gridcast.plans.inputs import job
-from gridcast.session import materialize
+from gridcast.session import materialize, work_dir
+from gridcast.sources.tables import write_partitioned
 
 
 def _paired(spark: SparkSession, folder: str, banded: bool = True) -> DataFrame:
@@ -38,3 +43,34 @@ def storm_scorecard(spark: SparkSession, folder: str, threshold: float = -50.0)
 def head_to_head_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every two runs compared on the forecasts that both made."""
     return cards.head_to_head_runs(inputs.kept_rows(spark, folder))
+
+
+@job
+def verification_report(spark: SparkSession, folder: str, lon_range=None, lat_range=None, time_range=None) -> DataFrame:
+    """Model and baseline error overall, by lead, latitude band, time of day and storm band, for
+    a region and a period of valid times (all by default, ends included)."""
+    rows = reports.select_rows(_paired(spark, folder), lon_range, lat_range, time_range)
+    return reports.verification_report(rows, inputs.activity(spark, folder))
+
+
+@job
+def blend_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All runs blended into one forecast per valid time and cell, stored by valid day under `out`."""
+    path = out or work_dir(spark, "blend")
+    blended = reports.blend_runs(inputs.fused_forecasts(spark, folder), inputs.clean_cells(spark, folder))
+    write_partitioned(blended.withColumn("day", F.to_date("valid_ts")), path, ["day"])
+    return spark.read.schema(blended.schema).parquet(path)
+
+
+@job
+def forecast_intervals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How far observations stray from each run's forecasts by lead, and how well that holds later.
+
+    `out` (default: a fresh folder) gets the ranges and every forecast above 0 beside its own."""
+    root = out or work_dir(spark, "intervals")
+    forecasts = inputs.fused_forecasts(spark, folder)
+    ranges = materialize(reports.forecast_intervals(forecasts, inputs.aligned(spark, folder), inputs.mask(spark, folder)))
+    write_partitioned(ranges, os.path.join(root, "ranges"), ["run_name"])
+    stored = reports.with_ranges(forecasts, ranges).withColumn("day", F.to_date("valid_ts"))
+    write_partitioned(stored, os.path.join(root, "forecasts"), ["run_name", "day"])
+    return ranges

@@ -17,19 +17,19 @@ from gridcast.operators import runs as run_ops
 from gridcast.operators import verify as v
 from gridcast.plans import inputs
 from gridcast.plans.inputs import job
-from gridcast.sources.forecasts import merge_forecasts
-from gridcast.session import work_dir
+from gridcast.sources.forecasts import merge_forecasts, stored_forecasts
+from gridcast.session import materialize, work_dir
 from gridcast.sinks import write_error_stats
 from gridcast.sources.tables import write_partitioned
 
 
 @job
 def ingest_forecasts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The deduplicated forecast table; `out` merges the raw rows by key into a stored table
-    written by run and day."""
-    if out is not None:
-        merge_forecasts(inputs.raw_forecasts(spark, folder), out)
-    return inputs.forecasts(spark, folder)
+    """The deduplicated forecast table: the raw rows merged by key into the table at `out`, which
+    is stored by run and day.  Returns all that it then holds."""
+    path = out or work_dir(spark, "forecasts")
+    merge_forecasts(inputs.raw_forecasts(spark, folder), path)
+    return stored_forecasts(spark, path)
 
 
 @job
@@ -76,10 +76,9 @@ def branch_outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def error_by_lead(spark: SparkSession, folder: str, stat: str = "median", out: str | None = None) -> DataFrame:
-    """Flagship statistics per run and lead; `out` saves one CSV with header per run."""
-    res = v.error_by_lead(inputs.aligned(spark, folder), inputs.mask(spark, folder), inputs.bounds(spark, folder), stat)
-    if out is not None:
-        write_error_stats(res, out)
+    """Flagship statistics per run and lead, saved under `out` as one CSV with header per run."""
+    res = materialize(v.error_by_lead(inputs.aligned(spark, folder), inputs.mask(spark, folder), inputs.bounds(spark, folder), stat))
+    write_error_stats(res, out or work_dir(spark, "error-by-lead"))
     return res
 
 
@@ -87,9 +86,8 @@ def error_by_lead(spark: SparkSession, folder: str, stat: str = "median", out: s
 def baseline_error_by_lead(spark: SparkSession, folder: str, stat: str = "median", out: str | None = None) -> DataFrame:
     """The flagship statistics for the persistence baseline on each run's cells and times."""
     rows = inputs.baseline_kept_rows(spark, folder)
-    res = v.lead_stats(rows, ["run_name", "pred_minute"], stat)
-    if out is not None:
-        write_error_stats(res, out)
+    res = materialize(v.lead_stats(rows, ["run_name", "pred_minute"], stat))
+    write_error_stats(res, out or work_dir(spark, "baseline-error-by-lead"))
     return res
 
 

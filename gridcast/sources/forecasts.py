@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.time import add_minutes
@@ -66,8 +66,16 @@ def merge_forecasts(new_raw: DataFrame, table_path: str, time: TimeSpec = DEFAUL
         old = old.join(touched, ["run_name", "day"], "left_semi").select(*FORECAST_COLUMNS)
         merged = _dedupe_ingested(old.unionByName(new))
     else:
-        merged = new
+        write_partitioned(new, table_path, ["run_name", "day"])
+        return
     stage = work_dir(spark, "forecast-merge")
     merged.write.mode("overwrite").parquet(stage)
     write_partitioned(spark.read.parquet(stage), table_path, ["run_name", "day"])
     remove_own(spark, stage)
+
+
+def stored_forecasts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The forecasts merged so far."""
+    value = "double"
+    kinds = {"run_name": "string", "origin": "timestamp", "lead": "int", "valid_ts": "timestamp", "day": "date"}
+    return spark.read.schema(", ".join(f"{c} {kinds.get(c, value)}" for c in FORECAST_COLUMNS)).parquet(table_path).select(FORECAST_COLUMNS)

@@ -28,3 +28,9 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parq
         df.write.mode("overwrite").partitionBy(*partition_cols).format(fmt).options(**options).save(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+
+def stored(df: DataFrame, path: str, partition_cols) -> DataFrame:
+    """Write `df` as :func:`write_partitioned` does and return all rows that `path` then holds."""
+    write_partitioned(df, path, partition_cols)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from gridcast.operators.losses import loss_history
-from gridcast.plans import logs, prepare, verification
+from gridcast.plans import inputs, logs, prepare, verification
 from gridcast.sources import artifacts
 from gridcast.sources.forecasts import merge_forecasts
 from gridcast.sources.observations import parse_observations, read_observation_text
@@ -58,9 +58,10 @@ def test_frames_and_catalog_written_by_day(spark, data_dir, tmp_out):
     folder = os.path.join(data_dir, "sf0.001")
     fo, co, qo = (os.path.join(tmp_out, x) for x in ("frames", "catalog", "quarantine"))
     kept = os.path.join(tmp_out, "kept")
-    f = prepare.prepare_frames(spark, folder, out=fo, cells_out=kept, catalog_out=co, quarantine=qo)
-    prepare.prepare_frames(spark, folder, out=fo, cells_out=kept, catalog_out=co, quarantine=qo)
-    assert spark.read.parquet(fo).count() == f.count()
+    first = prepare.prepare_frames(spark, folder, out=fo, cells_out=kept, catalog_out=co, quarantine=qo).count()
+    again = prepare.prepare_frames(spark, folder, out=fo, cells_out=kept, catalog_out=co, quarantine=qo)
+    assert spark.read.parquet(fo).count() == first
+    assert rows_of_spark(again.drop("values")) == rows_of_spark(inputs.frames(spark, folder).drop("values"))
     assert spark.read.parquet(co).count() == spark.read.parquet(co).select("ts").distinct().count()
 
 
@@ -103,7 +104,7 @@ def test_artifacts_round_trip(spark, data_dir, tmp_out):
     folder = os.path.join(data_dir, "sf0.001")
     m = prepare.coverage_mask(spark, folder, out=tmp_out, run_name="r1")
     back = artifacts.load_artifact(spark, tmp_out, "r1", "mask")
-    assert rows_of_spark(back.select("lat", "lon", "mask")) == rows_of_spark(m)
+    assert rows_of_spark(back.select("lat", "lon", "mask")) == rows_of_spark(m) == rows_of_spark(inputs.mask(spark, folder))
 
 
 def test_text_reader_matches_stored_lines(spark, data_dir, tmp_out):
