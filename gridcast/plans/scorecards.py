@@ -13,7 +13,7 @@ from gridcast.operators.activity import storm_events
 from gridcast.plans import inputs
 from gridcast.plans.inputs import job
 from gridcast.session import materialize, work_dir
-from gridcast.sources.tables import write_partitioned
+from gridcast.sources.tables import stored, write_partitioned
 
 
 def _paired(spark: SparkSession, folder: str, banded: bool = True) -> DataFrame:
@@ -56,10 +56,8 @@ def verification_report(spark: SparkSession, folder: str, lon_range=None, lat_ra
 @job
 def blend_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """All runs blended into one forecast per valid time and cell, stored by valid day under `out`."""
-    path = out or work_dir(spark, "blend")
     blended = reports.blend_runs(inputs.fused_forecasts(spark, folder), inputs.clean_cells(spark, folder))
-    write_partitioned(blended.withColumn("day", F.to_date("valid_ts")), path, ["day"])
-    return spark.read.schema(blended.schema).parquet(path)
+    return stored(blended.withColumn("day", F.to_date("valid_ts")), out or work_dir(spark, "blend"), ["day"]).drop("day")
 
 
 @job
@@ -71,6 +69,6 @@ def forecast_intervals(spark: SparkSession, folder: str, out: str | None = None)
     forecasts = inputs.fused_forecasts(spark, folder)
     ranges = materialize(reports.forecast_intervals(forecasts, inputs.aligned(spark, folder), inputs.mask(spark, folder)))
     write_partitioned(ranges, os.path.join(root, "ranges"), ["run_name"])
-    stored = reports.with_ranges(forecasts, ranges).withColumn("day", F.to_date("valid_ts"))
-    write_partitioned(stored, os.path.join(root, "forecasts"), ["run_name", "day"])
+    ranged = reports.with_ranges(forecasts, ranges).withColumn("day", F.to_date("valid_ts"))
+    write_partitioned(ranged, os.path.join(root, "forecasts"), ["run_name", "day"])
     return ranges
