@@ -5,12 +5,13 @@ pieces again and again.  Here a keyed hash of the seed and of the pair's place d
 whether a candidate merge is skipped, so one seed always gives one segmentation, other
 seeds give others, and every segmentation decodes to the same text.
 
-Texts are cut at spaces and line ends, which no piece crosses; many units are segmented
-together in NumPy.  With dropout every occurrence of a unit is segmented for itself.
+Texts are cut at spaces and line ends, which no piece crosses; many short units are segmented
+together in NumPy, while a long one, as in text without spaces, has an agenda of its own.  With dropout every occurrence of a unit is segmented for itself.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,6 +33,9 @@ _FREE = np.int64(-1)
 _UNIT_BYTES = 1 << 20
 #: Bytes of the units that are segmented together, unless one is longer.
 _SEGMENT_BYTES = 256 << 10
+#: Units of more code points than this are segmented by an agenda.
+_LONG_UNIT = 256
+_ALL_BITS = (1 << 64) - 1
 
 
 @dataclass
@@ -46,11 +50,19 @@ class Vocabulary:
     byte_ids: np.ndarray
     piece_bytes: np.ndarray
     piece_ends: np.ndarray
+    _merges: dict[int, tuple[int, int]] | None = None
 
     @property
     def size(self) -> int:
         return len(self.piece_ends) - 1
 
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """The table of merges as a dictionary: pair -> (rank, piece)."""
+        if self._merges is None:
+            used = np.flatnonzero(self.pairs != _FREE)
+            self._merges = dict(zip(self.pairs[used].tolist(), zip(self.ranks[used].tolist(), self.merged[used].tolist(), strict=True), strict=True))
+        return self._merges
+
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
     return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
@@ -113,10 +125,50 @@ def find_pairs(vocab: Vocabulary, pairs: np.ndarray) -> tuple[np.ndarray, np.nda
     return slots, found
 
 
+def _mixed_number(x: int) -> int:
+    """`_mixed` of one number."""
+    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & _ALL_BITS
+    x = (x ^ (x >> 27)) * 0x94D049BB133111EB & _ALL_BITS
+    return x ^ (x >> 31)
+
+
+def segment_by_agenda(vocab: Vocabulary, symbols: list[int], key: int, limit: int) -> list[int]:
+    """The pieces of one unit: of all candidate merges on the agenda, the best-scored and leftmost
+    is taken, and the pairs it forms with its neighbours are added.
+
+    A candidate whose keyed hash is below `limit` is skipped.  The work grows with n log n."""
+    merges, symbols, n = vocab.merges(), list(symbols), len(symbols)
+    before, after = list(range(-1, n)), list(range(1, n + 1))
+    agenda: list[tuple[int, int, int, int, int]] = []
+
+    def offer(left: int, right: int) -> None:
+        found = merges.get(symbols[left] << int(_SHIFT) | symbols[right])
+        if found is None:
+            return
+        end = after[right]
+        if limit and _mixed_number(key ^ _mixed_number((left << 42 | right << 21 | end) + 1 & _ALL_BITS)) < limit:
+            return
+        heapq.heappush(agenda, (found[0], left, right, end, found[1]))
+
+    for i in range(n - 1):
+        offer(i, i + 1)
+    while agenda:
+        _, left, right, end, piece = heapq.heappop(agenda)
+        if symbols[left] < 0 or after[left] != right or after[right] != end:
+            continue  # one of the two has been merged meanwhile
+        symbols[left], symbols[right], after[left] = piece, -1, end
+        before[end] = left
+        if before[left] >= 0:
+            offer(before[left], left)
+        if end < n:
+            offer(left, end)
+    return [s for s in symbols if s >= 0]
+
+
 def segment(vocab: Vocabulary, points: np.ndarray, first: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of units of code points, and each unit's first piece.
 
-    In every round each unit joins its best pairs that the keyed hash does not skip; pairs
+    Long units go through `segment_by_agenda`; in every round each other unit joins its best pairs that the keyed hash does not skip; pairs
     of equal score are joined from the left."""
     symbols = vocab.char_ids[points].astype(np.int64)
     symbols = np.where(symbols < 0, vocab.size + points, symbols)
@@ -124,6 +176,13 @@ def segment(vocab: Vocabulary, points: np.ndarray, first: np.ndarray, keys: np.n
     starts = np.arange(len(points))
     limit = np.uint64(min(dropout * 2.0**64, 2.0**64 - 2048))
     done: list[tuple[np.ndarray, np.ndarray]] = []
+    long = np.diff(first) > _LONG_UNIT
+    for unit in np.flatnonzero(long):
+        pieces = segment_by_agenda(vocab, symbols[first[unit] : first[unit + 1]].tolist(), int(keys[unit]), int(limit) if dropout > 0 else 0)
+        done.append((np.full(len(pieces), unit), np.array(pieces, dtype=np.int64)))
+    if long.any():
+        short = ~long[units]
+        symbols, units, starts = symbols[short], units[short], starts[short]
     while len(symbols):
         ranks = np.full(len(symbols), _NONE)
         at, joins = find_pairs(vocab, symbols[:-1] << _SHIFT | symbols[1:])

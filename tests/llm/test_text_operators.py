@@ -282,3 +282,17 @@ def test_roots_of_long_threads_match_a_walk_up_the_links(spark):
         expected[message] = (root, depth)
     found = conversation_roots(spark.createDataFrame(list(parents.items()), "message_id long, parent_id long"))
     assert {r["message_id"]: (r["conversation_id"], r["depth"]) for r in found.collect()} == expected
+
+
+@pytest.mark.parametrize("dropout", [0, 0.2])
+def test_long_units_are_cut_as_short_ones(monkeypatch, dropout):
+    """The agenda and the joint rounds give the same pieces, on text without spaces as well."""
+    vocab, rng = merge_dropout.load_vocabulary(), np.random.default_rng(3)
+    words = ["international", "the", "ing", "data", "\u6771\u4eac", "\u00e9t\u00e9", "x1", "aaaa", "ation"]  # made up for the test
+    texts = pa.array(["".join(rng.choice(words, n)) for n in (1, 5, 60, 400, 3000)] + ["a" * 999, ""])
+    found = []
+    for limit in (0, 1 << 40):
+        monkeypatch.setattr(merge_dropout, "_LONG_UNIT", limit)
+        found.append(merge_dropout.encode(vocab, texts, dropout, 7))
+        assert merge_dropout.decode(vocab, *found[-1]).to_pylist() == texts.to_pylist()
+    assert all(np.array_equal(a, b) for a, b in zip(*found, strict=True))
