@@ -117,7 +117,8 @@ def error_quantiles_approx(spark: SparkSession, folder: str, out: str | None = N
 def stored_error_quantiles(spark: SparkSession, path: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
     """Percentiles per run and lead over the days from `first_day` to `last_day`, from the
     sketches stored at `path`; forecasts and observations are not read."""
-    sketches = spark.read.parquet(path)
+    # a period without scored rows has no files to take the columns from
+    sketches = spark.read.schema("run_name string, pred_minute int, sketch binary, n long, day date").parquet(path)
     for day, keeps in ((first_day, F.col("day") >= F.lit(first_day)), (last_day, F.col("day") <= F.lit(last_day))):
         sketches = sketches.where(keeps) if day else sketches
     return v.sketched_quantiles(sketches, ["run_name", "pred_minute"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import losses, verify
 from gridcast.plans import verification
 from gridcast.sources.arrays import read_array_files, write_npy_frames
+from gridcast.sources.tables import write_partitioned
 
 
 @pytest.mark.parametrize("spread", [0.002, 0.2, 5.0])
@@ -58,6 +59,14 @@ def test_stored_sketches_answer_for_any_period(spark, data_dir, tmp_out):
             assert low - 0.01 * len(x) - 1 <= math.ceil(p * len(x)) <= high + 0.01 * len(x) + 1
 
 
+def test_sketches_of_a_period_without_scored_rows(spark, tmp_out):
+    rows = spark.createDataFrame([], "run_name string, pred_minute int, valid_ts timestamp, rel_err double")
+    path = os.path.join(tmp_out, "sketches")
+    write_partitioned(verify.error_sketches(rows, ["run_name", "pred_minute"]), path, ["day"])
+    found = verification.stored_error_quantiles(spark, path, "2015-03-01")
+    assert found.columns == ["run_name", "pred_minute", "p10", "p50", "p90", "n"] and found.count() == 0
+
+
 def test_a_day_of_arrays_opens_no_other_day(spark, tmp_out):
     noon = dt.datetime(2015, 3, 1, 12)
     frames = spark.createDataFrame([(noon + dt.timedelta(hours=12 * i), [float(i)] * 4) for i in range(6)], "ts timestamp, values array<double>")
