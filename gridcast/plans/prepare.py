@@ -131,7 +131,8 @@ def movie_frames(spark: SparkSession, folder: str, times=None, size: int = 7) ->
         frames = frame_ops.at_times(frames, times)
     scale = materialize(frame_ops.value_range(frames))
     smooth = frame_ops.reorient_frames(stencils.median_filter(frames, size), flip_rows=True)
-    numbers = frame_ops.numbered_frames(frames.select("ts"))
+    # the times are the small side, which Spark can't tell from the size of the raw text
+    numbers = frame_ops.numbered_frames(frames.select("ts")).hint("shuffle_hash")
     return smooth.join(numbers, "ts").select(
         "frame_no", "ts", "values", scale.select("min_value").scalar().alias("scale_min"), scale.select("max_value").scalar().alias("scale_max")
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators import losses, verify
-from gridcast.plans import verification
+from gridcast.plans import prepare, verification
 from gridcast.sources.arrays import read_array_files, write_npy_frames
 from gridcast.sources.tables import write_partitioned
 
@@ -67,6 +67,22 @@ def test_sketches_of_a_period_without_scored_rows(spark, tmp_out):
     assert found.columns == ["run_name", "pred_minute", "p10", "p50", "p90", "n"] and found.count() == 0
 
 
+def test_movie_maps_are_never_broadcast(spark, tmp_out, capsys):
+    lines = [("tec-medFilt-20150301.txt", i, f"20150301 {5 * i} 45.00 292.00 {i + 1}.5 1.00 2.00") for i in range(3)]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(os.path.join(tmp_out, "tec_obs_lines.parquet"))
+    movie = prepare.movie_frames(spark, tmp_out)
+    capsys.readouterr()
+    movie.explain()
+    plan = capsys.readouterr().out.splitlines()
+    smoothing = next(i for i, x in enumerate(plan) if "MapInArrow" in x)
+    above, depth = [], len(plan[smoothing])
+    for x in reversed(plan[: smoothing + 1]):
+        if (at := len(x) - len(x.lstrip(" :+-"))) < depth:
+            above, depth = [*above, x], at
+    assert len(above) > 3 and not any("BroadcastExchange" in x for x in above)
+    assert [r["frame_no"] for r in movie.orderBy("ts").collect()] == [0, 1, 2]
+
+
 def test_a_day_of_arrays_opens_no_other_day(spark, tmp_out):
     noon = dt.datetime(2015, 3, 1, 12)
     frames = spark.createDataFrame([(noon + dt.timedelta(hours=12 * i), [float(i)] * 4) for i in range(6)], "ts timestamp, values array<double>")
