@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.runs import run_config_columns, run_int_token
+from gridcast.sources.tables import dealt
 
 
 def run_catalog(forecasts_raw: DataFrame, losses_raw: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def run_catalog(forecasts_raw: DataFrame, losses_raw: DataFrame) -> DataFrame:
 def validate_forecasts(raw: DataFrame) -> DataFrame:
     """Per run and origin: rows, keys, leads, cells, conflicting keys, keys flagged missing
     (largest pred <= -0.5) and completeness against the run's ``otec`` leads."""
-    per_key = raw.groupBy("run_name", "origin", "lead", "mlat", "mlon").agg(
+    rows = dealt(raw.select("run_name", "origin", "lead", "mlat", "mlon", "pred"), "run_name", "origin")
+    per_key = rows.groupBy("run_name", "origin", "lead", "mlat", "mlon").agg(
         F.count("*").alias("_rows"), F.min("pred").alias("_lo"), F.max("pred").alias("_hi")
     )
     g = per_key.groupBy("run_name", "origin").agg(

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators import losses, verify
+from gridcast.operators import losses, runs, verify
 from gridcast.plans import prepare, verification
 from gridcast.sources.arrays import read_array_files, write_npy_frames
-from gridcast.sources.tables import write_partitioned
+from gridcast.sources.forecasts import RAW_FORECAST_SCHEMA
+from gridcast.sources.tables import dealt, write_partitioned
 
 
 @pytest.mark.parametrize("spread", [0.002, 0.2, 5.0])
@@ -83,6 +84,19 @@ def test_movie_maps_are_never_broadcast(spark, tmp_out, capsys):
     assert [r["frame_no"] for r in movie.orderBy("ts").collect()] == [0, 1, 2]
 
 
+def test_parts_have_a_fixed_size_whatever_the_table(spark):
+    for n in (0, 50_000, 200_000):
+        parts = dealt(spark.range(n), "id", part_rows=10_000).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in parts) == n and all(r["count"] < 12_000 for r in parts)
+
+
+@pytest.mark.parametrize("job", [runs.validate_forecasts])
+def test_forecasts_are_dealt_before_they_are_grouped(spark, capsys, job):
+    job(spark.createDataFrame([], RAW_FORECAST_SCHEMA)).explain()
+    first_steps = capsys.readouterr().out.rsplit("Exchange", 1)
+    assert len(first_steps) == 2 and "Aggregate" not in first_steps[1]
+
+
 def test_a_day_of_arrays_opens_no_other_day(spark, tmp_out):
     noon = dt.datetime(2015, 3, 1, 12)
     frames = spark.createDataFrame([(noon + dt.timedelta(hours=12 * i), [float(i)] * 4) for i in range(6)], "ts timestamp, values array<double>")
