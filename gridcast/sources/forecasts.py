@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.time import add_minutes
 from gridcast.session import path_exists, remove_own, work_dir
-from gridcast.sources.tables import write_partitioned
+from gridcast.sources.tables import dealt, write_partitioned
 from gridcast.specs import DEFAULT_TIME, TimeSpec
 
 RAW_FORECAST_SCHEMA = (
@@ -23,21 +23,25 @@ def ingest_forecasts(raw: DataFrame, time: TimeSpec = DEFAULT_TIME) -> DataFrame
 
     Re-runs append whole origins again, some with a changed forecast; keeping the largest
     is order-free, so appending copies changes nothing.  Copies tied on ``pred`` are
-    settled by the branch outputs (nulls lowest), so one whole copy always wins.  The
-    aggregation combines map-side.  ``valid_ts`` is origin + lead steps and ``day``
-    its UTC date.  Branch outputs that `raw` lacks are left out, which changes no ``pred``.
+    settled by the branch outputs (nulls lowest), so one whole copy always wins.  ``valid_ts``
+    is origin + lead steps and ``day`` its UTC date.  Branch outputs that `raw` lacks are left
+    out, which changes no ``pred``.
+
+    Rows are dealt by valid time and cell, in parts of a fixed size: all copies of a key meet
+    there, and so do the forecasts of all runs for the observation they are compared with.
     """
     values = [c for c in ("pred", "close", "period", "trend") if c in raw.columns]
-    copies = raw.groupBy("run_name", "origin", "lead", F.col("mlat").alias("lat"), F.col("mlon").alias("lon"))
+    valid = add_minutes(F.col("origin"), F.col("lead") * time.lead_minutes)
+    rows = raw.select("run_name", "origin", "lead", F.col("mlat").alias("lat"), F.col("mlon").alias("lon"), valid.alias("valid_ts"), *values)
+    copies = dealt(rows, "valid_ts", "lat", "lon").groupBy(*FORECAST_KEY, "valid_ts")
     if values == ["pred"]:
         g = copies.agg(F.max("pred").alias("pred"))  # a plain number stays in the fast hash aggregation
     else:
-        g = copies.agg(F.max(F.struct(*values)).alias("_best")).select(*FORECAST_KEY, "_best.*")
-    valid = add_minutes(F.col("origin"), F.col("lead") * time.lead_minutes)
+        g = copies.agg(F.max(F.struct(*values)).alias("_best")).select(*FORECAST_KEY, "valid_ts", "_best.*")
     return g.select(
         *FORECAST_KEY,
-        valid.alias("valid_ts"),
-        F.to_date(valid).alias("day"),
+        "valid_ts",
+        F.to_date("valid_ts").alias("day"),
         *values,
     )
 

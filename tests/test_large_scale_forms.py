@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import losses, runs, verify
 from gridcast.plans import prepare, verification
 from gridcast.sources.arrays import read_array_files, write_npy_frames
-from gridcast.sources.forecasts import RAW_FORECAST_SCHEMA
+from gridcast.sources.forecasts import RAW_FORECAST_SCHEMA, ingest_forecasts
 from gridcast.sources.tables import dealt, write_partitioned
 
 
@@ -90,7 +90,7 @@ def test_parts_have_a_fixed_size_whatever_the_table(spark):
         assert sum(r["count"] for r in parts) == n and all(r["count"] < 12_000 for r in parts)
 
 
-@pytest.mark.parametrize("job", [runs.validate_forecasts])
+@pytest.mark.parametrize("job", [ingest_forecasts, runs.validate_forecasts])
 def test_forecasts_are_dealt_before_they_are_grouped(spark, capsys, job):
     job(spark.createDataFrame([], RAW_FORECAST_SCHEMA)).explain()
     first_steps = capsys.readouterr().out.rsplit("Exchange", 1)
