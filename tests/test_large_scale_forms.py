@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators import losses, runs, verify
+from gridcast.operators import losses, runs, samples, verify
 from gridcast.plans import prepare, verification
 from gridcast.sources.arrays import read_array_files, write_npy_frames
 from gridcast.sources.forecasts import RAW_FORECAST_SCHEMA, ingest_forecasts
 from gridcast.sources.tables import dealt, write_partitioned
+from gridcast.specs import Branch, SampleSpec
 
 
 @pytest.mark.parametrize("spread", [0.002, 0.2, 5.0])
@@ -97,6 +98,23 @@ def test_forecasts_are_dealt_before_they_are_grouped(spark, capsys, job):
     assert len(first_steps) == 2 and "Aggregate" not in first_steps[1]
 
 
+def test_samples_are_stacked_in_arrow(spark, capsys):
+    start, slot = dt.datetime(2015, 3, 1), dt.timedelta(minutes=5)
+    spec = SampleSpec(closeness=Branch("closeness", 1, 2), period=Branch("period", 3, 1), trend=Branch("trend", 1, 1, on=False), target=Branch("target", 1, 2))
+    origins = spark.createDataFrame([(i // 2, start + i * slot) for i in range(4)], "batch_id long, origin timestamp")
+    frames = spark.createDataFrame([(start + i * slot, [float(i), -1.0]) for i in range(5)], "ts timestamp, values array<double>")
+    found = samples.assemble_samples(samples.sample_schedule(origins, spec), frames, spec)
+    capsys.readouterr()
+    found.explain()
+    assert "InArrow" in capsys.readouterr().out
+    rows = {r["origin"]: r.asDict() for r in found.collect()}
+    # the first origin lacks the map before it, the last one the second map after it
+    assert sorted(rows) == [start + slot, start + 2 * slot]
+    assert rows[start + slot] == {
+        "origin": start + slot, "batch_id": 0, "closeness": [[1.0, -1.0], [0.0, -1.0]], "period": [[1.0, -1.0]], "trend": None, "target": [[2.0, -1.0], [3.0, -1.0]]
+    }
+
+
 def test_a_day_of_arrays_opens_no_other_day(spark, tmp_out):
     noon = dt.datetime(2015, 3, 1, 12)
     frames = spark.createDataFrame([(noon + dt.timedelta(hours=12 * i), [float(i)] * 4) for i in range(6)], "ts timestamp, values array<double>")
