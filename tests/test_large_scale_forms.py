@@ -115,6 +115,20 @@ def test_samples_are_stacked_in_arrow(spark, capsys):
     }
 
 
+def test_a_map_is_sent_once_to_a_block_of_samples(spark, capsys, monkeypatch):
+    monkeypatch.setattr(samples, "BLOCK_SECONDS", 1200)
+    start, slot = dt.datetime(2015, 3, 1), dt.timedelta(minutes=5)
+    spec = SampleSpec(closeness=Branch("closeness", 1, 3), period=Branch("period", 2, 2), trend=Branch("trend", 1, 1, on=False), target=Branch("target", 1, 2))
+    origins = spark.createDataFrame([(i // 4, start + i * slot) for i in range(2, 18)], "batch_id long, origin timestamp")
+    frames = spark.createDataFrame([(start + i * slot, [float(i)]) for i in range(20)], "ts timestamp, values array<double>")
+    found = samples.assemble_samples(samples.sample_schedule(origins, spec), frames, spec)
+    capsys.readouterr()
+    found.explain()
+    assert "FlatMapGroupsInArrow [block" in capsys.readouterr().out
+    stacks = {r["origin"]: (r["batch_id"], r["closeness"], r["period"], r["target"]) for r in found.collect()}
+    assert stacks == {start + i * slot: (i // 4, [[i], [i - 1], [i - 2]], [[i], [i - 2]], [[i + 1], [i + 2]]) for i in range(2, 18)}
+
+
 def test_a_day_of_arrays_opens_no_other_day(spark, tmp_out):
     noon = dt.datetime(2015, 3, 1, 12)
     frames = spark.createDataFrame([(noon + dt.timedelta(hours=12 * i), [float(i)] * 4) for i in range(6)], "ts timestamp, values array<double>")
