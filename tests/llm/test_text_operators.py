@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.llm import merge_dropout
+from gridcast.llm import interpolated_lm, merge_dropout
 from gridcast.llm.decontaminate import benchmark_leaks, drop_contaminated
 from gridcast.llm.host_rules import judge_documents, keep_good_documents
 from gridcast.llm.interpolated_lm import score_texts
@@ -199,6 +199,14 @@ def test_pieces_without_dropout_equal_the_library():
     assert [pieces[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)] == [model.encode(t) for t in texts]
 
 
+def test_sorted_entries_take_few_bytes_even_with_wide_steps():
+    rng = np.random.default_rng(3)
+    entries = np.unique(np.append(rng.integers(0, 1 << 40, 50_000, dtype=np.uint64), np.uint64(1 << 47)))
+    packed = interpolated_lm._steps(entries)
+    assert len(packed) < 4.5 * len(entries)
+    assert np.array_equal(interpolated_lm._from_steps(packed, len(entries)), entries)
+
+
 def test_scores_equal_counts_and_beat_single_words(spark, docs):
     phrases = [words(6, i) for i in range(8)]
     rows = [(100 + i, " ".join(random.Random(i).choices(phrases, k=20)), "s", 0) for i in range(60)]
