@@ -2,13 +2,15 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation
 buffer, so one large group (a production run, a long period) can exhaust a task.  Here equal
-values are counted first, the counts are sorted over all partitions by group and value, and
-each partition learns how many values of its groups stand in those before it.  That gives
-every value its ranks, and the wanted ones are picked.
+values are counted first, the counts are dealt by group and value into ranges of a fixed size,
+and each range learns how many values of its groups stand in those before it.  So it is known
+which ranges hold the wanted ranks; only they are sorted, and the values are picked.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 
 from gridcast.session import materialize
 
+#: Different values of all groups that one range holds.
+RANGE_VALUES = 250_000
+
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
     """Per group of non-null `keys`, the value at 0-based position (n - 1) * p of the sorted
@@ -25,9 +30,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
     Groups without a non-null value are absent."""
     keys = list(keys)
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v")).dropna(subset=keys)
-    counts = values.groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
+    counts = materialize(values.groupBy(*keys, "_v").agg(F.count("*").alias("_c")))
+    ranges = counts.count() // RANGE_VALUES + 1
     # stored, because the number of a row's partition must stay the same for both uses
-    dealt = materialize(counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()))
+    dealt = materialize(counts.repartitionByRange(ranges, *keys, "_v").withColumn("_part", F.spark_partition_id()))
 
     # one row per group and partition that holds a piece of it
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -37,7 +43,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
         "_part",
         F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_before"),
         F.sum("_held").over(Window.partitionBy(*keys)).alias("_n"),
+        "_held",
     )
+    positions = [(F.col("_n") - 1) * float(p) for p in probs.values()]
+    wanted = [(F.floor(at) < F.col("_before") + F.col("_held")) & (F.ceil(at) >= F.col("_before")) for at in positions]
+    pieces = pieces.where(functools.reduce(operator.or_, wanted)).drop("_held")
     inside = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = dealt.join(pieces, [*keys, "_part"]).withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
 
@@ -45,8 +55,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
         return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c")), F.col("_v")))
 
     picked = []
-    for i, p in enumerate(probs.values()):
-        position = (F.col("_n") - 1) * float(p)
+    for i, position in enumerate(positions):
         picked += [at_rank(F.floor(position)).alias(f"_low{i}"), at_rank(F.ceil(position)).alias(f"_high{i}")]
     found = ranked.groupBy(*keys).agg(F.first("_n").alias("_n"), *picked)
 

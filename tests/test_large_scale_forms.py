@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridcast.functions import quantiles
 from gridcast.operators import losses, runs, samples, verify
-from gridcast.plans import prepare, verification
+from gridcast.plans import inputs, prepare, verification
 from gridcast.sources.arrays import read_array_files, write_npy_frames
 from gridcast.sources.forecasts import RAW_FORECAST_SCHEMA, ingest_forecasts
 from gridcast.sources.tables import dealt, write_partitioned
@@ -139,3 +140,30 @@ def test_a_day_of_arrays_opens_no_other_day(spark, tmp_out):
     found = read_array_files(spark, tmp_out, day, day + dt.timedelta(hours=17)).collect()
     assert [(r["ts"], r["values"]) for r in found] == [(dt.datetime(2015, 3, 2, 12), [2.0] * 4)]
     assert read_array_files(spark, tmp_out, dt.datetime(2016, 1, 1)).count() == 0
+
+
+def test_quantiles_over_many_ranges_equal_numpy(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "RANGE_VALUES", 40)
+    rng = np.random.default_rng(3)
+    groups = {"a": rng.normal(size=300), "b": np.repeat([1.0, 2.0], 50), "c": np.array([5.0]), "d": rng.normal(size=2)}
+    rows = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, v double")
+    found = {r["g"]: r for r in quantiles.exact_quantiles(rows, ["g"], "v", {"low": 0.1, "mid": 0.5, "top": 1.0}).collect()}
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert found[g]["_n"] == len(values)
+        assert [found[g][c] for c in ("low", "mid", "top")] == pytest.approx(list(np.quantile(values, [0.1, 0.5, 1.0])))
+
+
+def test_baseline_gathers_only_forecasts_that_have_a_truth(spark, data_dir, monkeypatch):
+    folder, plain, seen = os.path.join(data_dir, "sf0.001"), verify.persistence_baseline, []
+
+    def watched(forecasts, cells):
+        seen.append(forecasts.count())
+        return plain(forecasts, cells)
+
+    monkeypatch.setattr(verify, "persistence_baseline", watched)
+    found = inputs.baseline(spark, folder)
+    forecasts, cells = inputs.fused_forecasts(spark, folder), inputs.clean_cells(spark, folder)
+    expected = plain(forecasts, cells)
+    assert found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
+    assert seen == [verify.align_forecast_truth(forecasts, cells).count()] and seen[0] < forecasts.count()
