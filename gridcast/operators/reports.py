@@ -13,6 +13,7 @@ from gridcast.operators.activity import band_of
 from gridcast.operators.masks import apply_mask
 from gridcast.operators.scorecards import skill_table
 from gridcast.operators.verify import day_windows, truth_cells, window_start
+from gridcast.sources.tables import join_dealt
 from gridcast.specs import ACTIVITY_BANDS, DEFAULT_GRID, DEFAULT_TIME, GridSpec, TimeSpec
 
 #: Forecasts at or below this are missing.
@@ -84,18 +85,24 @@ def blend_runs(forecasts: DataFrame, cells: DataFrame) -> DataFrame:
     greatest, and the blend's relative error beside the mean of the runs' own.
 
     A run votes once, with its latest forecast; missing forecasts don't vote, and slightly
-    negative ones count as 0.  Votes are counted where they lie after one shuffle by time and cell."""
+    negative ones count as 0.  Votes are sorted and counted where they lie after one shuffle by
+    time and cell, and a place holds one per run."""
     at = ["valid_ts", "lat", "lon"]
     usable = forecasts.where((F.col("pred") > MISSING_FORECAST) & ~F.isnan("pred")).select("run_name", *at, "lead", F.greatest("pred", F.lit(0.0)).alias("pred"))
-    votes = usable.repartition(*at).groupBy("run_name", *at).agg(F.min(F.struct("lead", "pred")).alias("_latest"))
-    rows = votes.select(*at, F.col("_latest.pred").alias("pred")).join(truth_cells(cells), at, "left")
+    placed = [*at, "_place"]
+    rows = join_dealt(usable, truth_cells(cells), at, "left", number="_place")
+    # a run forecasts a time and cell once per lead
+    votes = rows.groupBy("run_name", *placed).agg(F.min_by("pred", "lead").alias("pred"), F.max("truth").alias("truth"))
+    place = Window.partitionBy(*placed)
+    votes = votes.select("*", F.row_number().over(place.orderBy("pred")).alias("_rank"), F.count("*").over(place).alias("_n"))
+    middle = F.abs(2 * F.col("_rank") - F.col("_n") - 1) <= 1
 
     def error(pred):
         return F.try_divide(F.abs(pred - F.col("truth")), F.abs("truth"))
 
-    blended = rows.withColumn("_err", error(F.col("pred"))).groupBy(*at).agg(
-        F.count("*").cast("int").alias("n_runs"), F.median("pred").alias("_median"), F.min("pred").alias("low"), F.max("pred").alias("high"),
-        F.first("truth").alias("truth"), F.avg("_err").alias("runs_err"),
+    blended = votes.withColumn("_err", error(F.col("pred"))).groupBy(*placed).agg(
+        F.count("*").cast("int").alias("n_runs"), F.avg(F.when(middle, F.col("pred"))).alias("_median"), F.min("pred").alias("low"), F.max("pred").alias("high"),
+        F.max("truth").alias("truth"), F.avg("_err").alias("runs_err"),
     )
     return blended.select(*at, "n_runs", F.col("_median").alias("pred"), "low", "high", "truth", error(F.col("_median")).alias("rel_err"), "runs_err")
 

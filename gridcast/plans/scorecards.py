@@ -57,7 +57,9 @@ def verification_report(spark: SparkSession, folder: str, lon_range=None, lat_ra
 def blend_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """All runs blended into one forecast per valid time and cell, stored by valid day under `out`."""
     blended = reports.blend_runs(inputs.fused_forecasts(spark, folder), inputs.clean_cells(spark, folder))
-    return stored(blended.withColumn("day", F.to_date("valid_ts")), out or work_dir(spark, "blend"), ["day"]).drop("day")
+    # gathered by day, or every task would write a file to each day
+    by_day = blended.withColumn("day", F.to_date("valid_ts")).hint("rebalance", "day")
+    return stored(by_day, out or work_dir(spark, "blend"), ["day"]).drop("day")
 
 
 @job

@@ -1,6 +1,7 @@
 """Forms of reports and readers that spread over a cluster, against their plain definitions."""
 
 import datetime as dt
+import glob
 import math
 import os
 
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from gridcast.functions import quantiles
 from gridcast.operators import losses, runs, samples, verify
-from gridcast.plans import inputs, prepare, verification
+from gridcast.plans import inputs, prepare, scorecards, training, verification
 from gridcast.sources.arrays import read_array_files, write_npy_frames
 from gridcast.sources.forecasts import RAW_FORECAST_SCHEMA, ingest_forecasts
-from gridcast.sources.tables import dealt, write_partitioned
+from gridcast.sources.tables import dealt, join_dealt, write_partitioned
 from gridcast.specs import Branch, SampleSpec
 
 
@@ -167,3 +168,27 @@ def test_baseline_gathers_only_forecasts_that_have_a_truth(spark, data_dir, monk
     expected = plain(forecasts, cells)
     assert found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
     assert seen == [verify.align_forecast_truth(forecasts, cells).count()] and seen[0] < forecasts.count()
+
+
+def test_join_in_parts_equals_the_plain_join(spark):
+    left = [("a", 0.0, 1), ("a", -0.0, 2), ("b", 1.5, 3), (None, 1.5, 4), ("c", math.nan, 5)]
+    right = [("a", 0.0, 10), ("b", 1.5, 20), ("b", 1.5, 21), (None, 1.5, 30), ("c", math.nan, 40)]
+    a, b = spark.createDataFrame(left, "k string, x double, v int"), spark.createDataFrame(right, "k string, x double, w int")
+    for how in ("inner", "left"):
+        found = join_dealt(a, b, ["k", "x"], how, parts=3).select("v", "w").collect()
+        assert sorted(map(str, found)) == sorted(map(str, a.join(b, ["k", "x"], how).select("v", "w").collect()))
+
+
+def _files_by_day(path):
+    return {len(glob.glob(os.path.join(day, "*.parquet"))) for day in glob.glob(os.path.join(path, "**", "day=*"), recursive=True)}
+
+
+def test_each_day_is_written_by_one_task(spark, data_dir, tmp_out):
+    folder = os.path.join(data_dir, "sf0.001")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        scorecards.blend_runs(spark, folder, os.path.join(tmp_out, "blend"))
+        training.score_samples(spark, folder, root=tmp_out, epochs=1)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert _files_by_day(os.path.join(tmp_out, "blend")) == _files_by_day(os.path.join(tmp_out, "forecasts")) == {1}
