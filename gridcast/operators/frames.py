@@ -16,6 +16,7 @@ from gridcast.functions.grid import grid_index, index_lat, index_lon, on_grid
 from gridcast.functions.series import forward_fill, numbered, runs_of
 from gridcast.functions.time import add_minutes, slot_index, slot_spine, ts_lit
 from gridcast.session import materialize
+from gridcast.sources.tables import join_dealt, parts_of
 from gridcast.specs import DEFAULT_GRID, DEFAULT_TIME, GridSpec, TimeSpec
 
 
@@ -107,15 +108,16 @@ def slot_sources(cells: DataFrame, time: TimeSpec = DEFAULT_TIME, lookahead: int
     return filled.where(F.col("source_ts").isNotNull()).select("ts", "source_ts")
 
 
-def with_filled_value(rows: DataFrame, cells: DataFrame, sources: DataFrame, name: str, lag_hours: int = 0) -> DataFrame:
+def with_filled_value(rows: DataFrame, cells: DataFrame, sources: DataFrame, name: str, lag_hours: int = 0, parts: int | None = None) -> DataFrame:
     """Add to `rows` (valid_ts, lat, lon) the value that the gap-filled series holds there
     `lag_hours` earlier: -1 for an unobserved cell, null where no slot has a frame.
 
-    Only cells are joined, never whole frames."""
+    Only cells are joined, never whole frames.  `sources` has one row per slot, some 100,000 a
+    year, and is sent to all tasks."""
     at = F.timestamp_seconds(F.unix_seconds("ts") + lag_hours * 3600)
     slots = sources.select(at.alias("valid_ts"), F.col("source_ts").alias("_source"))
     seen = cells.where(F.col("value").isNotNull()).select(F.col("ts").alias("_source"), "lat", "lon", F.col("value").alias("_seen"))
-    found = rows.join(slots, "valid_ts", "left").join(seen, ["_source", "lat", "lon"], "left")
+    found = join_dealt(rows.join(F.broadcast(slots), "valid_ts", "left"), seen, ["_source", "lat", "lon"], "left", parts or parts_of(rows))
     value = F.when(F.col("_source").isNotNull(), F.coalesce("_seen", F.lit(-1.0)))
     return found.withColumn(name, value).drop("_source", "_seen")
 

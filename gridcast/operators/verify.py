@@ -22,6 +22,7 @@ from gridcast.functions.time import ts_lit
 from gridcast.operators.frames import with_filled_value
 from gridcast.operators.masks import apply_mask
 from gridcast.session import materialize
+from gridcast.sources.tables import parts_of
 from gridcast.specs import DEFAULT_TIME, TimeSpec
 
 
@@ -380,8 +381,9 @@ def compare_forecasts(forecasts: DataFrame, cells: DataFrame, sources: DataFrame
 
     `sources` names the observed time whose cells each slot holds (see
     :func:`gridcast.operators.frames.slot_sources`)."""
-    j = with_filled_value(forecasts, cells, sources, "_t")
-    j = with_filled_value(j, cells, sources, "_b", lag_hours)
+    parts = parts_of(forecasts)
+    j = with_filled_value(forecasts, cells, sources, "_t", parts=parts)
+    j = with_filled_value(j, cells, sources, "_b", lag_hours, parts)
     j = j.select(
         "run_name", "origin", "lead", "valid_ts", "lat", "lon",
         F.when(F.col("pred") > 0, F.col("pred")).alias("model"),
@@ -461,7 +463,7 @@ def weighted_loss(forecasts: DataFrame, cells: DataFrame, sources: DataFrame, we
     leads, divided by the number of leads with a truth frame; not divided by the weights.
     Truth is the gap-filled series, where an unobserved cell is -1."""
     f = forecasts.join(F.broadcast(weights.select("lat", "lon", "weight")), ["lat", "lon"])
-    j = with_filled_value(f, cells, sources, "_t").where(F.col("_t").isNotNull())
+    j = with_filled_value(f, cells, sources, "_t", parts=parts_of(forecasts)).where(F.col("_t").isNotNull())
     g = j.groupBy("run_name", "origin").agg(
         F.sum(F.col("weight") * (F.col("pred") - F.col("_t")) ** 2).alias("_s"),
         F.count_distinct("lead").alias("n_leads"),
