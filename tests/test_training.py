@@ -123,3 +123,13 @@ def test_input_ablation_beats_the_day_before(spark, data_dir):
     assert len({(r["n_maps"], r["base_loss"]) for r in rows}) == 1 and rows[0]["n_maps"] > 0
     [default] = [r for r in rows if r[:3] == (True, False, True)]
     assert default["model_loss"] < default["base_loss"]
+
+
+def test_a_task_gets_a_fixed_number_of_blocks_however_long_the_period(spark, monkeypatch):
+    monkeypatch.setattr(linear, "TASK_BLOCKS", 5)
+    start, n = dt.datetime(2020, 1, 1), 400
+    times = [start + i * dt.timedelta(minutes=10) for i in range(n)]
+    frames = spark.createDataFrame([(t, [1.0]) for t in times], "ts timestamp, values array<double>")
+    blocks = linear._by_block(frames, spark.createDataFrame([(t,) for t in times], "origin timestamp"), 1, 600, 600)
+    tasks = blocks.applyInArrow(lambda _, origins: origins.select(["block"]), "block long").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == n and max(r["count"] for r in tasks) < 20
