@@ -133,3 +133,10 @@ def test_a_task_gets_a_fixed_number_of_blocks_however_long_the_period(spark, mon
     blocks = linear._by_block(frames, spark.createDataFrame([(t,) for t in times], "origin timestamp"), 1, 600, 600)
     tasks = blocks.applyInArrow(lambda _, origins: origins.select(["block"]), "block long").groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == n and max(r["count"] for r in tasks) < 20
+
+
+def test_origins_are_taken_in_time_order_and_keep_their_place():
+    maps = {i * 600: np.full((2, 2), float(i)) for i in range(160)}
+    origins = [(at * 600, [0.0] * 4) for at in (150, 146, 148)]
+    found = [(place, lead, x[0, 0], same[0]) for place, lead, x, same in linear.map_inputs(maps, origins, 2, 600)]
+    assert found == [(1, 1, 146, 3), (1, 2, 146, 4), (2, 1, 148, 5), (2, 2, 148, 6), (0, 1, 150, 7), (0, 2, 150, 8)]
