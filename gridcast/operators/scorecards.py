@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.quantiles import exact_quantiles
 from gridcast.functions.runs import run_config_columns
 from gridcast.operators.verify import group_medians
+from gridcast.sources.tables import join_dealt
 
 LON_RANGES = ((-110.0, -76.0), (-74.0, -38.0), (-36.0, -2.0), (0.0, 34.0))
 LAT_EDGES = (10.0, 20.0, 30.0, 40.0, 50.0, 60.0, 70.0, 80.0, 90.0)
@@ -25,7 +26,7 @@ def paired_rows(kept: DataFrame, baseline: DataFrame) -> DataFrame:
     and differs from the truth.  Adds ``base_rel_err``."""
     b = baseline.where((F.col("baseline") >= 0) & (F.col("abs_err") > 0))
     b = b.select("run_name", "valid_ts", "lat", "lon", F.col("rel_err").alias("base_rel_err"))
-    return kept.join(b, ["run_name", "valid_ts", "lat", "lon"])
+    return join_dealt(kept, b, ["run_name", "valid_ts", "lat", "lon"])
 
 
 def skill_table(paired: DataFrame, keys: Sequence[str], *extra) -> DataFrame:

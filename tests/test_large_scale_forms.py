@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions import quantiles
 from gridcast.operators import losses, runs, samples, verify
+from gridcast.operators import scorecards as cards
 from gridcast.plans import inputs, prepare, scorecards, training, verification
 from gridcast.sources.arrays import read_array_files, write_npy_frames
 from gridcast.sources.forecasts import RAW_FORECAST_SCHEMA, ingest_forecasts
@@ -192,3 +193,27 @@ def test_each_day_is_written_by_one_task(spark, data_dir, tmp_out):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert _files_by_day(os.path.join(tmp_out, "blend")) == _files_by_day(os.path.join(tmp_out, "forecasts")) == {1}
+
+
+def _largest_share(spark, make):
+    """The largest part of what `make` returns, as a share of all rows, when Spark may merge parts and not broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sizes = [r["count"] for r in make().groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return max(sizes) / sum(sizes)
+
+
+def _made_up_rows(spark, **columns):
+    """50,000 made-up rows, one per second and cell, with the given columns."""
+    at = F.timestamp_seconds(F.col("id") + 1_425_168_000)
+    return spark.range(50_000).select(F.concat(F.lit("a"), F.col("id") % 2).alias("run_name"), at.alias("valid_ts"), (F.col("id") % 60 + 12.0).alias("lat"), (F.col("id") % 70 - 110.0).alias("lon"), *[F.lit(v).alias(c) for c, v in columns.items()])
+
+
+def test_forecasts_meet_their_baseline_in_parts_of_a_fixed_size(spark):
+    kept = _made_up_rows(spark, rel_err=0.5)
+    baseline = _made_up_rows(spark, baseline=1.0, abs_err=1.0, rel_err=0.1)
+    assert _largest_share(spark, lambda: cards.paired_rows(kept, baseline)) < 0.7
+    seen = _made_up_rows(spark, value=2.0).withColumnRenamed("valid_ts", "ts")
+    assert _largest_share(spark, lambda: verify.persistence_baseline(kept, seen, lag_hours=1)) < 0.7
