@@ -37,7 +37,7 @@ def verification_report(paired: DataFrame, activity: DataFrame, band: int = 10)
     `paired` comes from :func:`gridcast.operators.scorecards.paired_rows`.  A row outside all
     time windows or storm bands is missing from that report only."""
     levels = activity.select(F.col("ts").alias("_hour"), "level")  # one row per hour
-    rows = paired.withColumn("_hour", F.date_trunc("hour", "valid_ts")).join(levels, "_hour", "left")
+    rows = paired.withColumn("_hour", F.date_trunc("hour", "valid_ts")).join(F.broadcast(levels), "_hour", "left")
     parts = {
         "all": F.lit(0),
         "lead": F.col("pred_minute"),

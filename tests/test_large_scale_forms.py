@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.functions import quantiles
-from gridcast.operators import losses, runs, samples, verify
+from gridcast.operators import losses, reports, runs, samples, verify
 from gridcast.operators import scorecards as cards
 from gridcast.plans import inputs, prepare, scorecards, training, verification
 from gridcast.sources.arrays import read_array_files, write_npy_frames
@@ -217,3 +217,15 @@ def test_forecasts_meet_their_baseline_in_parts_of_a_fixed_size(spark):
     assert _largest_share(spark, lambda: cards.paired_rows(kept, baseline)) < 0.7
     seen = _made_up_rows(spark, value=2.0).withColumnRenamed("valid_ts", "ts")
     assert _largest_share(spark, lambda: verify.persistence_baseline(kept, seen, lag_hours=1)) < 0.7
+
+
+def test_a_report_sends_no_rows_around_to_learn_the_storm_level(spark, capsys):
+    paired = _made_up_rows(spark, rel_err=0.5, base_rel_err=0.1, pred_minute=0)
+    levels = spark.createDataFrame([(dt.datetime(2015, 3, 1), -10.0)], "ts timestamp, level double")
+    monkey, reports.skill_table = reports.skill_table, lambda rows, keys: rows.withColumns(dict.fromkeys(("model_err", "base_err", "skill", "n"), F.lit(0)))
+    try:
+        capsys.readouterr()
+        reports.verification_report(paired, levels).explain()
+    finally:
+        reports.skill_table = monkey
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
