@@ -22,7 +22,7 @@ from gridcast.functions.time import ts_lit
 from gridcast.operators.frames import with_filled_value
 from gridcast.operators.masks import apply_mask
 from gridcast.session import materialize
-from gridcast.sources.tables import dealt, parts_of
+from gridcast.sources.tables import dealt, join_dealt, parts_of
 from gridcast.specs import DEFAULT_TIME, TimeSpec
 
 
@@ -103,7 +103,7 @@ def with_baseline(aligned: DataFrame, baseline: DataFrame) -> DataFrame:
     """Aligned rows with the forecast replaced by the persistence baseline of the same run,
     valid time and cell; rows without a baseline drop out."""
     b = baseline.select("run_name", "valid_ts", "lat", "lon", "baseline")
-    j = aligned.drop("pred", "abs_err", "rel_err").join(b, ["run_name", "valid_ts", "lat", "lon"])
+    j = join_dealt(aligned.drop("pred", "abs_err", "rel_err"), b, ["run_name", "valid_ts", "lat", "lon"])
     j = _errors(j, "baseline", "truth")
     return j.withColumnRenamed("baseline", "pred")
 

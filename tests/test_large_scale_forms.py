@@ -229,3 +229,8 @@ def test_a_report_sends_no_rows_around_to_learn_the_storm_level(spark, capsys):
     finally:
         reports.skill_table = monkey
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_the_baseline_replaces_forecasts_in_parts_of_a_fixed_size(spark):
+    aligned = _made_up_rows(spark, pred=3.0, truth=2.0, abs_err=1.0, rel_err=0.5)
+    assert _largest_share(spark, lambda: verify.with_baseline(aligned, _made_up_rows(spark, baseline=1.0))) < 0.7
