@@ -2,7 +2,8 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation
 buffer, so one large group (a production run, a long period) can exhaust a task.  Here equal
-values are counted first, the counts are dealt by group and value into ranges of a fixed size,
+values are counted first, in parts of a fixed size: left to itself, Spark sizes them by compressed
+bytes, and sorted measurements compress well.  The counts are dealt by group and value into ranges,
 and each range learns how many values of its groups stand in those before it.  So it is known
 which ranges hold the wanted ranks; only they are sorted, and the values are picked.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.session import materialize
+from gridcast.sources.tables import dealt, join_dealt
 
 #: Different values of all groups that one range holds.
 RANGE_VALUES = 250_000
@@ -30,14 +32,14 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
     Groups without a non-null value are absent."""
     keys = list(keys)
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v")).dropna(subset=keys)
-    counts = materialize(values.groupBy(*keys, "_v").agg(F.count("*").alias("_c")))
+    counts = materialize(dealt(values, *keys, "_v", part_rows=2 * RANGE_VALUES).groupBy(*keys, "_v").agg(F.count("*").alias("_c")))
     ranges = counts.count() // RANGE_VALUES + 1
     # stored, because the number of a row's partition must stay the same for both uses
-    dealt = materialize(counts.repartitionByRange(ranges, *keys, "_v").withColumn("_part", F.spark_partition_id()))
+    ranged = materialize(counts.repartitionByRange(ranges, *keys, "_v").withColumn("_part", F.spark_partition_id()))
 
     # one row per group and partition that holds a piece of it
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = dealt.groupBy(*keys, "_part").agg(F.sum("_c").alias("_held"))
+    pieces = ranged.groupBy(*keys, "_part").agg(F.sum("_c").alias("_held"))
     pieces = pieces.select(
         *keys,
         "_part",
@@ -48,8 +50,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
     positions = [(F.col("_n") - 1) * float(p) for p in probs.values()]
     wanted = [(F.floor(at) < F.col("_before") + F.col("_held")) & (F.ceil(at) >= F.col("_before")) for at in positions]
     pieces = pieces.where(functools.reduce(operator.or_, wanted)).drop("_held")
-    inside = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = dealt.join(pieces, [*keys, "_part"]).withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
+    # the window takes the parts of the join as they are
+    inside = Window.partitionBy("_piece", *keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = join_dealt(ranged, pieces, [*keys, "_part"], parts=ranges, number="_piece")
+    ranked = found.withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
 
     def at_rank(rank):
         return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c")), F.col("_v")))

@@ -234,3 +234,11 @@ def test_a_report_sends_no_rows_around_to_learn_the_storm_level(spark, capsys):
 def test_the_baseline_replaces_forecasts_in_parts_of_a_fixed_size(spark):
     aligned = _made_up_rows(spark, pred=3.0, truth=2.0, abs_err=1.0, rel_err=0.5)
     assert _largest_share(spark, lambda: verify.with_baseline(aligned, _made_up_rows(spark, baseline=1.0))) < 0.7
+
+
+def test_equal_values_are_counted_in_parts_of_a_fixed_size(spark, monkeypatch):
+    stored, plain = [], quantiles.materialize
+    monkeypatch.setattr(quantiles, "materialize", lambda df: stored.append(plain(df)) or stored[-1])
+    values = spark.range(50_000).select(F.concat(F.lit("a"), F.col("id") % 1).alias("g"), F.col("id").cast("double").alias("v"))
+    [found] = quantiles.exact_quantiles(values, ["g"], "v", {"mid": 0.5}).collect()
+    assert found["mid"] == 24_999.5 and _largest_share(spark, lambda: stored[0]) < 0.7
