@@ -77,12 +77,13 @@ def storm_scorecard(paired: DataFrame, storms: DataFrame) -> DataFrame:
     """Skill per run, storm and phase, beside the run's own error in quiet times.
 
     The main phase ends with the hour of the storm's lowest index; `storms` comes from
-    :func:`gridcast.operators.activity.storm_events` and is joined by the hour."""
+    :func:`gridcast.operators.activity.storm_events` and is joined by the hour, with a row per
+    stormy hour."""
     hours = storms.select(
         "storm_start", "min_ts", "min_level",
         F.explode(F.sequence(F.date_trunc("hour", "storm_start"), F.date_trunc("hour", "storm_end"), F.expr("interval 1 hour"))).alias("_hour"),
     )
-    rows = paired.withColumn("_hour", F.date_trunc("hour", "valid_ts")).join(hours, "_hour", "left")
+    rows = paired.withColumn("_hour", F.date_trunc("hour", "valid_ts")).join(F.broadcast(hours), "_hour", "left")
     main = F.col("_hour") <= F.date_trunc("hour", "min_ts")
     stormy = rows.where(F.col("storm_start").isNotNull()).withColumn("phase", F.when(main, "main").otherwise("recovery"))
     table = skill_table(stormy, ["run_name", "storm_start", "phase"], F.first("min_level").alias("min_level"))

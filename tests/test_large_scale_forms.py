@@ -242,3 +242,13 @@ def test_equal_values_are_counted_in_parts_of_a_fixed_size(spark, monkeypatch):
     values = spark.range(50_000).select(F.concat(F.lit("a"), F.col("id") % 1).alias("g"), F.col("id").cast("double").alias("v"))
     [found] = quantiles.exact_quantiles(values, ["g"], "v", {"mid": 0.5}).collect()
     assert found["mid"] == 24_999.5 and _largest_share(spark, lambda: stored[0]) < 0.7
+
+
+def test_storms_are_found_without_sending_rows_around(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(cards, "skill_table", lambda rows, keys, *extra: seen.append(rows) or rows.select(*keys, *[F.lit(1.0).alias(c) for c in ("min_level", "model_err", "base_err", "skill", "n")]))
+    start = dt.datetime(2015, 3, 1, 2)
+    storms = spark.createDataFrame([(start, start + dt.timedelta(hours=2), start, -80.0)], "storm_start timestamp, storm_end timestamp, min_ts timestamp, min_level double")
+    paired = _made_up_rows(spark, rel_err=0.5).repartition(5)
+    assert _largest_share(spark, lambda: cards.storm_scorecard(paired, storms) and seen[0]) < 0.4
+    assert {(r["phase"], r["count"]) for r in seen[0].groupBy("phase").count().collect()} == {("main", 3600), ("recovery", 7200)}
