@@ -13,9 +13,11 @@ applying; a missing target takes its row out of that column's equations alone.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +66,11 @@ def solve_columns(sums: dict[str, np.ndarray], n_lon: int, ridge: float) -> np.n
     return out
 
 
-def _dealt(forecasts: DataFrame, columns: list[str], grid: GridSpec) -> DataFrame:
+def _by_column(forecasts: DataFrame, columns: list[str], grid: GridSpec) -> DataFrame:
+    """Forecast cells with their day and column in the map, null outside the grid."""
     col = grid_col(F.col("lon"), grid)
-    rows = forecasts.select("run_name", F.to_date("origin").alias("day"), *_ROW, "lon", col.alias("col"), *columns)
-    return rows.where(F.col("col").between(0, grid.n_lon - 1))
+    inside = F.when(col.between(0, grid.n_lon - 1), col)
+    return forecasts.select("run_name", F.to_date("origin").alias("day"), *_ROW, "lon", inside.alias("col"), *columns)
 
 
 def fit_fusion(forecasts: DataFrame, target: str = "pred", ridge: float = 1e-9, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
@@ -86,29 +89,33 @@ def fit_fusion(forecasts: DataFrame, target: str = "pred", ridge: float = 1e-9,
         found = solve_columns(dict(zip(sums["part"], sums["sums"], strict=True)), grid.n_lon, ridge)
         return pd.DataFrame({"run_name": sums["run_name"].iloc[:1], "matrices": [found.ravel()]})
 
-    groups = _dealt(forecasts, [*BRANCHES, target], grid).groupBy("run_name", "day")
+    groups = _by_column(forecasts, [*BRANCHES, target], grid).where(F.col("col").isNotNull()).groupBy("run_name", "day")
     sums = sum_arrays(groups.applyInPandas(add_up, "run_name string, part string, sums array<double>"), ["run_name", "part"], "sums")
     return sums.groupBy("run_name").applyInPandas(solve, "run_name string, matrices array<double>")
 
 
-def fuse(forecasts: DataFrame, matrices: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """The forecast cells with their branch maps fused: (run_name, origin, lead, lat, lon, fused).
+def fuse(forecasts: DataFrame, matrices: DataFrame, grid: GridSpec = DEFAULT_GRID, keep: Sequence[str] = ()) -> DataFrame:
+    """The forecast cells with their branch maps fused: (run_name, origin, lead, lat, lon, `keep`, fused).
 
-    A run without matrices, and a cell without any branch value in its row, has none."""
+    fused is null for a run without matrices, for a cell outside the grid and for one without any
+    branch value in its row.  `keep` names columns to carry along, which saves a join afterwards."""
+    names = ["run_name", *_ROW, "lon", *keep]
 
-    def apply(cells: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        if cells.empty or found.empty:
-            return pd.DataFrame(columns=["run_name", *_ROW, "lon", "fused"])
-        _, values = map_rows(cells, list(BRANCHES), grid.n_lon)
-        weights = np.asarray(found["matrices"].iloc[0]).reshape(-1, grid.n_lon)
-        fused = np.nan_to_num(values).reshape(len(values), -1) @ weights
-        fused[np.isnan(values).all(axis=(1, 2))] = np.nan
-        row = cells.groupby(_ROW, sort=False).ngroup().to_numpy()
-        return cells[["run_name", *_ROW, "lon"]].assign(fused=fused[row, cells["col"].to_numpy()])
+    def apply(cells: pa.Table, found: pa.Table) -> pa.Table:
+        fused = np.full(len(cells), np.nan)
+        values = cells.select(["run_name", *_ROW, "lon", "col", *BRANCHES]).to_pandas()
+        placed = np.flatnonzero(values[["run_name", *_ROW, "lon", "col"]].notna().all(axis=1))
+        if len(found) and len(placed):
+            values = values.iloc[placed].astype({"col": int})
+            _, rows = map_rows(values, list(BRANCHES), grid.n_lon)
+            weights = found.column("matrices")[0].values.to_numpy().reshape(-1, grid.n_lon)
+            maps = np.nan_to_num(rows).reshape(len(rows), -1) @ weights
+            maps[np.isnan(rows).all(axis=(1, 2))] = np.nan
+            fused[placed] = maps[values.groupby(_ROW, sort=False).ngroup().to_numpy(), values["col"].to_numpy()]
+        return cells.select(names).append_column("fused", pa.array(fused, from_pandas=True))
 
-    cells = _dealt(forecasts, list(BRANCHES), grid)
+    cells = _by_column(forecasts, [*BRANCHES, *keep], grid)
     days = cells.select("run_name", "day").distinct().join(matrices, "run_name").select(F.col("run_name").alias("of_run"), F.col("day").alias("of_day"), "matrices")
     kinds = {f.name: f.dataType.simpleString() for f in forecasts.schema}
-    schema = ", ".join(f"{c} {kinds[c]}" for c in ("run_name", *_ROW, "lon"))
-    fused = cells.groupBy("run_name", "day").cogroup(days.groupBy("of_run", "of_day")).applyInPandas(apply, schema + ", fused double")
-    return fused.withColumn("fused", F.nanvl("fused", F.lit(None).cast("double")))
+    schema = ", ".join(f"{c} {kinds[c]}" for c in names)
+    return cells.groupBy("run_name", "day").cogroup(days.groupBy("of_run", "of_day")).applyInArrow(apply, schema + ", fused double")

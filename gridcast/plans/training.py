@@ -190,7 +190,4 @@ def fuse_branches(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's forecast rebuilt from its stored branch maps by learned longitude
     matrices (least squares per run), beside the stored fused forecast."""
     fc = inputs.forecasts(spark, folder)
-    fused = fusion.fuse(fc, materialize(fusion.fit_fusion(fc)))
-    return fc.select("run_name", "origin", "lead", "lat", "lon", "pred").join(
-        fused, ["run_name", "origin", "lead", "lat", "lon"], "left"
-    )
+    return fusion.fuse(fc, materialize(fusion.fit_fusion(fc)), keep=["pred"])

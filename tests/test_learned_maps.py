@@ -90,3 +90,12 @@ def test_stored_forecasts_are_rebuilt_from_their_branches(spark, data_dir):
     assert fused.count() == inputs.forecasts(spark, folder).count()
     misses, spread = fused.where("pred > -0.5").agg(F.avg((F.col("fused") - F.col("pred")) ** 2), F.variance("pred")).first()
     assert misses < 0.1 * spread
+
+
+def test_fused_maps_carry_the_forecast_along(spark, capsys):
+    grid = GridSpec(n_lat=1, n_lon=2)
+    schema = "run_name string, origin timestamp, lead int, lat double, lon double, close double, period double, trend double, pred double"
+    rows = [("a", START, 1, 15.0, lon, value, None, None, 2 * value) for lon, value in ((-110.0, 1.0), (-108.0, 3.0), (-50.0, 7.0))]
+    matrices = spark.createDataFrame([("a", [2.0, 0.0, 0.0, 2.0] + [0.0] * 8)], "run_name string, matrices array<double>")
+    fused = fusion.fuse(spark.createDataFrame(rows, schema), matrices, grid, keep=["pred"])
+    assert {(r["lon"], r["pred"], r["fused"]) for r in fused.collect()} == {(-110.0, 2.0, 2.0), (-108.0, 6.0, 6.0), (-50.0, 14.0, None)}
