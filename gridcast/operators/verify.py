@@ -22,7 +22,7 @@ from gridcast.functions.time import ts_lit
 from gridcast.operators.frames import with_filled_value
 from gridcast.operators.masks import apply_mask
 from gridcast.session import materialize
-from gridcast.sources.tables import dealt, join_dealt, parts_of
+from gridcast.sources.tables import join_dealt, parts_of
 from gridcast.specs import DEFAULT_TIME, TimeSpec
 
 
@@ -51,7 +51,8 @@ def align_forecast_truth(forecasts: DataFrame, cells: DataFrame) -> DataFrame:
 def persistence_baseline(forecasts: DataFrame, cells: DataFrame, lag_hours: int = 24) -> DataFrame:
     """The observation `lag_hours` earlier as the forecast, at the times and cells each run
     forecast.  The lag is by time (a shifted join key), so gaps are never bridged."""
-    keys = dealt(forecasts.select("run_name", "valid_ts", "lat", "lon"), "valid_ts", "lat", "lon").distinct()
+    at, parts = ["valid_ts", "lat", "lon"], parts_of(forecasts)
+    keys = forecasts.select("run_name", *at).repartition(parts, *at).distinct()
     t = truth_cells(cells)
     p = cells.where(F.col("value").isNotNull()).select(
         F.timestamp_seconds(F.unix_seconds("ts") + lag_hours * 3600).alias("valid_ts"),
@@ -59,7 +60,7 @@ def persistence_baseline(forecasts: DataFrame, cells: DataFrame, lag_hours: int
         "lon",
         F.col("value").alias("baseline"),
     )
-    j = keys.join(t, ["valid_ts", "lat", "lon"]).join(p, ["valid_ts", "lat", "lon"])
+    j = join_dealt(keys, join_dealt(t, p, at), at, parts=parts)
     j = _errors(j, "baseline", "truth")
     return j.select("run_name", "valid_ts", "lat", "lon", "baseline", "truth", "abs_err", "rel_err")
 

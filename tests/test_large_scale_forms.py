@@ -208,7 +208,7 @@ def _largest_share(spark, make):
 def _made_up_rows(spark, **columns):
     """50,000 made-up rows, one per second and cell, with the given columns."""
     at = F.timestamp_seconds(F.col("id") + 1_425_168_000)
-    return spark.range(50_000).select(F.concat(F.lit("a"), F.col("id") % 2).alias("run_name"), at.alias("valid_ts"), (F.col("id") % 60 + 12.0).alias("lat"), (F.col("id") % 70 - 110.0).alias("lon"), *[F.lit(v).alias(c) for c, v in columns.items()])
+    return spark.range(50_000).select(F.concat(F.lit("a"), F.col("id") % 2).alias("run_name"), at.alias("valid_ts"), (F.col("id") % 60 + 12.0).alias("lat"), (F.col("id") % 60 - 110.0).alias("lon"), *[F.lit(v).alias(c) for c, v in columns.items()])
 
 
 def test_forecasts_meet_their_baseline_in_parts_of_a_fixed_size(spark):
